@@ -145,8 +145,9 @@ def price_outliers(events: DataFrame, factor: float = 10.0) -> DataFrame:
     """Sales priced at least ``factor`` times their collection's median ETH
     price (exact median, the mean of the middle two for even counts)."""
     priced = events.where(eth_like() & (F.col("amount") > 0))
-    medians = priced.groupBy("NFT").agg(F.median("amount").alias("median"))
-    return (priced.join(medians, priced["NFT"].eqNullSafe(medians["NFT"]))
+    medians = (priced.groupBy(F.col("NFT").alias("m_nft"))
+               .agg(F.median("amount").alias("median")))
+    return (priced.join(medians, priced["NFT"].eqNullSafe(medians["m_nft"]))
             .where(F.col("amount") >= F.lit(factor) * F.col("median"))
-            .select("id", "txn_date", priced["NFT"], "amount", "median",
+            .select("id", "txn_date", "NFT", "amount", "median",
                     (F.col("amount") / F.col("median")).alias("ratio")))

@@ -38,7 +38,7 @@ def persist(spark: SparkSession, df: DataFrame, root: str, layer: str, table: st
 
 
 def _resolve(spark, inputs, run_date, root):
-    return (run_date or default_run_date(inputs)), (root or lake_root(spark))
+    return (run_date or default_run_date(inputs)), (root or lake_root(spark, inputs.data_dir))
 
 
 def sales_flatten_job(spark: SparkSession, data_dir: str) -> DataFrame:

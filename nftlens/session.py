@@ -9,6 +9,7 @@ without the setting gets a fresh local folder.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -57,6 +58,16 @@ def new_work_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def lake_root(spark: SparkSession) -> str:
-    """Default root of the layered lake: ``<shared folder>/lake``."""
-    return f"{shared_dir(spark)}/lake"
+def lake_root(spark: SparkSession, data_dir: str | None = None) -> str:
+    """Default root of the layered lake.
+
+    ``<shared folder>/lake``, or with a source folder, one lake per source:
+    ``<shared folder>/lake/<folder name>-<hash of its path>``, so stored
+    state built from one source is never merged with another's.
+    """
+    base = f"{shared_dir(spark)}/lake"
+    if data_dir is None:
+        return base
+    clean = data_dir.rstrip("/")
+    tag = hashlib.sha1(clean.encode("utf-8")).hexdigest()[:8]
+    return f"{base}/{clean.rsplit('/', 1)[-1] or 'root'}-{tag}"

@@ -96,3 +96,53 @@ def path_exists(spark: SparkSession, path: str) -> bool:
         return True
     except AnalysisException:
         return False
+
+
+class VersionedTable:
+    """A table stored as immutable versions ``<path>/version=<n>``.
+
+    A merge reads the newest version and writes the next one, so a table is
+    never overwritten while it is being read, and a failed write leaves the
+    previous version intact (Spark's commit protocol publishes a version's
+    files only when its job succeeds).  Folders are listed through the
+    Hadoop FileSystem of the session, so any storage Spark can write works.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def _fs(self):
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        p = jvm.org.apache.hadoop.fs.Path(self.path)
+        return p.getFileSystem(conf), p
+
+    def versions(self) -> list[int]:
+        fs, p = self._fs()
+        if not fs.exists(p):
+            return []
+        out = []
+        for status in fs.listStatus(p):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith("version="):
+                done = status.getPath().toString() + "/_SUCCESS"
+                if fs.exists(self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(done)):
+                    out.append(int(name.split("=", 1)[1]))
+        return sorted(out)
+
+    def latest(self) -> int | None:
+        v = self.versions()
+        return v[-1] if v else None
+
+    def version_path(self, version: int) -> str:
+        return f"{self.path}/version={version:010d}"
+
+    def read(self, version: int | None = None) -> DataFrame | None:
+        v = self.latest() if version is None else version
+        if v is None:
+            return None
+        return self.spark.read.parquet(self.version_path(v))
+
+    def write(self, df: DataFrame, version: int) -> None:
+        df.write.mode("overwrite").parquet(self.version_path(version))
