@@ -71,3 +71,14 @@ def lake_root(spark: SparkSession, data_dir: str | None = None) -> str:
     clean = data_dir.rstrip("/")
     tag = hashlib.sha1(clean.encode("utf-8")).hexdigest()[:8]
     return f"{base}/{clean.rsplit('/', 1)[-1] or 'root'}-{tag}"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this package's Python code to executors with the functions that
+    use it (pickled by value), so tasks work on workers where the package
+    is not installed and from any working directory."""
+    from pyspark import cloudpickle
+
+    import nftlens
+
+    cloudpickle.register_pickle_by_value(nftlens)
