@@ -69,24 +69,37 @@ class Snapshot:
         self.run_date = _day(run_date)
         self.written: list[tuple[str, str]] = []
 
+        self.schemas: dict[tuple[str, str], object] = {}
+
     def write(self, df: DataFrame, layer: str, table: str, by_collection: bool = False) -> DataFrame:
         cols = df.columns
         lake.write_snapshot(df, self.root, layer, table, self.run_date,
                             ["NFT"] if by_collection else ())
         self.written.append((layer, table))
+        self.schemas[(layer, table)] = df.schema
         return self.read(layer, table).select(*cols)
 
     def read(self, layer: str, table: str) -> DataFrame:
-        return lake.read_snapshot(self.spark, self.root, layer, table, self.run_date)
-
-    def counts(self) -> DataFrame:
-        parts = [self.read(layer, table).agg(F.count(F.lit(1)).alias("rows"))
-                 .select(F.lit(layer).alias("layer"), F.lit(table).alias("table"), "rows")
-                 for layer, table in self.written]
+        return lake.read_snapshot(self.spark, self.root, layer, table, self.run_date,
+                                  self.schemas.get((layer, table)))
+
+    def stats(self, not_null: dict[tuple[str, str], list[str]]) -> list:
+        """Row count and null counts of the listed columns of every written
+        table, in one job (one aggregate row per table)."""
+        parts = []
+        for layer, table in self.written:
+            cols = not_null.get((layer, table), [])
+            nulls = F.create_map(*[x for c in cols for x in
+                                   (F.lit(c), F.count_if(F.col(f"`{c}`").isNull()))]) \
+                if cols else F.create_map().cast("map<string,bigint>")
+            parts.append(self.read(layer, table)
+                         .agg(F.count(F.lit(1)).alias("rows"), nulls.alias("nulls"))
+                         .select(F.lit(layer).alias("layer"), F.lit(table).alias("table"),
+                                 "rows", "nulls"))
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
-        return out
+        return out.collect()
 
 
 def preprocess(inputs: Inputs, snap: Snapshot) -> dict[str, DataFrame]:
@@ -99,7 +112,8 @@ def preprocess(inputs: Inputs, snap: Snapshot) -> dict[str, DataFrame]:
 
 def build_day(spark: SparkSession, data_dir: str, run_date, root: str) -> DataFrame:
     """Build and write every layer for ``run_date`` from the inputs known by
-    the end of that day; returns ``(layer, table, rows)`` as written."""
+    the end of that day, store the day's quality report, and return
+    ``(layer, table, rows)`` for the written tables."""
     inputs = Inputs(spark, data_dir, as_of=_day(run_date))
     snap = Snapshot(spark, root, run_date)
     pre = preprocess(inputs, snap)
@@ -116,31 +130,39 @@ def build_day(spark: SparkSession, data_dir: str, run_date, root: str) -> DataFr
     snap.write(R.sales_by_value(R.usd_valuation(structured)).select(*R.PUBLISHED_COLUMNS),
                "Published", "Final_NFT")
     snap.write(B.published_balances(eth_table, token_table), "Published", "Final_Balance")
-    report = quality_checks(snap, inputs)
-    lake.write_snapshot(report, root, "Quality", "Report", snap.run_date)
-    return snap.counts()
+    stats = snap.stats({(layer, table): cols for layer, table, cols in NOT_NULL})
+    assets = inputs.records.select("id").distinct().count()
+    report = quality_rows(snap, stats, assets)
+    lake.write_snapshot(spark.createDataFrame(report, REPORT_SCHEMA), root, "Quality", "Report",
+                        snap.run_date)
+    return spark.createDataFrame([(s["layer"], s["table"], s["rows"]) for s in stats],
+                                 COUNT_COLUMNS)
+
+
+REPORT_SCHEMA = ("layer string, table string, check string, column string, expected string, "
+                 "actual string, passed boolean")
 
 
-def quality_checks(snap: Snapshot, inputs: Inputs) -> DataFrame:
-    """The pipeline's tests as one report over a day's written tables."""
-    parts = []
+def quality_rows(snap: Snapshot, stats: list, current_assets: int) -> list[tuple]:
+    """The pipeline's tests as report rows over a day's written tables:
+    null checks, row counts and schemas.  Failures are rows, not errors."""
+    by = {(s["layer"], s["table"]): s for s in stats}
+    rows = []
     for layer, table, cols in NOT_NULL:
-        parts.append(Q.with_layer(Q.check_not_null(snap.read(layer, table), table, cols), layer))
-    assets = inputs.sales.agg(F.count(F.lit(1))).scalar()
-    for layer, table in [("Preprocessed", "CCompare"), ("Processed", "NFT_Collection")]:
-        parts.append(Q.with_layer(Q.check_row_count(snap.read(layer, table), table, assets),
-                                  layer))
-    structured_rows = snap.read("Structured", "NFT_Collection").agg(F.count(F.lit(1))).scalar()
-    parts.append(Q.with_layer(Q.check_row_count(snap.read("Published", "Final_NFT"), "Final_NFT",
-                                                structured_rows), "Published"))
+        for c in cols:
+            actual = str(by[(layer, table)]["nulls"][c])
+            rows.append((layer, table, "not_null", c, "0", actual, actual == "0"))
+    checks = [("Preprocessed", "CCompare", current_assets),
+              ("Processed", "NFT_Collection", current_assets),
+              ("Published", "Final_NFT", by[("Structured", "NFT_Collection")]["rows"])]
+    for layer, table, expected in checks:
+        actual = str(by[(layer, table)]["rows"])
+        rows.append((layer, table, "row_count", None, str(expected), actual,
+                     actual == str(expected)))
     for (layer, table), expected in SCHEMAS.items():
-        df = snap.read(layer, table)
-        cols = [c for c in df.columns if c != "run_date"]
-        parts.append(Q.with_layer(Q.check_schema(df.select(*cols), table, expected), layer))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        actual = Q.schema_text(snap.read(layer, table))
+        rows.append((layer, table, "schema", None, expected, actual, actual == expected))
+    return rows
 
 
 def daily_snapshot_job(spark: SparkSession, data_dir: str, run_date=DEFAULT_RUN_DATE,
@@ -169,13 +191,12 @@ def preprocess_assets_job(spark: SparkSession, data_dir: str, run_date=None,
     run_date = run_date or default_run_date(inputs)
     root = root or lake_root(spark, data_dir)
     snap = Snapshot(spark, root, run_date)
-    sales = inputs.sales
-    lake.write_snapshot(sales, root, "Processed", "NFT_Collection", snap.run_date)
-    stored = lake.read_snapshot(spark, root, "Processed", "NFT_Collection", snap.run_date)
-    snap.written.append(("Processed", "NFT_Collection"))
+    stored = snap.write(inputs.sales, "Processed", "NFT_Collection")
     snap.write(A.owner_keys(stored), "Preprocessed", "EScan", by_collection=True)
     snap.write(A.price_keys(stored), "Preprocessed", "CCompare", by_collection=True)
-    return snap.counts().select("table", "rows")
+    stats = snap.stats({})
+    return spark.createDataFrame([(s["table"], s["rows"]) for s in stats],
+                                 "table string, rows bigint")
 
 
 def _completion_path(root: str, run_date) -> str:

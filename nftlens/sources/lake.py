@@ -47,6 +47,10 @@ def write_snapshot(df: DataFrame, root: str, layer: str, table: str, run_date,
                    partition_by: Sequence[str] = ()) -> str:
     """Replace one date of a table (static overwrite of the date directory)."""
     path = snapshot_path(root, layer, table, run_date)
+    if partition_by:
+        # One shuffle groups each collection's rows into few files; adaptive
+        # execution splits a collection that is too large for one file.
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -67,12 +71,17 @@ def write_collection_partition(df: DataFrame, root: str, layer: str, table: str,
     return path
 
 
-def read_snapshot(spark: SparkSession, root: str, layer: str, table: str, run_date) -> DataFrame:
+def read_snapshot(spark: SparkSession, root: str, layer: str, table: str, run_date,
+                  schema=None) -> DataFrame:
     """One date of a table; collection partitions (if any) come back as a
-    string ``NFT`` column."""
+    string ``NFT`` column.  Passing the known ``schema`` skips reading file
+    footers to infer it."""
     spark.conf.set("spark.sql.sources.partitionColumnTypeInference.enabled", "false")
     path = snapshot_path(root, layer, table, run_date)
-    return spark.read.option("basePath", path).parquet(path)
+    reader = spark.read.option("basePath", path)
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.parquet(path)
 
 
 def read_table_all_dates(spark: SparkSession, root: str, layer: str, table: str) -> DataFrame:
