@@ -232,6 +232,67 @@ SELECT CAST(rank AS INTEGER) AS rank, wallet, assets, share FROM (
   FROM (SELECT lower(owner.address) AS wallet FROM current_assets
         WHERE owner.address IS NOT NULL) GROUP BY wallet) WHERE rank <= 100"""
 
+
+_TOKENS = r"""
+tokens AS (
+  SELECT lower(b.address) AS k, t.token_key, b.result AS value
+  FROM balance_requests b JOIN token_registry t
+    ON lower(b.contract_address) = lower(t.contract_address)
+  WHERE b.action = 'tokenbalance' AND b.status = '1' AND regexp_full_match(b.result, '[0-9]+')
+  QUALIFY row_number() OVER (PARTITION BY lower(b.address), t.token_key
+                             ORDER BY b.requested_at DESC, b.request_id DESC) = 1
+)"""
+
+
+def _fmt(expr: str, decimals: int) -> str:
+    """Base-unit text -> nearest 32-bit float -> / 10^decimals -> '1,234.50'."""
+    return (f"CASE WHEN regexp_full_match({expr}, '[0-9]+') THEN "
+            f"format('{{:,.2f}}', CAST(CAST({expr} AS FLOAT) AS DOUBLE) / 1e{decimals}) END")
+
+
+TOKEN_BALANCE_LOOKUP_SQL = _with(_CURRENT, _SALES, _OWNER_KEYS, _TOKENS) + """
+SELECT o.owner_address, o.NFT,
+       coalesce((SELECT map_from_entries(list(struct_pack(k := t.token_key, v := t.value)))
+                 FROM tokens t WHERE t.k = lower(o.owner_address)),
+                MAP {}::MAP(VARCHAR, VARCHAR)) AS Token_Balance
+FROM owner_keys o WHERE o.owner_address IS NOT NULL"""
+
+NATIVE_BALANCE_TABLE_SQL = _with(_CURRENT, _SALES, _OWNER_KEYS, _NATIVE) + f"""
+SELECT o.owner_address, {_fmt('n.ETH_Balance', 18)} AS ETH
+FROM owner_keys o LEFT JOIN native n ON lower(o.owner_address) = n.k
+WHERE o.owner_address IS NOT NULL"""
+
+_TOKEN_WIDE = """
+wide AS (
+  SELECT k, max(value) FILTER (WHERE token_key = 'Wrapped_eth') AS weth,
+         max(value) FILTER (WHERE token_key = 'Usdc') AS usdc,
+         max(value) FILTER (WHERE token_key = 'Tether') AS tether,
+         max(value) FILTER (WHERE token_key = 'Dai') AS dai
+  FROM tokens GROUP BY k
+)"""
+
+TOKEN_BALANCE_TABLE_SQL = _with(_CURRENT, _SALES, _OWNER_KEYS, _TOKENS, _TOKEN_WIDE) + f"""
+SELECT o.owner_address, {_fmt('w.weth', 18)} AS WETH, {_fmt('w.usdc', 6)} AS USDC,
+       {_fmt('w.tether', 6)} AS Tether
+FROM owner_keys o LEFT JOIN wide w ON lower(o.owner_address) = w.k
+WHERE o.owner_address IS NOT NULL"""
+
+PUBLISHED_BALANCES_SQL = _with(_CURRENT, _SALES, _OWNER_KEYS, _NATIVE, _TOKENS, _TOKEN_WIDE) + f"""
+SELECT o.owner_address, {_fmt('n.ETH_Balance', 18)} AS ETH, {_fmt('w.weth', 18)} AS WETH,
+       {_fmt('w.usdc', 6)} AS USDC, {_fmt('w.tether', 6)} AS Tether
+FROM owner_keys o LEFT JOIN native n ON lower(o.owner_address) = n.k
+LEFT JOIN wide w ON lower(o.owner_address) = w.k
+WHERE o.owner_address IS NOT NULL"""
+
+COLLECTION_WALLETS_SQL = _with(_CURRENT, _SALES, _NATIVE, _TOKENS, _TOKEN_WIDE) + f"""
+SELECT p.NFT, p.owner_address, {_fmt('n.ETH_Balance', 18)} AS ETH,
+       {_fmt('w.weth', 18)} AS Wrapped_ETH, {_fmt('w.dai', 18)} AS DAI,
+       {_fmt('w.usdc', 6)} AS USDC, {_fmt('w.tether', 6)} AS Tether
+FROM (SELECT DISTINCT NFT, owner_address FROM sales WHERE owner_address IS NOT NULL) p
+LEFT JOIN native n ON lower(p.owner_address) = n.k
+LEFT JOIN wide w ON lower(p.owner_address) = w.k"""
+
+
 # Query name -> statement, for the queries stated here.
 REFERENCE_SQL = {
     "sales_flatten": SALES_FLATTEN_SQL,
@@ -258,4 +319,9 @@ REFERENCE_SQL = {
     "lookup_status_report": LOOKUP_STATUS_REPORT_SQL,
     "fetch_coverage": FETCH_COVERAGE_SQL,
     "top_holders": TOP_HOLDERS_SQL,
+    "token_balance_lookup": TOKEN_BALANCE_LOOKUP_SQL,
+    "native_balance_table": NATIVE_BALANCE_TABLE_SQL,
+    "token_balance_table": TOKEN_BALANCE_TABLE_SQL,
+    "published_balances": PUBLISHED_BALANCES_SQL,
+    "collection_wallets": COLLECTION_WALLETS_SQL,
 }

@@ -37,6 +37,11 @@ JOBS = {
     "lookup_status_report": AJ.lookup_status_report_job,
     "fetch_coverage": AJ.fetch_coverage_job,
     "top_holders": AJ.top_holders_job,
+    "token_balance_lookup": WJ.token_balance_lookup_job,
+    "native_balance_table": WJ.native_balance_table_job,
+    "token_balance_table": WJ.token_balance_table_job,
+    "published_balances": WJ.published_balances_job,
+    "collection_wallets": WJ.collection_wallets_job,
 }
 
 
