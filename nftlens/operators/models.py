@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nftlens.operators.events import eth_like
+from nftlens.session import shared_dir
 
 FEATURES = ["base", "has_prev", "prev_resid", "rarity_rel", "log_sales"]
 
@@ -70,31 +71,41 @@ def _rmse(df: DataFrame, col: str) -> float:
 
 def sale_price_model(events: DataFrame, current: DataFrame, rarity: DataFrame,
                      test_start: str = "2022-05-01", test_end: str = "2022-06-01",
-                     valid_start: str = "2022-04-01") -> DataFrame:
+                     folds: tuple[str, ...] = ("2022-02-01", "2022-03-01", "2022-04-01"),
+                     margin: float = 0.02) -> DataFrame:
     """Predict log10 ETH price of the test month's sales from earlier sales.
 
     A linear model on the collection's median training price, the asset's
-    last known price, its trait rarity and its sales count.  It is first
-    fitted on sales before ``valid_start`` and checked on the month after;
-    if it does not beat the per-collection median there, the median itself
-    is the prediction.
+    last known price, its trait rarity and its sales count.  Before it is
+    used it must beat the per-collection median by ``margin`` (relative
+    RMSE) in every rolling monthly fold of the training period (fit on the
+    months before, score the month); otherwise the collection median itself
+    is the prediction, so noise that happens to favour the model in one
+    month never selects it.  The feature table is checkpointed once and
+    shared by all fits.
     """
     feats = price_features(events, current, rarity, test_start)
+    shared_dir(feats.sparkSession)
+    feats = feats.checkpoint(eager=True)
     t = F.col("txn_date")
     train_all = feats.where(t < F.to_timestamp(F.lit(test_start)))
     test = feats.where((t >= F.to_timestamp(F.lit(test_start)))
                        & (t < F.to_timestamp(F.lit(test_end))))
-    # Model selection on a held-out month of the training period.
-    early = train_all.where(t < F.to_timestamp(F.lit(valid_start)))
-    valid = train_all.where(t >= F.to_timestamp(F.lit(valid_start)))
-    per_v, overall_v = _collection_baseline(early)
-    early_b = _with_base(early, per_v, overall_v).cache()
-    valid_b = _with_base(valid, per_v, overall_v)
-    use_model = False
-    if early_b.limit(len(FEATURES) + 2).count() > len(FEATURES) + 1:
-        scored = _fit(early_b).transform(valid_b)
-        use_model = _rmse(scored, "pred") <= _rmse(scored, "base")
-    early_b.unpersist()
+    use_model = True
+    bounds = list(folds) + [test_start]
+    for start, end in zip(bounds, bounds[1:]):
+        early = train_all.where(t < F.to_timestamp(F.lit(start)))
+        valid = train_all.where((t >= F.to_timestamp(F.lit(start)))
+                                & (t < F.to_timestamp(F.lit(end))))
+        if early.limit(len(FEATURES) + 2).count() <= len(FEATURES) + 1 or valid.isEmpty():
+            use_model = False
+            break
+        per_v, overall_v = _collection_baseline(early)
+        scored = _fit(_with_base(early, per_v, overall_v)).transform(
+            _with_base(valid, per_v, overall_v))
+        if _rmse(scored, "pred") > (1 - margin) * _rmse(scored, "base"):
+            use_model = False
+            break
     per, overall = _collection_baseline(train_all)
     test_b = _with_base(test, per, overall)
     if use_model:
