@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from nftlens.config import ETH_LIKE_SYMBOLS
 from nftlens.functions import epoch_seconds, parse_sale_time, scale_units
-from nftlens.operators.common import latest_per_key, top_n_per_group
+from nftlens.operators.common import exact_median, latest_per_key, top_n_per_group
 
 SALE_EVENT_COLUMNS = ["id", "NFT", "token_id", "txn_date", "seller", "buyer",
                       "payment_type", "amount", "usd_value"]
@@ -143,10 +143,10 @@ def payment_token_mix(events: DataFrame) -> DataFrame:
 
 def price_outliers(events: DataFrame, factor: float = 10.0) -> DataFrame:
     """Sales priced at least ``factor`` times their collection's median ETH
-    price (exact median, the mean of the middle two for even counts)."""
+    price (exact median, the mean of the middle two for even counts, found
+    by positions in a distributed sort so a large collection is split)."""
     priced = events.where(eth_like() & (F.col("amount") > 0))
-    medians = (priced.groupBy(F.col("NFT").alias("m_nft"))
-               .agg(F.median("amount").alias("median")))
+    medians = exact_median(priced, "NFT", "amount").withColumnRenamed("NFT", "m_nft")
     return (priced.join(medians, priced["NFT"].eqNullSafe(medians["m_nft"]))
             .where(F.col("amount") >= F.lit(factor) * F.col("median"))
             .select("id", "txn_date", "NFT", "amount", "median",
