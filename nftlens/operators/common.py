@@ -56,33 +56,35 @@ def counted_fanout_join(left: DataFrame, right: DataFrame, key: str, payload: Se
     and each joined row is repeated ``copies`` times by a narrow ``explode``.
     A key shared by n left and m right rows therefore costs one shuffle of
     the n left rows (split by adaptive skew handling when hot) instead of a
-    sort-merge over n x m candidates.  Null keys never match.  ``how`` is
-    'left' or 'full'; right-only rows keep every left column null.
+    sort-merge over n x m candidates.  Null keys never match.
+
+    ``how`` is 'left' or 'full'.  The full join is built as the left join
+    plus the right rows whose key no left row has (an anti join against the
+    distinct left keys), because adaptive execution can split a hot key of
+    a left join but not of a full outer join.  Right-only rows keep every
+    left column null.
     """
+    if how not in ("left", "full"):
+        raise ValueError(f"unsupported join type {how!r}")
     reduced = (right.where(F.col(key).isNotNull())
-               .groupBy(key, *payload).agg(F.count(F.lit(1)).alias("_copies")))
-    lk = "_lkey"
-    l = left.withColumn(lk, F.col(key))
+               .groupBy(key, *payload).agg(F.count(F.lit(1)).alias("_copies"))
+               .withColumnRenamed(key, "_rkey"))
+    keyed = left.withColumn("_lkey", F.col(key))
+    joined = keyed.join(reduced, F.col("_lkey") == F.col("_rkey"), "left")
+    copies = F.coalesce(F.col("_copies"), F.lit(1)).cast("int")
+    out = (joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), copies)))
+           .select(*left.columns, *payload))
     if how == "left":
-        joined = l.join(reduced.withColumnRenamed(key, "_rkey"),
-                        F.col(lk) == F.col("_rkey"), "left")
-    elif how == "full":
-        joined = l.join(reduced.withColumnRenamed(key, "_rkey"),
-                        F.col(lk) == F.col("_rkey"), "full")
-    else:
-        raise ValueError(f"unsupported join type {how!r}")
-    copies = F.coalesce(F.col("_copies"), F.lit(1))
-    out = joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), copies.cast("int"))))
-    if how == "full":
-        # Right rows with a null key never match: they appear once each.
-        right_nulls = (right.where(F.col(key).isNull()).select(*payload)
-                       .withColumn("_copies", F.lit(1)))
-        cols = [c for c in left.columns]
-        nulls = right_nulls.select(*[F.lit(None).cast(left.schema[c].dataType).alias(c) for c in cols],
-                                   *payload)
-        out = out.select(*cols, *payload).unionByName(nulls)
         return out
-    return out.drop(lk, "_rkey", "_copies", "_copy")
+    left_keys = left.where(F.col(key).isNotNull()).select(F.col(key).alias("_lkey")).distinct()
+    unmatched = reduced.join(left_keys, F.col("_rkey") == F.col("_lkey"), "left_anti")
+    right_nulls = (right.where(F.col(key).isNull()).select(*payload)
+                   .withColumn("_copies", F.lit(1)))
+    right_only = (unmatched.select(*payload, "_copies").unionByName(right_nulls)
+                  .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
+                  .select(*[F.lit(None).cast(left.schema[c].dataType).alias(c)
+                            for c in left.columns], *payload))
+    return out.unionByName(right_only)
 
 
 def _number_sorted_partition(batches, group: str):

@@ -162,7 +162,8 @@ def land_raw_assets_job(spark: SparkSession, data_dir: str, root: str | None = N
     inputs = Inputs(spark, data_dir)
     base = f"{root or lake_root(spark, data_dir)}/Raw"
     landed = RS.land_assets(inputs.responses)
-    (landed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (landed.hint("rebalance", "collection_key").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic")
      .partitionBy("collection_key").json(f"{base}/assets"))
     (RS.quarantine(inputs.responses).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("collection_key")
