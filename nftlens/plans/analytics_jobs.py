@@ -4,7 +4,6 @@ hourly feed and the lookup logs.  Each takes ``(spark, data_dir)``."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from nftlens.operators import approx as X
 from nftlens.operators import events as E
@@ -205,7 +204,3 @@ def ownership_history_job(spark: SparkSession, data_dir: str,
 def snapshot_diff_job(spark: SparkSession, data_dir: str, day1: str = "2022-06-10",
                       day2: str = "2022-06-20") -> DataFrame:
     return H.snapshot_diff(Inputs(spark, data_dir).records, day1, day2)
-
-
-def with_columns_of(df: DataFrame, other: DataFrame) -> DataFrame:
-    return df.select(*[F.col(c) for c in other.columns])

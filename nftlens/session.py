@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
-import uuid
 
 from pyspark.sql import SparkSession
 
@@ -53,11 +52,6 @@ def shared_dir(spark: SparkSession) -> str:
     return value.rstrip("/")
 
 
-def new_work_path(spark: SparkSession, name: str) -> str:
-    """A fresh, unique folder under the shared folder for one run."""
-    return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
-
-
 def lake_root(spark: SparkSession, data_dir: str | None = None) -> str:
     """Default root of the layered lake.
 

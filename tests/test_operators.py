@@ -10,7 +10,6 @@ import math
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, rows_of_spark
 from nftlens.functions import (exact_units, format_units_float32_text, parse_sale_time,
