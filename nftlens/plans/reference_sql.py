@@ -292,6 +292,81 @@ FROM (SELECT DISTINCT NFT, owner_address FROM sales WHERE owner_address IS NOT N
 LEFT JOIN native n ON lower(p.owner_address) = n.k
 LEFT JOIN wide w ON lower(p.owner_address) = w.k"""
 
+SALES_USD_TOKEN_AWARE_SQL = _with(_CURRENT, _ANSWERS) + f"""
+SELECT id, NFT, token_id, txn_date, payment_type, payment_amt, USD_Rate,
+       CASE WHEN payment_type IN ('ETH', 'WETH')
+            THEN payment_amt * try_cast(USD_Rate AS DOUBLE) END AS USD_Value
+FROM (SELECT c.id, c.asset_contract.name AS NFT, c.token_id,
+             {_SALE_TIME.format(c='c.last_sale.event_timestamp')} AS txn_date,
+             c.last_sale.payment_token.symbol AS payment_type,
+             ({_NUMBER.format(c='c.last_sale.total_price')})
+               / pow(10.0, c.last_sale.payment_token.decimals) AS payment_amt
+      FROM current_assets c) s
+LEFT JOIN answers a ON CAST(floor(epoch(s.txn_date)) AS BIGINT) = a.ts"""
+
+USD_VALUATION_FORMATTED_SQL = _with(_CURRENT, _SALES, _ANSWERS, _KEYS, _STRUCTURED) + """
+SELECT NFT, token_id, num_sales, username, owner_address, txn_date, payment_amt, payment_type,
+       USD_Rate,
+       format('{:,.2f}', CAST(CAST(payment_amt * try_cast(USD_Rate AS DOUBLE) AS FLOAT) AS DOUBLE))
+         AS USD_Value
+FROM structured"""
+
+SALES_REPORT_SQL = _with(_CURRENT, _SALES, _ANSWERS, _KEYS, _STRUCTURED) + """
+SELECT NFT, token_id, num_sales, username, owner_address, txn_date,
+       format('{:,.2f}', payment_amt) AS payment_amt, payment_type, USD_Rate AS usd_rate,
+       format('{:,.2f}', payment_amt * try_cast(USD_Rate AS DOUBLE)) AS usd_price
+FROM structured"""
+
+PREVIEW_SQL = _with(_CURRENT, _SALES, _ANSWERS, _KEYS, _STRUCTURED) + """
+SELECT CAST(row_number() OVER (ORDER BY USD_Value DESC NULLS LAST, NFT, token_id) AS INTEGER)
+         AS pos, *
+FROM (SELECT *, payment_amt * try_cast(USD_Rate AS DOUBLE) AS USD_Value FROM structured)
+ORDER BY USD_Value DESC NULLS LAST, NFT, token_id LIMIT 10"""
+
+RATE_SOURCE_CHECK_SQL = _with(_ANSWERS) + """
+, daily AS (
+  SELECT CAST(to_timestamp(ts) AT TIME ZONE 'UTC' AS DATE) AS day,
+         try_cast(rate AS DOUBLE) AS lookup_rate FROM (
+    SELECT ts, requested_at, request_id,
+           regexp_extract(body, '"USD"\\s*:\\s*(-?\\d+(?:\\.\\d+)?(?:[eE][+-]?\\d+)?)\\s*[,}]', 1)
+             AS rate
+    FROM price_requests
+    WHERE json_valid(body)
+      AND json_type(json_extract(body, '$.ETH.USD')) IN ('DOUBLE', 'UBIGINT', 'BIGINT'))
+  WHERE rate <> ''
+  QUALIFY row_number() OVER (PARTITION BY CAST(to_timestamp(ts) AT TIME ZONE 'UTC' AS DATE)
+                             ORDER BY requested_at DESC, request_id DESC) = 1
+), clean AS (
+  SELECT quote_time, close FROM eth_usd_hourly WHERE close IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY quote_time ORDER BY received_at DESC) = 1
+), feed AS (
+  SELECT CAST(quote_time AT TIME ZONE 'UTC' AS DATE) AS day, arg_max(close, quote_time) AS feed_close
+  FROM clean GROUP BY 1
+)
+SELECT d.day, d.lookup_rate, f.feed_close,
+       abs(d.lookup_rate - f.feed_close) / f.feed_close AS rel_diff
+FROM daily d LEFT JOIN feed f USING (day)"""
+
+BALANCES_EXACT_SQL = _with(_CURRENT, _SALES, _OWNER_KEYS, _NATIVE, _TOKENS) + """
+, exact AS (
+  SELECT t.k, t.token_key,
+         try_cast(t.value AS DECIMAL(38, 0)) AS units, r.decimals
+  FROM tokens t JOIN token_registry r USING (token_key)
+)
+SELECT o.owner_address,
+       CASE WHEN length(n.ETH_Balance) <= 38
+            THEN try_cast(try_cast(n.ETH_Balance AS HUGEINT) / 1e18 AS DECIMAL(38, 18)) END AS ETH,
+       (SELECT try_cast(units / pow(10, decimals) AS DECIMAL(38, 18)) FROM exact e
+        WHERE e.k = lower(o.owner_address) AND e.token_key = 'Wrapped_eth') AS WETH,
+       (SELECT try_cast(units / pow(10, decimals) AS DECIMAL(38, 18)) FROM exact e
+        WHERE e.k = lower(o.owner_address) AND e.token_key = 'Usdc') AS USDC,
+       (SELECT try_cast(units / pow(10, decimals) AS DECIMAL(38, 18)) FROM exact e
+        WHERE e.k = lower(o.owner_address) AND e.token_key = 'Tether') AS Tether,
+       (SELECT try_cast(units / pow(10, decimals) AS DECIMAL(38, 18)) FROM exact e
+        WHERE e.k = lower(o.owner_address) AND e.token_key = 'Dai') AS DAI
+FROM owner_keys o LEFT JOIN native n ON lower(o.owner_address) = n.k
+WHERE o.owner_address IS NOT NULL"""
+
 
 # Query name -> statement, for the queries stated here.
 REFERENCE_SQL = {
@@ -324,4 +399,10 @@ REFERENCE_SQL = {
     "token_balance_table": TOKEN_BALANCE_TABLE_SQL,
     "published_balances": PUBLISHED_BALANCES_SQL,
     "collection_wallets": COLLECTION_WALLETS_SQL,
+    "sales_usd_token_aware": SALES_USD_TOKEN_AWARE_SQL,
+    "usd_valuation_formatted": USD_VALUATION_FORMATTED_SQL,
+    "sales_report": SALES_REPORT_SQL,
+    "preview": PREVIEW_SQL,
+    "rate_source_check": RATE_SOURCE_CHECK_SQL,
+    "balances_exact": BALANCES_EXACT_SQL,
 }

@@ -42,6 +42,12 @@ JOBS = {
     "token_balance_table": WJ.token_balance_table_job,
     "published_balances": WJ.published_balances_job,
     "collection_wallets": WJ.collection_wallets_job,
+    "sales_usd_token_aware": SJ.sales_usd_token_aware_job,
+    "usd_valuation_formatted": SJ.usd_valuation_formatted_job,
+    "sales_report": SJ.sales_report_job,
+    "preview": SJ.preview_job,
+    "rate_source_check": AJ.rate_source_check_job,
+    "balances_exact": WJ.balances_exact_job,
 }
 
 
