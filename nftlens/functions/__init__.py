@@ -19,6 +19,9 @@ from nftlens.functions.formatting import (
     format_amount,
     format_units_float32,
     format_units_float32_text,
+    scale_units_float32,
+    snapshot_label,
+    token_map_get,
 )
 
 __all__ = [
@@ -34,4 +37,7 @@ __all__ = [
     "format_amount",
     "format_units_float32",
     "format_units_float32_text",
+    "scale_units_float32",
+    "snapshot_label",
+    "token_map_get",
 ]

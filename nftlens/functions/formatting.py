@@ -16,11 +16,27 @@ def format_amount(c) -> Column:
     return F.format_number(_col(c), 2)
 
 
+def scale_units_float32(c, decimals: int) -> Column:
+    """A number rounded to the nearest 32-bit float, then divided by
+    10^decimals in double precision (the structured tables' scaling)."""
+    return _col(c).try_cast("float").cast("double") / F.lit(10.0 ** decimals)
+
+
+def token_map_get(m, key: str) -> Column:
+    """Value of a literal, case-sensitive key of a map; a miss gives null."""
+    return F.try_element_at(_col(m), F.lit(key))
+
+
+def snapshot_label(d) -> Column:
+    """A run date rendered as the ``MM-dd-yy`` folder label used by the
+    original snapshots."""
+    return F.date_format(_col(d), "MM-dd-yy")
+
+
 def format_units_float32(c, decimals: int) -> Column:
     """A number rounded to the nearest 32-bit float, then divided by
     10^decimals in double precision and formatted with two decimals."""
-    as_float = _col(c).try_cast("float").cast("double")
-    return format_amount(as_float / F.lit(10.0 ** decimals))
+    return format_amount(scale_units_float32(c, decimals))
 
 
 def format_units_float32_text(c, decimals: int) -> Column:

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from nftlens.config import (COLLECTION_WALLET_TOKENS, EXACT_TOKENS, NATIVE_DECIMALS,
                             PUBLISHED_TOKENS, TokenColumn)
-from nftlens.functions import ascii_lower, exact_units, format_units_float32_text, is_digits
+from nftlens.functions import (ascii_lower, exact_units, format_units_float32_text, is_digits,
+                               token_map_get)
 from nftlens.operators.common import bounded_broadcast
 
 def _newest():
@@ -90,8 +91,8 @@ def token_balance_table(tokens: DataFrame,
     """Structured Token_Balance: one formatted column per token of the map."""
     return tokens.select(
         "owner_address",
-        *[format_units_float32_text(F.col("Token_Balance")[t.key], t.decimals).alias(t.column)
-          for t in columns])
+        *[format_units_float32_text(token_map_get("Token_Balance", t.key), t.decimals)
+          .alias(t.column) for t in columns])
 
 
 def published_balances(eth_table: DataFrame, token_table: DataFrame) -> DataFrame:
@@ -144,3 +145,26 @@ def owner_balance_dedup(sales: DataFrame, native: DataFrame) -> DataFrame:
               .groupBy("owner_address").agg(F.max("txn_date").alias("txn_date")))
     return (owners.join(native, ascii_lower(owners["owner_address"]) == native["addr_key"], "left")
             .select("owner_address", "txn_date", "ETH_Balance"))
+
+
+def answers_from_service(keys: DataFrame, key_col: str, make_transport, policy=None,
+                         requests_per_second: float | None = None) -> DataFrame:
+    """Ask a live balance service for every distinct non-null key once
+    (bounded retries, split request budget) and return ``(key, value,
+    status, attempts)``; join it back to the key rows like a recorded table.
+    Failed lookups have a null value and say why in ``status``."""
+    from nftlens.sources.remote import rate_limited_lookup
+
+    asked = keys.select(F.col(key_col).alias("key"))
+    return rate_limited_lookup(asked, make_transport, policy, requests_per_second)
+
+
+def native_balance_from_service(keys: DataFrame, make_transport, policy=None,
+                                requests_per_second: float | None = None) -> DataFrame:
+    """ETH_Balance table from a live service: no request for a null
+    address, one request per distinct address, many-to-one join back."""
+    k = keys.where(F.col("owner_address").isNotNull())
+    found = answers_from_service(k.select(ascii_lower("owner_address").alias("a")), "a",
+                                 make_transport, policy, requests_per_second)
+    return (k.join(found, ascii_lower(k["owner_address"]) == found["key"], "left")
+            .select("owner_address", "NFT", F.col("value").alias("ETH_Balance")))

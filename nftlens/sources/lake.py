@@ -98,6 +98,13 @@ def read_collection(spark: SparkSession, root: str, layer: str, table: str, run_
             .where(F.col("NFT") == collection).drop("NFT"))
 
 
+def collections_union(spark: SparkSession, root: str, layer: str, table: str,
+                      run_date) -> DataFrame:
+    """Every collection of one date as one table without the NFT column
+    (duplicates kept)."""
+    return read_snapshot(spark, root, layer, table, run_date).drop("NFT")
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a readable Parquet table."""
     try:

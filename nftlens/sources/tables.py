@@ -57,3 +57,35 @@ def collection_registry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, TOKEN_REGISTRY)
+
+
+# Declared schema of a raw marketplace asset (the fields the jobs use and
+# the landed table carries); JSON is never read with inferred schemas.
+ASSET_JSON_SCHEMA = (
+    "id bigint, token_id string, num_sales bigint, name string, description string, "
+    "asset_contract struct<address: string, name: string, schema_name: string, symbol: string, "
+    "created_date: string>, "
+    "collection struct<slug: string, name: string>, "
+    "owner struct<address: string, user: struct<username: string>>, "
+    "creator struct<address: string, user: struct<username: string>>, "
+    "last_sale struct<event_timestamp: string, event_type: string, total_price: string, "
+    "quantity: string, payment_token: struct<symbol: string, address: string, decimals: bigint, "
+    "eth_price: string, usd_price: string>, transaction: struct<transaction_hash: string, "
+    "block_number: string, timestamp: string, from_account: struct<address: string>, "
+    "to_account: struct<address: string>>>, "
+    "traits array<struct<trait_type: string, value: string, trait_count: bigint>>"
+)
+
+
+def json_scan(spark: SparkSession, paths, array_files: bool = False) -> DataFrame:
+    """Read raw asset JSON from files or folders with the declared schema.
+
+    ``array_files`` reads files that each hold one JSON array of assets (one
+    row per element); otherwise JSON Lines (one asset per line), which
+    splits across tasks and keeps one bad line from spoiling a whole file.
+    """
+    use_utc(spark)
+    reader = spark.read.schema(ASSET_JSON_SCHEMA).option("mode", "PERMISSIVE")
+    if array_files:
+        reader = reader.option("multiLine", "true")
+    return reader.json(paths if isinstance(paths, str) else list(paths))

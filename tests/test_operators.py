@@ -228,3 +228,46 @@ def test_price_model_beats_collection_median(spark, sf_mid):
     assert all(math.isfinite(v) for v in got.values())
     rmse = math.sqrt(sum((got[k] - y) ** 2 for k, y in test.items()) / len(test))
     assert rmse <= base + 1e-12
+
+
+def test_json_scan_reads_arrays_and_lines(spark, tmp_path):
+    from nftlens.sources.tables import json_scan
+    # Made-up raw assets, one file as a JSON array and one as JSON Lines.
+    a = {"id": 1, "token_id": "1", "asset_contract": {"name": "Cool Cats"},
+         "owner": {"address": "0xA", "user": {"username": "x"}}}
+    b = {"id": 2, "token_id": "2", "asset_contract": {"name": "Café Golems"}, "owner": None}
+    (tmp_path / "arr").mkdir()
+    (tmp_path / "arr" / "Cool_cats").write_text(json.dumps([a, b]))
+    (tmp_path / "lines").mkdir()
+    (tmp_path / "lines" / "part.json").write_text(json.dumps(a) + "\n" + json.dumps(b) + "\n")
+    for path, arrays in [(str(tmp_path / "arr"), True), (str(tmp_path / "lines"), False)]:
+        rows = rows_of_spark(json_scan(spark, path, arrays).select("id", "asset_contract.name",
+                                                                   "owner.address"))
+        assert sorted(rows) == [(1, "Cool Cats", "0xA"), (2, "Café Golems", None)]
+
+
+def test_small_functions(spark):
+    from nftlens.functions import scale_units_float32, snapshot_label, token_map_get
+    df = spark.createDataFrame([({"Usdc": "1500000"}, dt.date(2022, 1, 24))],
+                               "m map<string,string>, d date")
+    got = rows_of_spark(df.select(scale_units_float32(token_map_get("m", "Usdc"), 6),
+                                  token_map_get("m", "usdc"), snapshot_label("d")))
+    assert got == [(1.5, None, "01-24-22")]
+
+
+def test_native_balance_from_service(spark):
+    import sys
+    from pyspark import cloudpickle
+    from nftlens.operators.balances import native_balance_from_service
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+    def make():
+        return ScriptedTransport({"0xab": (1, "5"), "0xcd": (0, None)})
+
+    # Made-up owner keys: two spellings of one wallet and a null address.
+    keys = spark.createDataFrame([("0xAB", "A"), ("0xab", "B"), ("0xcd", "C"), (None, "D")],
+                                 "owner_address string, NFT string")
+    got = rows_of_spark(native_balance_from_service(
+        keys, make, remote.RetryPolicy(max_attempts=3, base_delay=0.0)))
+    assert sorted(got, key=str) == sorted([("0xAB", "A", "5"), ("0xab", "B", "5"),
+                                           ("0xcd", "C", None)], key=str)
