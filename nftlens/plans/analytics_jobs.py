@@ -168,8 +168,8 @@ def land_raw_assets_job(spark: SparkSession, data_dir: str, root: str | None = N
      .option("partitionOverwriteMode", "dynamic").partitionBy("collection_key")
      .parquet(f"{base}/quarantine"))
     schema = landed.drop("collection_key").schema
-    spark.conf.set("spark.sql.sources.partitionColumnTypeInference.enabled", "false")
-    back = spark.read.schema(schema).json(f"{base}/assets")
+    with lake.string_partitions(spark):
+        back = spark.read.schema(schema).json(f"{base}/assets")
     return back.select(*RS.LANDED_COLUMNS)
 
 

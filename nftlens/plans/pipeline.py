@@ -224,8 +224,8 @@ def daily_snapshot_backfill_job(spark: SparkSession, data_dir: str, first="2022-
             continue
         counts = build_day(spark, data_dir, day, root)
         counts.coalesce(1).write.mode("overwrite").parquet(path)
-    spark.conf.set("spark.sql.sources.partitionColumnTypeInference.enabled", "false")
-    records = spark.read.parquet(f"{root.rstrip('/')}/_runs")
+    with lake.string_partitions(spark):
+        records = spark.read.parquet(f"{root.rstrip('/')}/_runs")
     lo, hi = _day(days[0]), _day(days[-1])
     return (records.where((F.col("run_date") >= lo) & (F.col("run_date") <= hi))
             .select(F.col("run_date").cast("date").alias("run_date"), "layer", "table", "rows"))

@@ -9,7 +9,8 @@ own partition-value escaping, so names with spaces or Unicode round-trip.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,24 @@ def _day(run_date) -> str:
     return str(dt.date.fromisoformat(str(run_date)))
 
 
+_INFER = "spark.sql.sources.partitionColumnTypeInference.enabled"
+
+
+@contextmanager
+def string_partitions(spark: SparkSession) -> Iterator[None]:
+    """Read partition values as strings while the block runs (a collection
+    named '1234' must stay text), then restore the session setting."""
+    old = spark.conf.get(_INFER, None)
+    spark.conf.set(_INFER, "false")
+    try:
+        yield
+    finally:
+        if old is None:
+            spark.conf.unset(_INFER)
+        else:
+            spark.conf.set(_INFER, old)
+
+
 def table_root(root: str, layer: str, table: str) -> str:
     return f"{root.rstrip('/')}/{layer}/{table}"
 
@@ -76,19 +95,19 @@ def read_snapshot(spark: SparkSession, root: str, layer: str, table: str, run_da
     """One date of a table; collection partitions (if any) come back as a
     string ``NFT`` column.  Passing the known ``schema`` skips reading file
     footers to infer it."""
-    spark.conf.set("spark.sql.sources.partitionColumnTypeInference.enabled", "false")
     path = snapshot_path(root, layer, table, run_date)
     reader = spark.read.option("basePath", path)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(path)
+    with string_partitions(spark):
+        return reader.parquet(path)
 
 
 def read_table_all_dates(spark: SparkSession, root: str, layer: str, table: str) -> DataFrame:
     """Every date of a table, with ``run_date`` (and ``NFT``) as string
     partition columns; filter on them to prune directories."""
-    spark.conf.set("spark.sql.sources.partitionColumnTypeInference.enabled", "false")
-    return spark.read.parquet(table_root(root, layer, table))
+    with string_partitions(spark):
+        return spark.read.parquet(table_root(root, layer, table))
 
 
 def read_collection(spark: SparkSession, root: str, layer: str, table: str, run_date,
