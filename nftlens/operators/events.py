@@ -151,3 +151,44 @@ def price_outliers(events: DataFrame, factor: float = 10.0) -> DataFrame:
             .where(F.col("amount") >= F.lit(factor) * F.col("median"))
             .select("id", "txn_date", "NFT", "amount", "median",
                     (F.col("amount") / F.col("median")).alias("ratio")))
+
+
+def collection_floor_history(events: DataFrame, days: int = 7) -> DataFrame:
+    """Per collection and UTC day with ETH/WETH sales: the day's floor and
+    the rolling floor over the last ``days`` days (that day included).
+
+    Sales are first reduced to one row per (collection, day); the rolling
+    window then runs over those daily rows only.
+    """
+    daily = (events.where(eth_like() & F.col("amount").isNotNull() & F.col("NFT").isNotNull())
+             .groupBy("NFT", F.to_date("txn_date").alias("day"))
+             .agg(F.min("amount").alias("floor_eth"), F.count(F.lit(1)).alias("sales")))
+    w = (Window.partitionBy("NFT").orderBy(F.unix_date("day"))
+         .rangeBetween(-(days - 1), 0))
+    return daily.withColumn(f"floor_{days}d", F.min("floor_eth").over(w)).select(
+        "NFT", "day", "sales", "floor_eth", f"floor_{days}d")
+
+
+def wallet_realized_pnl(events: DataFrame) -> DataFrame:
+    """Realised ETH profit per wallet from reselling assets it had bought.
+
+    Consecutive sales of one asset are paired (per-asset window, small
+    groups); when the earlier sale's buyer is the later sale's seller and
+    both were paid in ETH or WETH, the wallet realised ``later - earlier``.
+    One row per wallet with at least one such resale.
+    """
+    w = Window.partitionBy("id").orderBy("txn_date")
+    paired = (events.select("id", "txn_date", "seller", "buyer", "payment_type", "amount")
+              .withColumn("prev_buyer", F.lag("buyer").over(w))
+              .withColumn("prev_amount", F.lag("amount").over(w))
+              .withColumn("prev_type", F.lag("payment_type").over(w)))
+    resales = paired.where(F.col("seller").isNotNull() & (F.col("seller") == F.col("prev_buyer"))
+                           & eth_like() & eth_like("prev_type")
+                           & F.col("amount").isNotNull() & F.col("prev_amount").isNotNull())
+    gain = F.col("amount") - F.col("prev_amount")
+    return (resales.groupBy(F.col("seller").alias("wallet"))
+            .agg(F.count(F.lit(1)).alias("resales"),
+                 F.sum("prev_amount").alias("cost_eth"),
+                 F.sum("amount").alias("proceeds_eth"),
+                 F.sum(gain).alias("realized_eth"),
+                 (F.count_if(gain > 0) / F.count(F.lit(1))).alias("win_rate")))

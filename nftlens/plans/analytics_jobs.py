@@ -71,6 +71,16 @@ def price_outliers_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.price_outliers(sale_events_frame(spark, data_dir))
 
 
+def collection_floor_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily and rolling 7-day ETH floor per collection."""
+    return E.collection_floor_history(sale_events_frame(spark, data_dir))
+
+
+def wallet_realized_pnl_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Realised ETH profit per wallet from resold assets."""
+    return E.wallet_realized_pnl(sale_events_frame(spark, data_dir))
+
+
 def owner_portfolios_frame(inputs: Inputs) -> DataFrame:
     return HO.owner_portfolios(inputs.current,
                                R.sales_usd_token_aware(inputs.current, inputs.answers))

@@ -391,3 +391,44 @@ def test_wallet_graph(spark, request, loaded, which):
     got = dict((g[0], g[1]) for g in rows_of_spark(MJ.wallet_pagerank_job(spark, d)))
     assert set(got) == set(r)
     assert max(abs(got[v] - r[v]) for v in r) < 1e-9
+
+
+@pytest.mark.parametrize("which", DATASETS)
+def test_collection_floor_history(spark, request, loaded, which):
+    d = request.getfixturevalue(which)
+    daily = {}
+    for e in loaded(d)["events"]:
+        if e["payment_type"] in ("ETH", "WETH") and e["amount"] is not None and e["NFT"] is not None:
+            k = (e["NFT"], e["txn_date"].date())
+            f, n = daily.get(k, (None, 0))
+            daily[k] = (e["amount"] if f is None else min(f, e["amount"]), n + 1)
+    want = []
+    for (nft, day), (f, n) in daily.items():
+        window = [v[0] for (m, dd), v in daily.items()
+                  if m == nft and dt.timedelta(0) <= day - dd <= dt.timedelta(days=6)]
+        want.append((nft, day, n, f, min(window)))
+    assert_same_rows(rows_of_spark(AJ.collection_floor_history_job(spark, d)), want)
+
+
+@pytest.mark.parametrize("which", DATASETS)
+def test_wallet_realized_pnl(spark, request, loaded, which):
+    d = request.getfixturevalue(which)
+    by = collections.defaultdict(list)
+    for e in loaded(d)["events"]:
+        by[e["id"]].append(e)
+    agg = {}
+    for sales in by.values():
+        sales.sort(key=lambda e: e["txn_date"])
+        for p, s in zip(sales, sales[1:]):
+            if (s["seller"] is not None and s["seller"] == p["buyer"]
+                    and s["payment_type"] in ("ETH", "WETH") and p["payment_type"] in ("ETH", "WETH")
+                    and s["amount"] is not None and p["amount"] is not None):
+                a = agg.setdefault(s["seller"], [0, 0.0, 0.0, 0])
+                a[0] += 1
+                a[1] += p["amount"]
+                a[2] += s["amount"]
+                a[3] += s["amount"] - p["amount"] > 0
+    want = [(w, n, c, pr, pr - c, wins / n) for w, (n, c, pr, wins) in agg.items()]
+    got = rows_of_spark(AJ.wallet_realized_pnl_job(spark, d))
+    assert_same_rows([g[:4] + (round(g[4], 6), g[5]) for g in got],
+                     [w[:4] + (round(w[4], 6), w[5]) for w in want])
