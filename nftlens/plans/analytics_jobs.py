@@ -8,41 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from nftlens.operators import approx as X
 from nftlens.operators import events as E
 from nftlens.operators import feed as FD
-from nftlens.operators import history as H
 from nftlens.operators import holdings as HO
 from nftlens.operators import lookups as L
 from nftlens.operators import rates as R
 from nftlens.operators.common import bounded_broadcast
 from nftlens.operators.coverage import fetch_coverage
 from nftlens.plans.inputs import Inputs
-from nftlens.session import lake_root
-from nftlens.sources import lake
-from nftlens.sources import responses as RS
 
 
 def sale_events_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     return Inputs(spark, data_dir).sale_events
 
 
-def merge_sale_events(stored: DataFrame | None, rows: DataFrame) -> DataFrame:
-    """Merge fetched sale rows into a stored sale table: one row per
-    (id, txn_date), the newest fetch winning; idempotent."""
-    union = rows if stored is None else stored.unionByName(rows)
-    return E.dedupe_sales(union)
-
-
-def sale_events_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Deduplicated sale history, merged into the stored sales table."""
-    inputs = Inputs(spark, data_dir)
-    table = lake.VersionedTable(spark, f"{root or lake_root(spark, data_dir)}/Processed/Sale_Events")
-    latest = table.latest()
-    stored = table.read(latest)
-    merged = merge_sale_events(stored, E.sale_rows(inputs.records))
-    version = (latest or 0) + 1
-    table.write(merged, version)
-    return E.value_sales(table.read(version), inputs.answers)
-
-
 def resale_returns_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.resale_returns(sale_events_frame(spark, data_dir))
 
@@ -162,55 +139,3 @@ def lookup_status_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def fetch_coverage_job(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     return fetch_coverage(inputs.collection_registry, inputs.records)
-
-
-def land_raw_assets_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Land usable responses as JSON Lines split by collection_key (a re-run
-    replaces only the collections it lands) and write the quarantine table
-    beside them; returns the landed rows as read back."""
-    inputs = Inputs(spark, data_dir)
-    base = f"{root or lake_root(spark, data_dir)}/Raw"
-    landed = RS.land_assets(inputs.responses)
-    (landed.hint("rebalance", "collection_key").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("collection_key").json(f"{base}/assets"))
-    (RS.quarantine(inputs.responses).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("collection_key")
-     .parquet(f"{base}/quarantine"))
-    schema = landed.drop("collection_key").schema
-    with lake.string_partitions(spark):
-        back = spark.read.schema(schema).json(f"{base}/assets")
-    return back.select(*RS.LANDED_COLUMNS)
-
-
-def response_quarantine_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return RS.quarantine(Inputs(spark, data_dir).responses)
-
-
-def asset_current_state_job(spark: SparkSession, data_dir: str,
-                            root: str | None = None) -> DataFrame:
-    """Merge all fetches into the stored current-state table."""
-    inputs = Inputs(spark, data_dir)
-    table = lake.VersionedTable(spark, f"{root or lake_root(spark, data_dir)}/State/Asset_State")
-    latest = table.latest()
-    merged = H.merge_asset_state(table.read(latest), H.state_candidates(inputs.records))
-    version = (latest or 0) + 1
-    table.write(merged, version)
-    return H.state_view(table.read(version))
-
-
-def ownership_history_job(spark: SparkSession, data_dir: str,
-                          root: str | None = None) -> DataFrame:
-    """Merge all fetches into the stored ownership history."""
-    inputs = Inputs(spark, data_dir)
-    table = lake.VersionedTable(spark, f"{root or lake_root(spark, data_dir)}/State/Ownership_History")
-    latest = table.latest()
-    merged = H.merge_ownership_history(table.read(latest), inputs.records)
-    version = (latest or 0) + 1
-    table.write(merged, version)
-    return H.history_view(table.read(version))
-
-
-def snapshot_diff_job(spark: SparkSession, data_dir: str, day1: str = "2022-06-10",
-                      day2: str = "2022-06-20") -> DataFrame:
-    return H.snapshot_diff(Inputs(spark, data_dir).records, day1, day2)

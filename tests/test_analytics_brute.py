@@ -11,7 +11,8 @@ import pytest
 import brute as BR
 from conftest import assert_same_rows, rows_of_spark
 from nftlens.plans import analytics_jobs as AJ
-from nftlens.plans import more_jobs as MJ
+from nftlens.plans import state_jobs as STJ
+from nftlens.plans import graph_jobs as GJ
 
 DATASETS = ["sf_mid", "odd_dir"]
 
@@ -218,7 +219,7 @@ def test_asset_current_state(spark, request, loaded, which):
                      BR.parse_time(BR.get(a, "last_sale", "event_timestamp")),
                      BR.get(a, "last_sale", "total_price"), BR.naive(a["fetched_at"]),
                      len(times[a["id"]])))
-    assert_same_rows(rows_of_spark(AJ.asset_current_state_job(spark, d)), want)
+    assert_same_rows(rows_of_spark(STJ.asset_current_state_job(spark, d)), want)
 
 
 def _ownership_runs(recs):
@@ -242,7 +243,7 @@ def _ownership_runs(recs):
 def test_ownership_history(spark, request, loaded, which):
     d = request.getfixturevalue(which)
     want = _ownership_runs(loaded(d)["records"])
-    assert_same_rows(rows_of_spark(AJ.ownership_history_job(spark, d)), want)
+    assert_same_rows(rows_of_spark(STJ.ownership_history_job(spark, d)), want)
 
 
 @pytest.mark.parametrize("which", DATASETS)
@@ -271,7 +272,7 @@ def test_snapshot_diff(spark, request, loaded, which):
             want.append((i, "removed", None))
         elif s1[i] != s2[i]:
             want.append((i, "changed", ",".join(n for n, a, b in zip(names, s1[i], s2[i]) if a != b)))
-    assert_same_rows(rows_of_spark(AJ.snapshot_diff_job(spark, d)), want)
+    assert_same_rows(rows_of_spark(STJ.snapshot_diff_job(spark, d)), want)
 
 
 @pytest.mark.parametrize("which", DATASETS)
@@ -369,7 +370,7 @@ def test_wallet_graph(spark, request, loaded, which):
     d = request.getfixturevalue(which)
     edges = [(e["seller"], e["buyer"]) for e in loaded(d)["events"]
              if e["seller"] is not None and e["buyer"] is not None and e["seller"] != e["buyer"]]
-    assert_same_rows(rows_of_spark(MJ.wallet_transfer_components_job(spark, d)),
+    assert_same_rows(rows_of_spark(GJ.wallet_transfer_components_job(spark, d)),
                      _components(edges))
     # PageRank by power iteration to a tight tolerance.
     nodes = sorted({x for e in edges for x in e})
@@ -388,7 +389,7 @@ def test_wallet_graph(spark, request, loaded, which):
         r = nr
         if delta < 1e-15:
             break
-    got = dict((g[0], g[1]) for g in rows_of_spark(MJ.wallet_pagerank_job(spark, d)))
+    got = dict((g[0], g[1]) for g in rows_of_spark(GJ.wallet_pagerank_job(spark, d)))
     assert set(got) == set(r)
     assert max(abs(got[v] - r[v]) for v in r) < 1e-9
 

@@ -204,7 +204,7 @@ def test_approx_and_sampling_bounds(spark, sf_mid):
 
 
 def test_price_model_beats_collection_median(spark, sf_mid):
-    from nftlens.plans import more_jobs as MJ
+    from nftlens.plans import model_jobs as MDJ
     import brute as BR
     recs = BR.table(sf_mid, "asset_records")
     events = BR.sale_events(recs, {})
@@ -223,7 +223,7 @@ def test_price_model_beats_collection_median(spark, sf_mid):
     nft_of = {(e["id"], e["txn_date"]): e["NFT"] for e in rows}
     base = math.sqrt(sum((med.get(nft_of[k], overall) - y) ** 2 for k, y in test.items())
                      / len(test))
-    got = {(r[0], r[1]): r[2] for r in rows_of_spark(MJ.sale_price_model_job(spark, sf_mid))}
+    got = {(r[0], r[1]): r[2] for r in rows_of_spark(MDJ.sale_price_model_job(spark, sf_mid))}
     assert set(got) == set(test)
     assert all(math.isfinite(v) for v in got.values())
     rmse = math.sqrt(sum((got[k] - y) ** 2 for k, y in test.items()) / len(test))

@@ -6,6 +6,7 @@ from __future__ import annotations
 import pytest
 
 from nftlens.plans import analytics_jobs as AJ
+from nftlens.plans import state_jobs as STJ
 from nftlens.plans import sales_jobs as SJ
 from nftlens.plans import wallet_jobs as WJ
 from nftlens.plans.reference_sql import REFERENCE_SQL
@@ -28,7 +29,7 @@ JOBS = {
     "row_count": SJ.row_count_job,
     "native_balance_lookup": WJ.native_balance_lookup_job,
     "owner_balance_dedup": WJ.owner_balance_dedup_job,
-    "sale_events": AJ.sale_events_job,
+    "sale_events": STJ.sale_events_job,
     "daily_active_wallets": AJ.daily_active_wallets_job,
     "collection_daily_stats": AJ.collection_daily_stats_job,
     "payment_token_mix": AJ.payment_token_mix_job,
