@@ -103,6 +103,22 @@ def published_balances(eth_table: DataFrame, token_table: DataFrame) -> DataFram
             .select("owner_address", "ETH", *cols))
 
 
+def published_balances_from_keys(keys: DataFrame, native: DataFrame, maps: DataFrame,
+                                 columns: Sequence[TokenColumn] = PUBLISHED_TOKENS) -> DataFrame:
+    """Final_Balance in one pass over the owner keys: each key is joined
+    many-to-one to its newest native balance and its token map, then
+    formatted.  Same rows as joining the structured native and token tables
+    on the owner address, without building both and joining them again."""
+    k = keys.where(F.col("owner_address").isNotNull()).select(
+        "owner_address", ascii_lower("owner_address").alias("addr_key"))
+    joined = k.join(native, "addr_key", "left").join(maps, "addr_key", "left")
+    return joined.select(
+        "owner_address",
+        format_units_float32_text("ETH_Balance", NATIVE_DECIMALS).alias("ETH"),
+        *[format_units_float32_text(token_map_get("Token_Balance", t.key), t.decimals)
+          .alias(t.column) for t in columns])
+
+
 def collection_wallets(pairs: DataFrame, native: DataFrame, token_ans: DataFrame,
                        columns: Sequence[TokenColumn] = COLLECTION_WALLET_TOKENS) -> DataFrame:
     """All five balances per (collection, owner) pair, formatted."""

@@ -38,10 +38,9 @@ def token_balance_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def published_balances_frame(inputs: Inputs) -> DataFrame:
-    eth = B.native_balance_table(B.native_balance_lookup(inputs.owner_keys, inputs.native))
-    tokens = B.token_balance_table(
-        B.token_balance_lookup(inputs.owner_keys, B.token_maps(inputs.token_answers)))
-    return B.published_balances(eth, tokens)
+    """Final_Balance as a DataFrame, without writing it."""
+    return B.published_balances_from_keys(inputs.owner_keys, inputs.native,
+                                          B.token_maps(inputs.token_answers))
 
 
 def published_balances_job(spark: SparkSession, data_dir: str, run_date=None,
