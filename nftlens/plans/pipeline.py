@@ -9,6 +9,8 @@ run reads the raw inputs once and every later step starts from Parquet.
 from __future__ import annotations
 
 import datetime as dt
+import threading
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,13 +72,15 @@ class Snapshot:
         self.written: list[tuple[str, str]] = []
 
         self.schemas: dict[tuple[str, str], object] = {}
+        self._lock = threading.Lock()
 
     def write(self, df: DataFrame, layer: str, table: str, by_collection: bool = False) -> DataFrame:
         cols = df.columns
         lake.write_snapshot(df, self.root, layer, table, self.run_date,
                             ["NFT"] if by_collection else ())
-        self.written.append((layer, table))
-        self.schemas[(layer, table)] = df.schema
+        with self._lock:
+            self.written.append((layer, table))
+            self.schemas[(layer, table)] = df.schema
         return self.read(layer, table).select(*cols)
 
     def read(self, layer: str, table: str) -> DataFrame:
@@ -102,34 +106,51 @@ class Snapshot:
         return out.collect()
 
 
+def _in_parallel(*tasks):
+    """Run independent table writes as concurrent Spark jobs (driver
+    threads); the scheduler interleaves their tasks, so small tables do not
+    wait for each other."""
+    with ThreadPoolExecutor(max_workers=max(1, len(tasks))) as pool:
+        return [f.result() for f in [pool.submit(t) for t in tasks]]
+
+
 def preprocess(inputs: Inputs, snap: Snapshot) -> dict[str, DataFrame]:
     """Preprocess: the sales table and the two lookup-key tables."""
     sales = snap.write(inputs.sales, "Processed", "NFT_Collection", by_collection=True)
-    escan = snap.write(A.owner_keys(sales), "Preprocessed", "EScan", by_collection=True)
-    ccompare = snap.write(A.price_keys(sales), "Preprocessed", "CCompare", by_collection=True)
+    escan, ccompare = _in_parallel(
+        lambda: snap.write(A.owner_keys(sales), "Preprocessed", "EScan", by_collection=True),
+        lambda: snap.write(A.price_keys(sales), "Preprocessed", "CCompare", by_collection=True))
     return {"sales": sales, "escan": escan, "ccompare": ccompare}
 
 
 def build_day(spark: SparkSession, data_dir: str, run_date, root: str) -> DataFrame:
     """Build and write every layer for ``run_date`` from the inputs known by
     the end of that day, store the day's quality report, and return
-    ``(layer, table, rows)`` for the written tables."""
+    ``(layer, table, rows)`` for the written tables.
+
+    Each layer reads the previous layer's written tables; tables of one
+    layer that do not depend on each other are written concurrently.
+    """
     inputs = Inputs(spark, data_dir, as_of=_day(run_date))
     snap = Snapshot(spark, root, run_date)
     pre = preprocess(inputs, snap)
     sales, keys, ccompare = pre["sales"], pre["escan"], pre["ccompare"]
-    rates = snap.write(R.usd_rate_lookup(ccompare, inputs.answers), "Processed", "USD_Price",
-                       by_collection=True)
-    eth = snap.write(B.native_balance_lookup(keys, inputs.native), "Processed", "ETH_Balance",
-                     by_collection=True)
-    tokens = snap.write(B.token_balance_lookup(keys, B.token_maps(inputs.token_answers)),
-                        "Processed", "Token_Balance", by_collection=True)
-    structured = snap.write(R.structured_sales(sales, rates), "Structured", "NFT_Collection")
-    eth_table = snap.write(B.native_balance_table(eth), "Structured", "ETH_Balance")
-    token_table = snap.write(B.token_balance_table(tokens), "Structured", "Token_Balance")
-    snap.write(R.sales_by_value(R.usd_valuation(structured)).select(*R.PUBLISHED_COLUMNS),
-               "Published", "Final_NFT")
-    snap.write(B.published_balances(eth_table, token_table), "Published", "Final_Balance")
+    rates, eth, tokens = _in_parallel(
+        lambda: snap.write(R.usd_rate_lookup(ccompare, inputs.answers), "Processed", "USD_Price",
+                           by_collection=True),
+        lambda: snap.write(B.native_balance_lookup(keys, inputs.native), "Processed",
+                           "ETH_Balance", by_collection=True),
+        lambda: snap.write(B.token_balance_lookup(keys, B.token_maps(inputs.token_answers)),
+                           "Processed", "Token_Balance", by_collection=True))
+    structured, eth_table, token_table = _in_parallel(
+        lambda: snap.write(R.structured_sales(sales, rates), "Structured", "NFT_Collection"),
+        lambda: snap.write(B.native_balance_table(eth), "Structured", "ETH_Balance"),
+        lambda: snap.write(B.token_balance_table(tokens), "Structured", "Token_Balance"))
+    _in_parallel(
+        lambda: snap.write(R.sales_by_value(R.usd_valuation(structured))
+                           .select(*R.PUBLISHED_COLUMNS), "Published", "Final_NFT"),
+        lambda: snap.write(B.published_balances(eth_table, token_table), "Published",
+                           "Final_Balance"))
     stats = snap.stats({(layer, table): cols for layer, table, cols in NOT_NULL})
     assets = inputs.records.select("id").distinct().count()
     report = quality_rows(snap, stats, assets)
