@@ -53,13 +53,17 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def lake_root(spark: SparkSession, data_dir: str | None = None) -> str:
-    """Default root of the layered lake.
-
-    ``<shared folder>/lake``, or with a source folder, one lake per source:
-    ``<shared folder>/lake/<folder name>-<hash of its path>``, so stored
-    state built from one source is never merged with another's.
+    """Default root of the layered lake, for sessions that pass no ``root``.
+
+    ``<shared folder>/lake/<application id>``, and with a source folder one
+    lake per source below it (``<folder name>-<hash of its path>``), so
+    stored state, stream checkpoints and completion records built from one
+    source are never merged with another's.  Keyed by the Spark application,
+    a default lake is reused by re-runs within one session (re-runs replace,
+    streams resume) but never picks up state left by an earlier program;
+    production jobs pass an explicit, long-lived ``root``.
     """
-    base = f"{shared_dir(spark)}/lake"
+    base = f"{shared_dir(spark)}/lake/{spark.sparkContext.applicationId}"
     if data_dir is None:
         return base
     clean = data_dir.rstrip("/")
