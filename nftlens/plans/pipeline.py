@@ -225,13 +225,17 @@ def _completion_path(root: str, run_date) -> str:
 
 
 def daily_snapshot_backfill_job(spark: SparkSession, data_dir: str, first="2022-06-01",
-                                last="2022-06-30", root: str | None = None) -> DataFrame:
+                                last="2022-06-30", root: str | None = None,
+                                concurrent_dates: int = 4) -> DataFrame:
     """Catch-up over a range of dates, restartable at any point.
 
-    Dates run in order.  A date's completion record (its table counts) is
-    written only after all its tables; a restart skips dates that have one
-    and rebuilds any other date from scratch, overwriting partial output.
-    The result is read from the completion records.
+    Each date is built as of its own end of day, so dates do not depend on
+    each other; up to ``concurrent_dates`` of them are built at once (their
+    jobs share the cluster, and a date's many small writes no longer leave
+    it idle).  A date's completion record (its table counts) is written only
+    after all its tables; a restart skips dates that have one and rebuilds
+    any other date from scratch, overwriting partial output.  The result is
+    read from the completion records.
     """
     root = root or lake_root(spark, data_dir)
     d, end = dt.date.fromisoformat(str(first)), dt.date.fromisoformat(str(last))
@@ -239,12 +243,16 @@ def daily_snapshot_backfill_job(spark: SparkSession, data_dir: str, first="2022-
     while d <= end:
         days.append(d)
         d += dt.timedelta(days=1)
-    for day in days:
-        path = _completion_path(root, day)
-        if lake.path_exists(spark, path):
-            continue
+    pending = [day for day in days if not lake.path_exists(spark, _completion_path(root, day))]
+
+    def run(day):
         counts = build_day(spark, data_dir, day, root)
-        counts.coalesce(1).write.mode("overwrite").parquet(path)
+        counts.coalesce(1).write.mode("overwrite").parquet(_completion_path(root, day))
+
+    if pending:
+        with ThreadPoolExecutor(max_workers=max(1, min(concurrent_dates, len(pending)))) as pool:
+            for f in [pool.submit(run, day) for day in pending]:
+                f.result()
     with lake.string_partitions(spark):
         records = spark.read.parquet(f"{root.rstrip('/')}/_runs")
     lo, hi = _day(days[0]), _day(days[-1])

@@ -9,6 +9,7 @@ own partition-value escaping, so names with spaces or Unicode round-trip.
 from __future__ import annotations
 
 import datetime as dt
+import threading
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
@@ -25,20 +26,26 @@ def _day(run_date) -> str:
 
 _INFER = "spark.sql.sources.partitionColumnTypeInference.enabled"
 
+# Jobs of one program read the lake from several driver threads at once; the
+# setting below is session-wide, so its blocks take turns (they only resolve
+# a read's file listing, not run jobs).
+_INFER_LOCK = threading.RLock()
+
 
 @contextmanager
 def string_partitions(spark: SparkSession) -> Iterator[None]:
     """Read partition values as strings while the block runs (a collection
     named '1234' must stay text), then restore the session setting."""
-    old = spark.conf.get(_INFER, None)
-    spark.conf.set(_INFER, "false")
-    try:
-        yield
-    finally:
-        if old is None:
-            spark.conf.unset(_INFER)
-        else:
-            spark.conf.set(_INFER, old)
+    with _INFER_LOCK:
+        old = spark.conf.get(_INFER, None)
+        spark.conf.set(_INFER, "false")
+        try:
+            yield
+        finally:
+            if old is None:
+                spark.conf.unset(_INFER)
+            else:
+                spark.conf.set(_INFER, old)
 
 
 def table_root(root: str, layer: str, table: str) -> str:

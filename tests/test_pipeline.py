@@ -92,6 +92,17 @@ def test_backfill_restart_equals_single_run(spark, sf_small):
     assert len(once) == 33
 
 
+def test_backfill_concurrent_dates_equal_one_at_a_time(spark, sf_small):
+    together = rows_of_spark(P.daily_snapshot_backfill_job(
+        spark, sf_small, "2022-06-13", "2022-06-15",
+        root=tempfile.mkdtemp(prefix="nftlens-lake-"), concurrent_dates=3))
+    in_order = rows_of_spark(P.daily_snapshot_backfill_job(
+        spark, sf_small, "2022-06-13", "2022-06-15",
+        root=tempfile.mkdtemp(prefix="nftlens-lake-"), concurrent_dates=1))
+    assert_same_rows(together, in_order)
+    assert len(together) == 33
+
+
 def test_published_sales_sorted_largest_first(spark, sf_small):
     rows = rows_of_spark(SJ.published_sales_job(spark, sf_small,
                                                 root=tempfile.mkdtemp(prefix="nftlens-lake-")))
