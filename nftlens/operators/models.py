@@ -12,6 +12,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from nftlens.operators.common import exact_median
 from nftlens.operators.events import eth_like
 from nftlens.session import shared_dir
 
@@ -20,9 +21,12 @@ FEATURES = ["base", "has_prev", "prev_resid", "rarity_rel", "log_sales"]
 
 def _collection_baseline(train: DataFrame) -> tuple[DataFrame, object]:
     """Median training target per collection, and the global median as a
-    scalar subquery column for collections without training rows."""
-    per = train.groupBy(F.col("NFT").alias("b_nft")).agg(F.median("y").alias("coll_median"))
-    overall = train.agg(F.median("y")).scalar()
+    scalar subquery column for collections without training rows.  Both come
+    from a distributed sort, so neither a hot collection's values nor the
+    whole training set are held in one aggregation buffer."""
+    per = exact_median(train, "NFT", "y", "coll_median").withColumnRenamed("NFT", "b_nft")
+    overall = (exact_median(train.select(F.lit(1).alias("_all"), "y"), "_all", "y")
+               .select("median").scalar())
     return per, overall
 
 

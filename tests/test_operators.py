@@ -15,7 +15,7 @@ from conftest import assert_same_rows, rows_of_spark
 from nftlens.functions import (exact_units, format_units_float32_text, parse_sale_time,
                                rate_answer_text, read_number)
 from nftlens.operators import quality as Q
-from nftlens.operators.common import counted_fanout_join
+from nftlens.operators.common import counted_fanout_join, exact_median
 from nftlens.sources import remote
 from nftlens.sources import responses as RS
 
@@ -271,3 +271,23 @@ def test_native_balance_from_service(spark):
         keys, make, remote.RetryPolicy(max_attempts=3, base_delay=0.0)))
     assert sorted(got, key=str) == sorted([("0xAB", "A", "5"), ("0xab", "B", "5"),
                                            ("0xcd", "C", None)], key=str)
+
+
+def test_exact_median_equals_brute_force(spark):
+    rows = ([("hot", float(v)) for v in [5, 1, 3, 3, 9, 7, 2, 8]]     # even count, repeats
+            + [("odd", 4.0), ("odd", -1.5), ("odd", 10.0)]           # odd count
+            + [("one", 2.5), ("nulls", None), ("nulls", 6.0)]        # single value, null value
+            + [(None, 1.0), (None, 3.0)]                             # null group
+            + [("empty", None)])                                     # no values at all
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r["g"]: r["median"] for r in exact_median(df, "g", "v").collect()}
+    groups = collections.defaultdict(list)
+    for g, v in rows:
+        if v is not None:
+            groups[g].append(v)
+    want = {}
+    for g, vs in groups.items():
+        vs = sorted(vs)
+        n = len(vs)
+        want[g] = vs[n // 2] if n % 2 else (vs[n // 2 - 1] + vs[n // 2]) / 2
+    assert got == want
