@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -71,12 +73,20 @@ def lake_root(spark: SparkSession, data_dir: str | None = None) -> str:
     return f"{base}/{clean.rsplit('/', 1)[-1] or 'root'}-{tag}"
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Send this package's Python code to executors with the functions that
-    use it (pickled by value), so tasks work on workers where the package
-    is not installed and from any working directory."""
-    from pyspark import cloudpickle
+_shipped: set[str] = set()
 
-    import nftlens
 
-    cloudpickle.register_pickle_by_value(nftlens)
+def ship_package(spark: SparkSession) -> None:
+    """Send this package's Python code to the executors, once per application,
+    so tasks can import it on workers where it is not installed and from any
+    working directory."""
+    context = spark.sparkContext
+    package = Path(__file__).resolve().parent
+    if context.applicationId in _shipped or not package.is_dir():
+        return
+    archive = Path(tempfile.mkdtemp(prefix="nftlens-code-")) / f"{package.name}.zip"
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as out:
+        for source in sorted(package.rglob("*.py")):
+            out.write(source, source.relative_to(package.parent))
+    context.addPyFile(str(archive))
+    _shipped.add(context.applicationId)
