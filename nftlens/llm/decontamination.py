@@ -204,3 +204,12 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
             .select(F.col("_id").alias(id_col), "n_words",
                     F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
                     F.coalesce(F.array_sort("items"), F.array().cast("array<string>")).alias("items")))
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
+                      text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` that hold no benchmark passage, with all columns."""
+    key = F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("hash"))
+    found = find_contamination(docs.select(key.alias("_key"), text_col), benchmark, "_key", text_col)
+    hit = found.where("n_hit > 0").select(F.col("_key").alias("_hit")).distinct()
+    return docs.join(hit, key == F.col("_hit"), "left_anti")

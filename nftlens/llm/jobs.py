@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from nftlens.llm.decontamination import find_contamination
 from nftlens.llm.html_text import extract_text
+from nftlens.llm.licenses import find_licenses
 from nftlens.llm.near_duplicates import near_duplicate_classes
 from nftlens.llm.packing import pack
 from nftlens.llm.pseudonyms import pseudonymize
@@ -108,3 +109,8 @@ def warc_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def main_text_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every page."""
     return extract_text(read(spark, data_dir, "pages"))
+
+
+def licenses_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License notices of every document."""
+    return find_licenses(read(spark, data_dir, "documents"))

@@ -289,3 +289,15 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
         "_id", F.col("_id").alias("class_id"), F.lit(1).cast("long").alias("class_size"))
     return (worded.join(names, "node").select("_id", "class_id", "class_size")
             .unionByName(alone).withColumnRenamed("_id", id_col))
+
+
+def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                     similar: float = SIMILARITY) -> DataFrame:
+    """The row with the smallest id of each near-duplicate class of ``docs``,
+    with all its columns.  Rows with the same id and text are one."""
+    key = F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("hash"))
+    classes = near_duplicate_classes(docs.select(key.alias("_key"), text_col), "_key", text_col, similar)
+    first = classes.where("_key = class_id").select(F.col("_key").alias("_first")).distinct()
+    kept = docs.withColumn("_key", key)
+    return (kept.join(first, F.col("_key") == F.col("_first"), "left_semi")
+            .dropDuplicates(["_key"]).select(*docs.columns))

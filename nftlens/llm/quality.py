@@ -107,3 +107,11 @@ def judge_quality(docs: DataFrame, text_col: str = "text", least_words: int = 20
     return measured.select(
         *given, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         failed.alias("base_failed"), "clean_text", (~failed & left).alias("kept"))
+
+
+def keep_good(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` that pass, with their cleaned text and the other
+    columns as they are."""
+    judged = judge_quality(docs.select(F.struct(*docs.columns).alias("_row"), text_col), text_col)
+    return judged.where("kept").select(*[
+        F.col("clean_text" if c == text_col else f"_row.`{c}`").alias(c) for c in docs.columns])
