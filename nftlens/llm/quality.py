@@ -50,10 +50,14 @@ def repeated_words(words: Column, window: int = REPEAT_WINDOW) -> Column:
                                   (i + window).alias("end")),
             lambda a: a["n"])
 
-    grams = F.transform(F.sequence(F.lit(1), F.size(words) - window + 1),
-                        lambda i: F.xxhash64(F.slice(words, i, window)))
-    count = let(grams, lambda g: F.when(F.size(F.array_distinct(g)) < F.size(g), covered(g)).otherwise(0))
-    return F.when(F.size(words) > window, count).otherwise(0).cast("long")
+    def counted(words: Column) -> Column:
+        grams = F.transform(F.sequence(F.lit(1), F.size(words) - window + 1),
+                            lambda i: F.xxhash64(F.slice(words, i, window)))
+        count = let(grams, lambda g: F.when(F.size(F.array_distinct(g)) < F.size(g), covered(g)).otherwise(0))
+        return F.when(F.size(words) > window, count).otherwise(0).cast("long")
+
+    # Filters on the result may be moved below the column that holds the words.
+    return let(words, counted)
 
 
 def line_fails(line: Column) -> Column:
