@@ -31,7 +31,7 @@ from nftlens.llm import tokenizer_cache
 from nftlens.llm.arrow_text import utf8_buffer
 from nftlens.session import shared_dir, ship_package
 
-CACHE_ENTRIES = 600_000
+CACHE_ENTRIES = 1_200_000
 LONGEST_KEPT = 48
 
 #: Small letters that are one pre-token and that normalization leaves alone.
@@ -159,7 +159,7 @@ def ranked_by_length(pieces: DataFrame) -> DataFrame:
     """
     spark = pieces.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    dealt = (pieces.repartitionByRange(parts, "length", "ids_crc32", "start")
+    dealt = (pieces.repartitionByRange(parts, "length", "_id", "start")
              .withColumn("_part", F.spark_partition_id()).checkpoint())
     before = Window.partitionBy("length").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (dealt.groupBy("_part", "length").agg(F.count("*").alias("_n"))
@@ -202,7 +202,7 @@ def pack(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col:
     narrow = docs.select(F.col(id_col).alias("_id"), text_col)
     pieces = narrow.mapInArrow(
         lambda b: cut_batches(b, definition.value, capacity, end_id),
-        T.StructType([narrow.schema[0], *PIECE.fields]))
+        T.StructType([narrow.schema[0], *PIECE.fields])).checkpoint()
     ranked = ranked_by_length(pieces)
     lengths = {r[0]: r[1] for r in ranked.groupBy("length").count().collect()}
     places = spark.sparkContext.broadcast(match_runs(lengths, capacity))
