@@ -18,6 +18,7 @@ compared as well, so no link is lost.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -41,7 +42,7 @@ REGISTERS = BANDS * BAND_SIZE
 FIRST_BANDS = 3
 
 #: Nodes in a block.
-BLOCK = 128
+BLOCK = 512
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -153,28 +154,46 @@ def similarity(a: np.ndarray, b: np.ndarray) -> float:
 def _block_links(frame: pd.DataFrame, similar: float) -> pd.DataFrame:
     """Links that connect the similar nodes of one block.
 
-    Nodes connected already, here or before, are not compared again.
+    Nodes connected already, here or before, are not compared again, so at
+    least one of any two that are lies outside the largest connected part.
     """
     frame = frame.drop_duplicates("node").sort_values("node")
-    nodes, labels = frame["node"].tolist(), frame["label"].tolist()
+    labels = frame["label"].tolist()
+    part = np.unique(np.array(labels, object), return_inverse=True)[1]
     sets = [np.frombuffer(s, np.uint64) for s in frame["shingles"]]
-    root = {x: x for x in labels}
-
-    def find(x: bytes) -> bytes:
-        while root[x] != x:
-            root[x] = x = root[root[x]]
-        return x
-
-    links = []
-    for i in range(len(nodes)):
-        for j in range(i + 1, len(nodes)):
-            a, b = find(labels[i]), find(labels[j])
-            if a != b and similarity(sets[i], sets[j]) >= similar:
-                root[max(a, b)] = min(a, b)
+    sizes = np.array([len(s) for s in sets])
+    starts = np.r_[0, np.cumsum(sizes)[:-1]]
+    packed = np.concatenate(sets)
+    terms, term = np.unique(packed >> np.uint64(16), return_inverse=True)
+    counts = (packed & np.uint64(0xFFFF)).astype(np.float64)
+    totals, single = np.add.reduceat(counts, starts), np.maximum.reduceat(counts, starts) == 1
+    links, here = [], np.zeros(len(terms))
+    for i in np.flatnonzero(part != np.bincount(part).argmax()):
+        if (part == part[i]).all():
+            continue
+        own = slice(starts[i], starts[i] + sizes[i])
+        here[term[own]] = 1
+        common = np.add.reduceat(here[term], starts)
+        # No similarity exceeds the share of a text's shingles that the other has.
+        share = np.add.reduceat(here[term] * counts, starts) / totals
+        here[term[own]] = 0
+        most = np.where(single & single[i], common / (sizes + sizes[i] - common), share)
+        for j in np.flatnonzero((part != part[i]) & (most >= similar)):
+            if part[i] != part[j] and (single[i] and single[j] or similarity(sets[i], sets[j]) >= similar):
+                part[part == part[j]] = part[i]
                 links.append((labels[i], labels[j]))
     return pd.DataFrame(links, columns=["a", "b"])
 
 
+def _stored(frame: DataFrame) -> DataFrame:
+    """The frame written to the shared folder and read back.  Unlike a
+    checkpoint, it brings no constraints along, which would double each round."""
+    spark = frame.sparkSession
+    path = f"{shared_dir(spark)}/labels/{uuid.uuid4().hex}"
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
 def connected(links: DataFrame) -> DataFrame:
     """(``node``, ``label``) of all ends of links: the smallest node that each
     is connected with.
@@ -182,20 +201,19 @@ def connected(links: DataFrame) -> DataFrame:
     Every round gives each node the smallest label among its neighbours and
     then the label of that label, so long chains close in a few rounds.
     """
-    both = links.select("a", "b").union(links.select("b", "a")).distinct().checkpoint()
-    labels = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("b")).select(
-        "node", F.least("node", "b").alias("label")).checkpoint()
-    while True:
+    both = _stored(links.select("a", "b").union(links.select("b", "a")).distinct())
+    new = _stored(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("b"))
+                  .select("node", F.least("node", "b").alias("label"), F.lit(True).alias("moved")))
+    while not new.where("moved").isEmpty():
+        labels = new.select("node", "label")
         near = (both.join(labels.withColumnRenamed("node", "b"), "b")
                 .groupBy(F.col("a").alias("node")).agg(F.min("label").alias("near")))
-        step = labels.join(near, "node").select("node", "label", F.least("label", "near").alias("new"))
-        jump = labels.select(F.col("node").alias("new"), F.col("label").alias("far"))
-        new = (step.join(jump, "new").select("node", F.least("new", "far").alias("new"),
-                                             (F.least("new", "far") != F.col("label")).alias("moved"))
-               .checkpoint())
-        labels = new.select("node", F.col("new").alias("label"))
-        if new.where("moved").isEmpty():
-            return labels
+        step = labels.join(near, "node").select("node", "label", F.least("label", "near").alias("next"))
+        jump = labels.select(F.col("node").alias("next"), F.col("label").alias("far"))
+        new = _stored(step.join(jump, "next").select(
+            "node", F.least("next", "far").alias("least"), "label")
+            .select("node", F.col("least").alias("label"), (F.col("least") != F.col("label")).alias("moved")))
+    return new.select("node", "label")
 
 
 def _labelled(nodes: DataFrame, labels: DataFrame | None) -> DataFrame:
