@@ -36,6 +36,9 @@ MARKS = re.compile(
     r"|modal|nav\w*|newsletter|notice|pagination|popup|promo\w*|related|reply|replies|share|sharing|sidebar|social"
     r"|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-]|\d)", re.IGNORECASE)
 
+#: A tag that the end of the page cuts off.
+CUT_OFF = re.compile(r"<[/!a-zA-Z][^<>]*\Z")
+
 #: Frequent function words of English, German, French and Spanish.
 STOP_WORDS = frozenset(
     "a an and are as at be by for from has he in is it its of on or that the this to was were will with not but they "
@@ -136,7 +139,7 @@ def verdict(block: Block) -> bool | None:
 def main_text(html: str) -> str:
     """Main text of a page: its blocks joined by spaces."""
     parser = Blocks()
-    parser.feed(html)
+    parser.feed(CUT_OFF.sub("", html))
     parser.close()
     parser.cut()
     blocks = parser.blocks

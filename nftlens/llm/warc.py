@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from nftlens.session import shared_dir, ship_package
 
 MAGIC = b"\x1f\x8b\x08"
+VERSION = b"WARC/1."
 RANGE_BYTES = 32 << 20
 CHUNK = 1 << 18
 UNCHANGED = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -117,7 +118,7 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
 def _member(source: pa.NativeFile, data: bytes, at: int, start: int) -> tuple[bytes, int] | None:
     """The record at ``data[at:]`` and its compressed size, or None if none
     starts there.  ``start`` is the place of ``data`` in the file."""
-    unpack, parts, fed = zlib.decompressobj(31), [], at
+    unpack, parts, fed, known = zlib.decompressobj(31), [], at, False
     try:
         while not unpack.eof:
             chunk = data[fed:fed + CHUNK] or source.read_at(CHUNK, start + fed)
@@ -125,8 +126,10 @@ def _member(source: pa.NativeFile, data: bytes, at: int, start: int) -> tuple[by
                 return None
             parts.append(unpack.decompress(chunk))
             fed += len(chunk)
-            if len(parts) == 1 and not parts[0].startswith(b"WARC/1."):
-                return None
+            if not known and (sum(map(len, parts)) >= len(VERSION) or unpack.eof):
+                known = b"".join(parts).startswith(VERSION)
+                if not known:
+                    return None
     except zlib.error:
         return None
     return b"".join(parts), fed - len(unpack.unused_data) - at
