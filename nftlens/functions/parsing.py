@@ -7,13 +7,16 @@ from pyspark.sql import functions as F
 
 # A sale time as the marketplace writes it: ISO date and time without a
 # zone, with an optional fraction of up to six digits.
-SALE_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
+SALE_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
 
 # A plain decimal number, optionally signed, with an optional exponent.
-NUMBER_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
+NUMBER_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
 
 # The ETH/USD number inside a price answer, kept exactly as written.
-RATE_NUMBER_PATTERN = r'"USD"\s*:\s*(-?\d+(?:\.\d+)?(?:[eE][+-]?\d+)?)\s*[,}]'
+RATE_NUMBER_PATTERN = r'"ETH"\s*:\s*\{[^{}]*?"USD"\s*:\s*(-?\d+(?:\.\d+)?(?:[eE][+-]?\d+)?)\s*[,}]'
+
+# One JSON object, with objects inside it, and nothing before or after.
+ONE_OBJECT_PATTERN = r"^\s*\{(?:[^{}]++|\{[^{}]*+\})*+\}\s*\z"
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _LOWER = "abcdefghijklmnopqrstuvwxyz"
@@ -65,7 +68,7 @@ def scale_units(c, decimals) -> Column:
 
 def is_digits(c) -> Column:
     """True when the text is a non-empty run of ASCII digits."""
-    return F.coalesce(_col(c).rlike(r"^[0-9]+$"), F.lit(False))
+    return F.coalesce(_col(c).rlike(r"^[0-9]+\z"), F.lit(False))
 
 
 def rate_answer_text(body) -> Column:
@@ -78,4 +81,5 @@ def rate_answer_text(body) -> Column:
     b = _col(body)
     parsed = F.from_json(b, "ETH struct<USD: double>", {"mode": "PERMISSIVE"})
     text = F.regexp_extract(b, RATE_NUMBER_PATTERN, 1)
-    return F.when(parsed["ETH"]["USD"].isNotNull() & (text != ""), text)
+    whole = b.rlike(ONE_OBJECT_PATTERN)
+    return F.when(whole & parsed["ETH"]["USD"].isNotNull() & (text != ""), text)

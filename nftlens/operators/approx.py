@@ -11,11 +11,12 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nftlens.operators.events import eth_like
 from nftlens.operators.holdings import held_assets
+from nftlens.session import ship_package
 
 
 def approx_distinct_owners(current: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -39,21 +40,24 @@ def approx_price_quantiles(events: DataFrame, accuracy: int = 10_000) -> DataFra
 
 
 def _misra_gries(batches: Iterator[pd.DataFrame], k: int) -> Iterator[pd.DataFrame]:
-    """Misra-Gries summary of one partition with at most k counters.
+    """Misra-Gries summary of one partition with at most k counters, and the
+    number of its rows under a null wallet.
 
     Each Arrow batch is counted exactly, merged into the counters, and the
     counters are cut back to k by subtracting the (k+1)-th largest count;
     every count is then an underestimate by at most n_partition / (k + 1).
     """
     counters: dict[str, int] = {}
+    total = 0
     for batch in batches:
+        total += len(batch)
         for wallet, c in batch["wallet"].value_counts().items():
             counters[wallet] = counters.get(wallet, 0) + int(c)
         if len(counters) > k:
             cut = sorted(counters.values(), reverse=True)[k]
             counters = {w: c - cut for w, c in counters.items() if c > cut}
-    yield pd.DataFrame({"wallet": list(counters.keys()),
-                        "count": pd.Series(list(counters.values()), dtype="int64")})
+    yield pd.DataFrame({"wallet": [None, *counters.keys()],
+                        "count": pd.Series([total, *counters.values()], dtype="int64")})
 
 
 def approx_top_owners(current: DataFrame, share: float = 0.01, k: int = 1000) -> DataFrame:
@@ -66,11 +70,15 @@ def approx_top_owners(current: DataFrame, share: float = 0.01, k: int = 1000) ->
     underestimate is at most T / 1001 (0.1% of T), so every wallet at or
     above ``share`` is found and none below half of it is.
     """
-    held = held_assets(current).select("wallet")
+    ship_package(current.sparkSession)
+    held = held_assets(current).select("wallet").where("wallet is not null")
     summaries = held.mapInPandas(lambda it: _misra_gries(it, k), "wallet string, count long")
-    total = held.agg(F.count(F.lit(1))).scalar()
     merged = summaries.groupBy("wallet").agg(F.sum("count").alias("assets_est"))
-    return merged.where(F.col("assets_est") >= F.lit(0.75 * share) * total)
+    # At most k rows for each partition of the input are left here.
+    total = F.max(F.when(F.col("wallet").isNull(), F.col("assets_est"))).over(Window.partitionBy())
+    return (merged.withColumn("total", total)
+            .where(F.col("wallet").isNotNull() & (F.col("assets_est") >= 0.75 * share * F.col("total")))
+            .select("wallet", "assets_est"))
 
 
 def bernoulli_keep(p: float, seed: int, *cols: str):

@@ -17,13 +17,10 @@ from nftlens.config import (COLLECTION_WALLET_TOKENS, EXACT_TOKENS, NATIVE_DECIM
                             PUBLISHED_TOKENS, TokenColumn)
 from nftlens.functions import (ascii_lower, exact_units, format_units_float32_text, is_digits,
                                token_map_get)
-from nftlens.operators.common import bounded_broadcast
 
 def _newest():
     return F.struct("requested_at", "request_id")
 
-# Registries are configuration; anything larger is a mistake.
-MAX_TOKENS = 10_000
 
 
 def successful(requests: DataFrame, action: str) -> DataFrame:
@@ -43,9 +40,7 @@ def native_answers(requests: DataFrame) -> DataFrame:
 def token_answers(requests: DataFrame, registry: DataFrame) -> DataFrame:
     """Newest successful balance per address and registry token:
     ``(addr_key, token_key, value)``."""
-    tokens = bounded_broadcast(
-        registry.select("token_key", ascii_lower("contract_address").alias("contract_key")),
-        MAX_TOKENS, "token registry")
+    tokens = registry.select("token_key", ascii_lower("contract_address").alias("contract_key"))
     answers = (successful(requests, "tokenbalance")
                .select(ascii_lower("address").alias("addr_key"),
                        ascii_lower("contract_address").alias("contract_key"),
@@ -142,8 +137,7 @@ def balances_exact(keys: DataFrame, native: DataFrame, token_ans: DataFrame,
     and sorting.  Token decimals come from the registry."""
     k = keys.where(F.col("owner_address").isNotNull()).select(
         "owner_address", ascii_lower("owner_address").alias("addr_key"))
-    decimals = bounded_broadcast(registry.select("token_key", "decimals"), MAX_TOKENS,
-                                 "token registry")
+    decimals = registry.select("token_key", "decimals")
     exact = (token_ans.join(decimals, "token_key")
              .withColumn("amount", exact_units("value", F.col("decimals")))
              .groupBy("addr_key").pivot("token_key", [t.key for t in columns])

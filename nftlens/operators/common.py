@@ -32,19 +32,6 @@ def top_n_per_group(df: DataFrame, groups: Sequence[str], order: Sequence[Column
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= n)
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int, what: str) -> DataFrame:
-    """Broadcast a configuration table after checking its size.
-
-    Registry tables are small by design; the check turns a misconfigured,
-    unexpectedly large table into a clear error instead of a driver
-    out-of-memory.
-    """
-    n = df.limit(max_rows + 1).count()
-    if n > max_rows:
-        raise ValueError(f"{what} has more than {max_rows} rows; refusing to broadcast it")
-    return F.broadcast(df)
-
-
 def counted_fanout_join(left: DataFrame, right: DataFrame, key: str, payload: Sequence[str],
                         how: str = "left") -> DataFrame:
     """Equi-join that pairs every left row with every right row of its key,

@@ -6,10 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nftlens.functions import ascii_lower
-from nftlens.operators.common import bounded_broadcast
 
 # The collection registry is configuration; anything larger is a mistake.
-MAX_COLLECTIONS = 100_000
 
 
 def fetch_coverage(registry: DataFrame, records: DataFrame) -> DataFrame:
@@ -17,11 +15,8 @@ def fetch_coverage(registry: DataFrame, records: DataFrame) -> DataFrame:
     and distinct assets were fetched, the newest fetch, and how many records
     disagree with its configured contract (address ignoring ASCII case, or
     name exactly)."""
-    reg = bounded_broadcast(
-        registry.select("collection_key",
-                        ascii_lower("contract_address").alias("reg_address"),
-                        F.col("contract_name").alias("reg_name")),
-        MAX_COLLECTIONS, "collection registry")
+    reg = registry.select("collection_key", ascii_lower("contract_address").alias("reg_address"),
+                          F.col("contract_name").alias("reg_name"))
     recs = records.select("collection_key", "id", "fetched_at",
                           ascii_lower("asset_contract.address").alias("address"),
                           F.col("asset_contract.name").alias("name"))

@@ -28,7 +28,7 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Each wallet with the smallest wallet of its component and the
     component's size.
 
@@ -45,7 +45,8 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     labels = (und.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("m"))
               .select("node", F.least("node", "m").alias("label")))
     labels = _checkpoint(labels)
-    for _ in range(max_rounds):
+    changed = 1
+    while changed:
         cur = labels.select(F.col("node").alias("c_node"), F.col("label").alias("c_label"))
         via = (und.join(cur, und["src"] == cur["c_node"])
                .select(F.col("dst").alias("node"), F.col("c_label").alias("label")))
@@ -59,8 +60,6 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
         changed = (new.join(old, new["node"] == old["o_node"])
                    .where(F.col("label") != F.col("o_label")).limit(1).count())
         labels = new
-        if changed == 0:
-            break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return (labels.join(sizes, "label")
             .select(F.col("node").alias("wallet"), F.col("label").alias("component"), "size"))

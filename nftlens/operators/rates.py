@@ -32,7 +32,20 @@ def price_answers(requests: DataFrame) -> DataFrame:
                         rate_answer_text("body").alias("rate"))
                 .where(F.col("rate").isNotNull()))
     return (answered.groupBy("ts")
-            .agg(F.max_by("rate", F.struct("requested_at", "request_id")).alias("USD_Rate")))
+            .agg(F.max_by("rate", F.struct("requested_at", "request_id")).alias("USD_Rate"))
+            .hint("rebalance"))
+
+
+def with_rates(rows: DataFrame, second: str, answers: DataFrame) -> DataFrame:
+    """``rows`` with the answer for their epoch second, null where there is none.
+
+    Rows without a second get keys of their own that no answer has, so they
+    spread over all tasks.  ``answers`` is dealt anew before the join, which
+    lets adaptive execution split a second that many sales share.
+    """
+    spread = F.coalesce(F.col(second), -1 - F.pmod(F.xxhash64("id"), F.lit(1 << 40)) - (1 << 41))
+    return rows.withColumn("_second", spread).join(
+        answers, F.col("_second") == answers["ts"], "left").drop("_second")
 
 
 def usd_rate_lookup(keys: DataFrame, answers: DataFrame) -> DataFrame:
@@ -42,7 +55,7 @@ def usd_rate_lookup(keys: DataFrame, answers: DataFrame) -> DataFrame:
     second); the join is many-to-one, so keys shared by a bulk buy are
     handled by adaptive skew splitting of the key side.
     """
-    return (keys.join(answers, keys["unix"] == answers["ts"], "left")
+    return (with_rates(keys, "unix", answers)
             .select("id", "NFT", "txn_date", "USD_Rate"))
 
 
@@ -125,7 +138,7 @@ def sales_usd_dedupe_rates(sales: DataFrame, answers: DataFrame) -> DataFrame:
     epoch second to the per-second answers, so shared timestamps never fan
     out.  The form to use for sums."""
     keyed = sales.withColumn("_unix", epoch_seconds("txn_date"))
-    return (keyed.join(answers, keyed["_unix"] == answers["ts"], "left")
+    return (with_rates(keyed, "_unix", answers)
             .withColumn("USD_Value", usd_value())
             .select("id", "NFT", "token_id", "num_sales", "username", "owner_address",
                     "txn_date", "payment_amt", "payment_type", "USD_Rate", "USD_Value"))
@@ -143,7 +156,7 @@ def sales_usd_token_aware(current: DataFrame, answers: DataFrame) -> DataFrame:
     )
     keyed = rows.withColumn("_unix", epoch_seconds("txn_date"))
     eth_like = F.col("payment_type").isin(*ETH_LIKE_SYMBOLS)
-    return (keyed.join(answers, keyed["_unix"] == answers["ts"], "left")
+    return (with_rates(keyed, "_unix", answers)
             .withColumn("USD_Value", F.when(eth_like, usd_value()))
             .select("id", "NFT", "token_id", "txn_date", "payment_type", "payment_amt",
                     "USD_Rate", "USD_Value"))

@@ -11,7 +11,6 @@ from nftlens.operators import feed as FD
 from nftlens.operators import holdings as HO
 from nftlens.operators import lookups as L
 from nftlens.operators import rates as R
-from nftlens.operators.common import bounded_broadcast
 from nftlens.operators.coverage import fetch_coverage
 from nftlens.plans.inputs import Inputs
 
@@ -69,10 +68,9 @@ def owner_portfolios_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wallet_net_worth_job(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
-    registry = bounded_broadcast(inputs.token_registry, 10_000, "token registry")
     rate = HO.latest_close(FD.hourly_rate_series_clean(inputs.hourly))
     return HO.wallet_net_worth(owner_portfolios_frame(inputs), inputs.native,
-                               inputs.token_answers, registry, rate)
+                               inputs.token_answers, inputs.token_registry, rate)
 
 
 def top_holders_job(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:

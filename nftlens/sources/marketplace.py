@@ -15,6 +15,7 @@ collection's responses).
 from __future__ import annotations
 
 import json
+from decimal import Decimal, InvalidOperation
 import urllib.parse
 import urllib.request
 
@@ -29,10 +30,14 @@ SOURCE_SCHEMA = ("collection_key string, rank int, asset_id bigint, token_id str
                  "payment_symbol string")
 
 
-def _price(asset: dict) -> int:
+def _price(asset: dict) -> Decimal:
     sale = asset.get("last_sale") or {}
     text = str(sale.get("total_price") or "").strip()
-    return int(text) if text.isdigit() else -1
+    try:
+        price = Decimal(text)
+    except InvalidOperation:
+        return Decimal(-1)
+    return price if price.is_finite() else Decimal(-1)
 
 
 def _row(key: str, rank: int, a: dict) -> tuple:
