@@ -10,10 +10,11 @@ probability that is the probability Jaccard similarity of the documents.
 Texts with equal shingles share a fingerprint and are one node from the
 start, so thousands of copies cost no more than one.  Nodes whose signatures
 agree in a band meet in a bucket.  Buckets are cut into blocks of bounded
-size, each with a copy of the bucket's lead node, and tasks compare exact
-shingles within a block; they return links that connect what is similar, not
-pairs.  Where the blocks of a large bucket stay apart, every two blocks are
-compared as well, so no link is lost.
+size, and tasks compare exact shingles within them; they return links that
+connect what is similar, not pairs.  First, blocks of a few bands are compared
+alone, which connects most of each class.  Then the nodes of every bucket that
+are still apart from its largest part are compared with all others, so no link
+is lost.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,7 +39,7 @@ SIMILARITY = 0.8
 BANDS, BAND_SIZE = 24, 5
 REGISTERS = BANDS * BAND_SIZE
 
-#: The first buckets to compare; later ones only hold nodes not yet connected.
+#: The bands whose blocks are compared alone at first.
 FIRST_BANDS = 3
 
 #: Nodes in a block.
@@ -157,9 +158,9 @@ def _block_links(frame: pd.DataFrame, similar: float) -> pd.DataFrame:
     Nodes connected already, here or before, are not compared again, so at
     least one of any two that are lies outside the largest connected part.
     """
-    frame = frame.drop_duplicates("node").sort_values("node")
-    labels = frame["label"].tolist()
-    part = np.unique(np.array(labels, object), return_inverse=True)[1]
+    frame = frame.drop_duplicates("node")
+    names, first = np.unique(np.array(frame["label"].tolist(), object), return_inverse=True)
+    part = first.copy()
     sets = [np.frombuffer(s, np.uint64) for s in frame["shingles"]]
     sizes = np.array([len(s) for s in sets])
     starts = np.r_[0, np.cumsum(sizes)[:-1]]
@@ -167,22 +168,28 @@ def _block_links(frame: pd.DataFrame, similar: float) -> pd.DataFrame:
     terms, term = np.unique(packed >> np.uint64(16), return_inverse=True)
     counts = (packed & np.uint64(0xFFFF)).astype(np.float64)
     totals, single = np.add.reduceat(counts, starts), np.maximum.reduceat(counts, starts) == 1
-    links, here = [], np.zeros(len(terms))
+    here = np.zeros(len(terms))
     for i in np.flatnonzero(part != np.bincount(part).argmax()):
         if (part == part[i]).all():
             continue
         own = slice(starts[i], starts[i] + sizes[i])
-        here[term[own]] = 1
-        common = np.add.reduceat(here[term], starts)
-        # No similarity exceeds the share of a text's shingles that the other has.
-        share = np.add.reduceat(here[term] * counts, starts) / totals
+        here[term[own]] = counts[own]
+        met = here[term]
         here[term[own]] = 0
-        most = np.where(single & single[i], common / (sizes + sizes[i] - common), share)
+        common = np.add.reduceat(met > 0, starts, dtype=np.int64)
+        # The similarity is 1 / (x + y - 1) at most, where 1 / x and 1 / y are the weights of the
+        # common shingles in either text; without repeated shingles it is just that.
+        with np.errstate(divide="ignore"):
+            most = 1 / (totals[i] / np.add.reduceat(met, starts)
+                        + totals / np.add.reduceat((met > 0) * counts, starts) - 1 - 1e-9)
+        most = np.where(single & single[i], common / (sizes + sizes[i] - common), most)
         for j in np.flatnonzero((part != part[i]) & (most >= similar)):
             if part[i] != part[j] and (single[i] and single[j] or similarity(sets[i], sets[j]) >= similar):
-                part[part == part[j]] = part[i]
-                links.append((labels[i], labels[j]))
-    return pd.DataFrame(links, columns=["a", "b"])
+                low, high = sorted((part[i], part[j]))
+                part[part == high] = low
+    # Parts are numbered in the order of labels: each label is linked with the least of its part.
+    moved, at = np.unique(first[part != first], return_index=True)
+    return pd.DataFrame({"a": names[moved], "b": names[part[part != first][at]]})
 
 
 def _stored(frame: DataFrame) -> DataFrame:
@@ -201,7 +208,7 @@ def connected(links: DataFrame) -> DataFrame:
     Every round gives each node the smallest label among its neighbours and
     then the label of that label, so long chains close in a few rounds.
     """
-    both = _stored(links.select("a", "b").union(links.select("b", "a")).distinct())
+    both = links.select("a", "b").union(links.select("b", "a"))
     new = _stored(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("b"))
                   .select("node", F.least("node", "b").alias("label"), F.lit(True).alias("moved")))
     while not new.where("moved").isEmpty():
@@ -216,51 +223,66 @@ def connected(links: DataFrame) -> DataFrame:
     return new.select("node", "label")
 
 
-def _labelled(nodes: DataFrame, labels: DataFrame | None) -> DataFrame:
-    if labels is None:
-        return nodes.withColumn("label", F.col("node"))
-    return nodes.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-
-
-def _blocks(members: DataFrame, labels: DataFrame | None) -> DataFrame:
-    """Members of the buckets whose nodes aren't all connected yet, dealt to
-    blocks.  Buckets with the same nodes count once."""
-    now = _labelled(members, labels)
-    unsettled = (
-        now.groupBy("bucket").agg(
-            F.count("*").alias("n"), F.min("node").alias("lead"), F.min("label").alias("low"),
-            F.max("label").alias("high"), F.bit_xor(F.xxhash64("node")).alias("nodes"))
-        .where("low != high").groupBy("n", "lead", "nodes").agg(F.min("bucket").alias("bucket"))
-        .select("bucket", "lead", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")).checkpoint())
-    return (now.join(unsettled, "bucket")
-            .withColumn("block", F.pmod(F.xxhash64("node", "bucket"), F.col("blocks")).cast("int"))
-            .checkpoint())
+def _labelled(nodes: DataFrame, labels: DataFrame, node: str = "node") -> DataFrame:
+    """``nodes`` with the label of each ``node``, which is its own where it has none."""
+    known = labels.select(F.col("node").alias("_node"), F.col("label").alias("_label"))
+    return (nodes.join(known, F.col(node) == F.col("_node"), "left")
+            .withColumn("label", F.coalesce("_label", node)).drop("_node", "_label"))
+
+
+def _blocks(n: str) -> Column:
+    return F.ceil(F.col(n) / BLOCK).cast("int")
+
+
+def _dealt(n: str) -> Column:
+    return F.pmod(F.xxhash64("node", "bucket"), F.col(n)).cast("int")
 
 
-def _links(blocks: DataFrame, sets: DataFrame, similar: float) -> DataFrame:
+def _links(cells: DataFrame, sets: DataFrame, similar: float) -> DataFrame:
     """Links between the similar nodes that meet in (``bucket``, ``one``, ``two``)."""
-    return (blocks.select("bucket", "one", "two", "node", "label").join(sets, "node")
+    return (cells.select("bucket", "one", "two", "node", "label").join(sets, "node")
             .groupBy("bucket", "one", "two")
             .applyInPandas(lambda f: _block_links(f, similar), "a binary, b binary").checkpoint())
 
 
-def _connect(members: DataFrame, sets: DataFrame, links: DataFrame | None, labels: DataFrame | None,
-             similar: float) -> tuple[DataFrame, DataFrame]:
-    """All links so far and the labels they give, after comparing ``members``."""
-    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    blocks = _blocks(members, labels)
-    leads = blocks.where("node = lead").withColumn("block", every)
-    within = blocks.where("node != lead").unionByName(leads)
-    found = _links(within.select("*", F.col("block").alias("one"), F.col("block").alias("two")), sets, similar)
-    links = found if links is None else links.union(found)
-    labels = connected(links)
-    large = blocks.where("blocks > 1")
-    if large.isEmpty():
-        return links, labels
-    pairs = _blocks(large.select("bucket", "node"), labels).withColumn("other", every).select(
-        "*", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"))
-    links = links.union(_links(pairs.where("one != two"), sets, similar))
-    return links, connected(links)
+def _first_links(members: DataFrame, sets: DataFrame, similar: float) -> DataFrame:
+    """Links within the blocks of each bucket.  The bucket's least node is in
+    all of its blocks, so most of what is similar is connected through it."""
+    buckets = (members.groupBy("bucket").agg(F.count("*").alias("n"), F.min("node").alias("lead"),
+                                             F.bit_xor(F.xxhash64("node")).alias("nodes"))
+               .groupBy("n", "lead", "nodes").agg(F.min("bucket").alias("bucket"))
+               .select("bucket", "lead", _blocks("n").alias("blocks")))
+    dealt = members.join(buckets, "bucket").withColumn("one", F.explode(
+        F.when(F.col("node") == F.col("lead"), F.sequence(F.lit(0), F.col("blocks") - 1))
+        .otherwise(F.array(_dealt("blocks")))))
+    return _links(dealt.withColumn("two", F.col("one")).withColumn("label", F.col("node")), sets, similar)
+
+
+def _other_links(members: DataFrame, labels: DataFrame, sets: DataFrame, similar: float) -> DataFrame:
+    """Links between all similar nodes that share a bucket and aren't connected yet.
+
+    Two such nodes aren't both in the largest part of the bucket.  So the
+    blocks of all other nodes meet each other and the blocks of that part,
+    whose own blocks needn't meet.  Buckets with the same nodes count once.
+    """
+    now = _labelled(members, labels).checkpoint()
+    parts = now.groupBy("bucket", "label").agg(
+        F.count("*").alias("n"), F.min("node").alias("lead"), F.bit_xor(F.xxhash64("node")).alias("nodes"))
+    open_buckets = (
+        parts.groupBy("bucket").agg(
+            F.sum("n").alias("n"), F.max(F.struct("n", "label")).alias("main"),
+            F.min("lead").alias("lead"), F.bit_xor("nodes").alias("nodes"))
+        .where("n > main.n").groupBy("n", "lead", "nodes").agg(F.min(F.struct("bucket", "main")).alias("one"))
+        .select("one.bucket", F.col("one.main.label").alias("main"), F.col("one.main.n").alias("inside"),
+                (F.col("n") - F.col("one.main.n")).alias("outside"))
+        .select("bucket", "main", _blocks("inside").alias("inside"), _blocks("outside").alias("outside")))
+    # Blocks of other nodes come first, those of the largest part after them.
+    dealt = now.join(open_buckets, "bucket").withColumn("within", F.col("label") == F.col("main"))
+    dealt = dealt.withColumn("block", F.when(F.col("within"), F.col("outside") + _dealt("inside")).otherwise(_dealt("outside")))
+    last = F.when(F.col("within"), F.col("outside")).otherwise(F.col("outside") + F.col("inside")) - 1
+    met = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), last))).where("other != block")
+    return _links(met.withColumn("one", F.least("block", "other")).withColumn("two", F.greatest("block", "other")),
+                  sets, similar)
 
 
 def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -295,11 +317,11 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
                        & F.col("_id").eqNullSafe(F.col("_own_id")))
             .select("node", "_text").mapInArrow(_node_shingles, "node binary, shingles binary")
             .checkpoint())
-    links, labels = _connect(members.where(F.col("band") < FIRST_BANDS).select("bucket", "node"),
-                             sets, None, None, similar)
-    links, labels = _connect(members.select("bucket", "node"), sets, links, labels, similar)
-    classes = _labelled(worded.groupBy("node").agg(F.min("_id").alias("least"), F.count("*").alias("n")),
-                        labels).checkpoint()
+    members = members.select("bucket", "node", "band")
+    labels = connected(_first_links(members.where(F.col("band") < FIRST_BANDS), sets, similar))
+    merged = connected(_other_links(members, labels, sets, similar))
+    least = worded.groupBy("node").agg(F.min("_id").alias("least"), F.count("*").alias("n"))
+    classes = _labelled(_labelled(least, labels).withColumnRenamed("label", "part"), merged, "part").checkpoint()
     named = classes.groupBy("label").agg(F.min("least").alias("class_id"),
                                          F.sum("n").alias("class_size")).checkpoint()
     names = classes.join(named, "label").select("node", "class_id", "class_size").checkpoint()
