@@ -6,6 +6,9 @@ import re
 from collections import defaultdict
 from itertools import combinations
 
+import pytest
+
+from nftlens.llm import near_duplicates
 from nftlens.llm.decontamination import drop_contaminated, find_contamination
 from nftlens.llm.licenses import TEMPLATES, find_licenses
 from nftlens.llm.near_duplicates import keep_one_of_each, near_duplicate_classes
@@ -17,7 +20,9 @@ def words(text: str | None) -> list[str]:
     return WORDS.findall(re.sub("[A-Z]+", lambda m: m[0].lower(), text or ""))
 
 
-def test_classes_equal_all_pairs(spark, documents):
+@pytest.mark.parametrize("block", [near_duplicates.BLOCK, 3])
+def test_classes_equal_all_pairs(spark, documents, monkeypatch, block):
+    monkeypatch.setattr(near_duplicates, "BLOCK", block)
     # Made-up texts: a chain of near copies whose ends differ too much for a direct link.
     base = [f"w{i}" for i in range(200)]
     chain = [(10_000 + k, " ".join(f"x{k}{i}" if i < 6 * k else w for i, w in enumerate(base))) for k in range(12)]
@@ -42,6 +47,10 @@ def test_classes_equal_all_pairs(spark, documents):
     assert sorted(r.doc_id for r in keep_one_of_each(docs).collect()) == sorted(set(got.values()))
 
 
+def test_no_documents_give_no_classes(documents):
+    assert near_duplicate_classes(documents.limit(0)).count() == 0
+
+
 def contaminated(texts, items):
     windows = defaultdict(set)
     for item, text in items:
