@@ -6,7 +6,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
@@ -74,54 +73,34 @@ def counted_fanout_join(left: DataFrame, right: DataFrame, key: str, payload: Se
     return out.unionByName(right_only)
 
 
-def _number_sorted_partition(batches, group: str):
-    """Running row number per group value over one sorted partition."""
-    import pandas as pd
-
-    seen: dict = {}
-    for batch in batches:
-        keys = batch[group].where(batch[group].notna(), None)
-        local = []
-        for k in keys:
-            n = seen.get(k, 0) + 1
-            seen[k] = n
-            local.append(n)
-        batch = batch.assign(_local=pd.Series(local, index=batch.index, dtype="int64"))
-        yield batch
-
-
 def rank_within_group(df: DataFrame, group: str, order: Sequence[Column], rank_col: str = "rank",
                       partitions: int | None = None) -> DataFrame:
     """Dense 1..n position of every row within its group under ``order``
     (which must be total), without sending a group to a single task.
 
-    Rows are range-partitioned on (group, order) and sorted, so a hot group
-    spans many partitions.  Each partition numbers its rows per group
-    (``mapInPandas`` over the sorted rows); per (partition, group) counts,
-    at most partitions x groups rows, give each partition's offset within
-    the group.  The sorted frame is checkpointed once so both passes see the
-    same partitioning.
+    Rows are range-partitioned on (group, order), sorted and numbered, so a hot
+    group spans many partitions.  Per (partition, group), at most partitions x
+    groups rows, the first number and the count of rows before it give each
+    row's place.  The sorted frame is checkpointed once so both passes see the
+    same numbers.
     """
-    from nftlens.session import shared_dir, ship_package
+    from nftlens.session import shared_dir
 
     spark = df.sparkSession
     shared_dir(spark)
-    ship_package(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sorted_df = (df.repartitionByRange(n, F.col(group), *order)
-                 .sortWithinPartitions(F.col(group), *order)
-                 .withColumn("_pid", F.spark_partition_id()))
-    sorted_df = sorted_df.checkpoint(eager=True)
-    schema = T.StructType(list(sorted_df.schema.fields) + [T.StructField("_local", T.LongType())])
-    numbered = sorted_df.mapInPandas(lambda it: _number_sorted_partition(it, group), schema)
-    counts = sorted_df.groupBy("_pid", F.col(group).alias("_g")).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy("_g").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_pid", "_g", F.coalesce(F.sum("_n").over(before), F.lit(0))
-                            .alias("_off"))
-    joined = numbered.join(offsets, (numbered["_pid"] == offsets["_pid"])
-                           & numbered[group].eqNullSafe(offsets["_g"]))
-    return joined.select(*[numbered[c] for c in df.columns],
-                         (F.col("_off") + F.col("_local")).cast("int").alias(rank_col))
+    numbered = (df.repartitionByRange(n, F.col(group), *order)
+                .sortWithinPartitions(F.col(group), *order)
+                .withColumn("_pid", F.spark_partition_id())
+                .withColumn("_at", F.monotonically_increasing_id())
+                .checkpoint())
+    before = Window.partitionBy("_g").orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (numbered.groupBy(F.col("_pid").alias("_p"), F.col(group).alias("_g"))
+               .agg(F.count(F.lit(1)).alias("_n"), F.min("_at").alias("_first"))
+               .select("_p", "_g", (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first") + 1)
+                       .alias("_offset")))
+    return (numbered.join(offsets, (F.col("_pid") == F.col("_p")) & F.col(group).eqNullSafe(F.col("_g")))
+            .select(*df.columns, (F.col("_at") + F.col("_offset")).cast("int").alias(rank_col)))
 
 
 def exact_median(df: DataFrame, group: str, value: str, out: str = "median") -> DataFrame:

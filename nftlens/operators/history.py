@@ -59,14 +59,6 @@ def ownership_points(records: DataFrame) -> DataFrame:
             .dropDuplicates(["id", "at"]))
 
 
-def history_points(history: DataFrame) -> DataFrame:
-    """The observations a stored history stands for: each run's first and
-    last observation (interior points of a run never start a new run)."""
-    first = history.select("id", F.col("valid_from").alias("at"), "owner")
-    last = history.select("id", F.col("last_seen").alias("at"), "owner")
-    return first.unionByName(last)
-
-
 def build_runs(points: DataFrame) -> DataFrame:
     """Collapse ordered observations into runs of one owner per asset."""
     points = points.dropDuplicates(["id", "at"])
@@ -84,13 +76,10 @@ def build_runs(points: DataFrame) -> DataFrame:
                     F.col("valid_to").isNull().alias("is_current"), "last_seen"))
 
 
-def merge_ownership_history(history: DataFrame | None, records: DataFrame) -> DataFrame:
-    """Merge new fetches into a stored history: the open run is closed when
-    the owner changes, and late fetches split runs where they land."""
-    pts = ownership_points(records)
-    if history is not None:
-        pts = pts.unionByName(history_points(history))
-    return build_runs(pts)
+def merge_sightings(stored: DataFrame | None, records: DataFrame) -> DataFrame:
+    """Merge the sightings of new fetches into the stored ones."""
+    new = ownership_points(records)
+    return new if stored is None else stored.unionByName(new).dropDuplicates(["id", "at"])
 
 
 def history_view(history: DataFrame) -> DataFrame:

@@ -16,117 +16,83 @@ from nftlens.operators.common import exact_median
 from nftlens.operators.events import eth_like
 from nftlens.session import shared_dir
 
-FEATURES = ["base", "has_prev", "prev_resid", "rarity_rel", "log_sales"]
-
-
-def _collection_baseline(train: DataFrame) -> tuple[DataFrame, object]:
-    """Median training target per collection, and the global median as a
-    scalar subquery column for collections without training rows.  Both come
-    from a distributed sort, so neither a hot collection's values nor the
-    whole training set are held in one aggregation buffer."""
-    per = exact_median(train, "NFT", "y", "coll_median").withColumnRenamed("NFT", "b_nft")
-    overall = (exact_median(train.select(F.lit(1).alias("_all"), "y"), "_all", "y")
-               .select("median").scalar())
-    return per, overall
+#: Features of a sale that are compared with the mean of its collection.
+RELATIVE = ["log_rarity", "log_sales", "months"]
+FEATURES = ["prev_gap", *RELATIVE]
 
 
 def price_features(events: DataFrame, current: DataFrame, rarity: DataFrame,
                    cutoff: str) -> DataFrame:
-    """Per ETH/WETH sale: target ``y`` = log10(amount) and leak-free features.
-
-    ``prev`` is the asset's latest earlier sale before ``cutoff`` (so a
-    test-period target is never used as a feature); rarity comes from the
-    current traits; num_sales from the current asset.
-    """
-    sales = (events.where(eth_like() & (F.col("amount") > 0))
-             .select("id", "NFT", "txn_date", F.log10("amount").alias("y")))
+    """Per ETH/WETH sale: target ``y`` = log10(amount) and what was known of
+    the asset: the price of its latest earlier sale before ``cutoff`` (so no
+    later target is used), trait rarity, number of sales, and the months from
+    the sale to ``cutoff``."""
     cut = F.to_timestamp(F.lit(cutoff))
+    sales = (events.where(eth_like() & (F.col("amount") > 0))
+             .select("id", "NFT", "txn_date", F.log10("amount").alias("y"),
+                     F.months_between("txn_date", cut).alias("months")))
     known = F.when(F.col("txn_date") < cut, F.col("y"))
     w = Window.partitionBy("id").orderBy("txn_date").rowsBetween(Window.unboundedPreceding, -1)
     sales = sales.withColumn("prev", F.last(known, ignorenulls=True).over(w))
-    cur = current.select("id", F.log1p(F.coalesce("num_sales", F.lit(0)).cast("double"))
-                         .alias("log_sales"))
-    rar = rarity.select("id", F.log("rarity").alias("log_rarity"), F.col("NFT").alias("r_nft"))
-    rar_mean = rar.groupBy("r_nft").agg(F.avg("log_rarity").alias("mean_log_rarity"))
-    rar = rar.join(rar_mean, "r_nft").select(
-        "id", (F.col("log_rarity") - F.col("mean_log_rarity")).alias("rarity_rel"))
-    return (sales.join(cur, "id", "left").join(rar, "id", "left")
-            .fillna({"log_sales": 0.0, "rarity_rel": 0.0}))
-
-
-def _with_base(df: DataFrame, per, overall) -> DataFrame:
-    out = (df.join(per, df["NFT"].eqNullSafe(per["b_nft"]), "left")
-           .withColumn("base", F.coalesce("coll_median", overall))
-           .withColumn("has_prev", F.col("prev").isNotNull().cast("double"))
-           .withColumn("prev_resid", F.coalesce(F.col("prev") - F.col("base"), F.lit(0.0))))
-    return out
-
-
-def _fit(train: DataFrame):
-    assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    lr = LinearRegression(featuresCol="features", labelCol="y", predictionCol="pred",
-                          regParam=1e-3, elasticNetParam=0.0)
-    return Pipeline(stages=[assembler, lr]).fit(train)
-
-
-def _rmse(df: DataFrame, col: str) -> float:
-    return df.agg(F.sqrt(F.avg((F.col(col) - F.col("y")) ** 2))).first()[0] or 0.0
+    assets = current.select("id", F.log1p(F.coalesce("num_sales", F.lit(0)).cast("double"))
+                            .alias("log_sales"))
+    return (sales.join(assets, "id", "left")
+            .join(rarity.select("id", F.log("rarity").alias("log_rarity")), "id", "left"))
 
 
 def sale_price_model(events: DataFrame, current: DataFrame, rarity: DataFrame,
-                     test_start: str = "2022-05-01", test_end: str = "2022-06-01",
-                     folds: tuple[str, ...] = ("2022-02-01", "2022-03-01", "2022-04-01"),
-                     margin: float = 0.02) -> DataFrame:
-    """Predict log10 ETH price of the test month's sales from earlier sales.
-
-    A linear model on the collection's median training price, the asset's
-    last known price, its trait rarity and its sales count.  Before it is
-    used it must beat the per-collection median by ``margin`` (relative
-    RMSE) in every rolling monthly fold of the training period (fit on the
-    months before, score the month); otherwise the collection median itself
-    is the prediction, so noise that happens to favour the model in one
-    month never selects it.  The feature table is checkpointed once and
-    shared by all fits.
+                     test_start: str = "2022-05-01", test_end: str = "2022-06-01") -> DataFrame:
+    """Predict log10 ETH price of the sales from ``test_start`` to
+    ``test_end`` from the sales before.
+
+    The median price of the collection (of all sales for a new collection) is
+    the starting point, and a linear model learns how far a sale lies from it
+    by the asset's last price, rarity, number of sales and time.  A lasso
+    penalty of three standard errors keeps a feature's weight at zero unless
+    its effect stands out from the noise, so it needs no tuning.  A feature
+    without a value counts as the collection's mean.  Without any earlier sale
+    there is nothing to learn from, and predictions are null.
     """
-    feats = price_features(events, current, rarity, test_start)
-    shared_dir(feats.sparkSession)
-    feats = feats.checkpoint(eager=True)
-    t = F.col("txn_date")
-    train_all = feats.where(t < F.to_timestamp(F.lit(test_start)))
-    test = feats.where((t >= F.to_timestamp(F.lit(test_start)))
-                       & (t < F.to_timestamp(F.lit(test_end))))
-    use_model = True
-    bounds = list(folds) + [test_start]
-    for start, end in zip(bounds, bounds[1:]):
-        early = train_all.where(t < F.to_timestamp(F.lit(start)))
-        valid = train_all.where((t >= F.to_timestamp(F.lit(start)))
-                                & (t < F.to_timestamp(F.lit(end))))
-        if early.limit(len(FEATURES) + 2).count() <= len(FEATURES) + 1 or valid.isEmpty():
-            use_model = False
-            break
-        per_v, overall_v = _collection_baseline(early)
-        scored = _fit(_with_base(early, per_v, overall_v)).transform(
-            _with_base(valid, per_v, overall_v))
-        if _rmse(scored, "pred") > (1 - margin) * _rmse(scored, "base"):
-            use_model = False
-            break
-    per, overall = _collection_baseline(train_all)
-    test_b = _with_base(test, per, overall)
-    if use_model:
-        model = _fit(_with_base(train_all, per, overall))
-        out = model.transform(test_b).withColumnRenamed("pred", "predicted")
-    else:
-        out = test_b.withColumn("predicted", F.col("base"))
-    return out.select("id", "txn_date", F.col("predicted").cast("double").alias("predicted"))
+    shared_dir(events.sparkSession)
+    sales = price_features(events, current, rarity, test_start).checkpoint()
+    start, end = (F.to_timestamp(F.lit(x)) for x in (test_start, test_end))
+    train = sales.where(F.col("txn_date") < start)
+    test = sales.where((F.col("txn_date") >= start) & (F.col("txn_date") < end))
+    # Medians come from a distributed sort: no task holds a collection's prices.
+    overall = (exact_median(train.select(F.lit(1).alias("all"), "y"), "all", "y")
+               .select("median").scalar())
+    means = train.groupBy(F.col("NFT").alias("m_nft")).agg(*[F.avg(c).alias(f"mean_{c}") for c in RELATIVE])
+    medians = exact_median(train, "NFT", "y").withColumnRenamed("NFT", "b_nft")
+
+    def featured(rows: DataFrame) -> DataFrame:
+        based = (rows.join(medians, F.col("NFT").eqNullSafe(F.col("b_nft")), "left")
+                 .join(means, F.col("NFT").eqNullSafe(F.col("m_nft")), "left")
+                 .withColumn("base", F.coalesce("median", overall)))
+        return based.select(
+            "id", "txn_date", "base", (F.col("y") - F.col("base")).alias("gap"),
+            F.coalesce(F.col("prev") - F.col("base"), F.lit(0.0)).alias("prev_gap"),
+            *[F.coalesce(F.col(c) - F.col(f"mean_{c}"), F.lit(0.0)).alias(c) for c in RELATIVE])
+
+    known = featured(train).checkpoint()
+    n, spread = known.agg(F.count("gap"), F.stddev_pop("gap")).first()
+    if not n:
+        return test.select("id", "txn_date", F.lit(None).cast("double").alias("predicted"))
+    gaps = LinearRegression(labelCol="gap", predictionCol="beyond", fitIntercept=False,
+                            elasticNetParam=1.0, regParam=3 * spread / n ** 0.5)
+    model = Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), gaps]).fit(known)
+    return model.transform(featured(test)).select(
+        "id", "txn_date", (F.col("base") + F.col("beyond")).alias("predicted"))
 
 
 SEGMENT_FEATURES = ["assets", "collections", "buys", "sells", "eth_bought", "eth_sold",
-                    "eth_balance"]
+                    "eth_balance", "tokens", "token_balance"]
 
 
-def wallet_features(current: DataFrame, events: DataFrame, native: DataFrame) -> DataFrame:
-    """Behavioural features per wallet: holdings, trading activity and the
-    native balance (log-scaled amounts)."""
+def wallet_features(current: DataFrame, events: DataFrame, native: DataFrame,
+                    tokens: DataFrame, registry: DataFrame) -> DataFrame:
+    """Behavioural features per wallet on a log scale: holdings, trading
+    activity, the native balance, and how many tokens it holds and how much
+    of them in whole units (``tokens``: newest balance per wallet and token)."""
     held = (current.where(F.col("owner.address").isNotNull())
             .groupBy(F.lower("owner.address").alias("wallet"))
             .agg(F.count(F.lit(1)).alias("assets"),
@@ -138,8 +104,12 @@ def wallet_features(current: DataFrame, events: DataFrame, native: DataFrame) ->
              .agg(F.count(F.lit(1)).alias("sells"), F.sum(eth_amount).alias("eth_sold")))
     bal = native.select(F.col("addr_key").alias("wallet"),
                         (F.col("ETH_Balance").try_cast("double") / F.lit(1e18)).alias("eth_balance"))
+    units = F.col("value").try_cast("double") / F.pow(F.lit(10.0), F.col("decimals"))
+    owned = (tokens.join(registry.select("token_key", "decimals"), "token_key")
+             .groupBy(F.col("addr_key").alias("wallet"))
+             .agg(F.count_if(units > 0).alias("tokens"), F.sum(units).alias("token_balance")))
     wallets = (held.join(buys, "wallet", "full").join(sells, "wallet", "full")
-               .join(bal, "wallet", "left"))
+               .join(bal, "wallet", "left").join(owned, "wallet", "left"))
     out = wallets.fillna(0, subset=SEGMENT_FEATURES)
     for c in SEGMENT_FEATURES:
         out = out.withColumn(c, F.log1p(F.greatest(F.col(c).cast("double"), F.lit(0.0))))

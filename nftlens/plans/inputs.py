@@ -10,6 +10,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from nftlens.operators import assets as A
 from nftlens.operators import balances as B
@@ -21,22 +22,28 @@ from nftlens.session import use_utc
 
 class Inputs:
     """Lazily built DataFrames over one data folder, optionally as of a day
-    (rows fetched or requested before the end of that UTC day)."""
+    (rows fetched or requested before the end of that UTC day).  With
+    ``assets_json``, a folder of raw asset JSON (one array per file) fetched on
+    that day takes the place of the landed asset table."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, as_of=None):
+    def __init__(self, spark: SparkSession, data_dir: str, as_of=None, assets_json: str | None = None):
         self.spark = use_utc(spark)
+        self.assets_json = assets_json
         self.data_dir = data_dir
         self.as_of = as_of
 
     def _cut(self, df: DataFrame, column: str) -> DataFrame:
         if self.as_of is None:
             return df
-        from pyspark.sql import functions as F
         end = F.to_timestamp(F.date_add(F.lit(str(self.as_of)).cast("date"), 1))
         return df.where(F.col(column) < end)
 
     @cached_property
     def records(self) -> DataFrame:
+        if self.assets_json is not None:
+            fetched = F.current_timestamp() if self.as_of is None else F.to_timestamp(F.lit(str(self.as_of)))
+            return (T.json_scan(self.spark, self.assets_json, array_files=True)
+                    .withColumn("fetched_at", fetched))
         return self._cut(T.asset_records(self.spark, self.data_dir), "fetched_at")
 
     @cached_property

@@ -19,5 +19,6 @@ def sale_price_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def wallet_segments_job(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """K-means behavioural segments of wallets."""
     inputs = Inputs(spark, data_dir)
-    feats = M.wallet_features(inputs.current, inputs.sale_events, inputs.native)
+    feats = M.wallet_features(inputs.current, inputs.sale_events, inputs.native,
+                              inputs.token_answers, inputs.token_registry)
     return M.wallet_segments(feats, k)

@@ -123,15 +123,17 @@ def preprocess(inputs: Inputs, snap: Snapshot) -> dict[str, DataFrame]:
     return {"sales": sales, "escan": escan, "ccompare": ccompare}
 
 
-def build_day(spark: SparkSession, data_dir: str, run_date, root: str) -> DataFrame:
+def build_day(spark: SparkSession, data_dir: str, run_date, root: str,
+              assets_json: str | None = None) -> DataFrame:
     """Build and write every layer for ``run_date`` from the inputs known by
     the end of that day, store the day's quality report, and return
-    ``(layer, table, rows)`` for the written tables.
+    ``(layer, table, rows)`` for the written tables.  Assets come from the
+    landed table, or from a folder of raw JSON where ``assets_json`` names one.
 
     Each layer reads the previous layer's written tables; tables of one
     layer that do not depend on each other are written concurrently.
     """
-    inputs = Inputs(spark, data_dir, as_of=_day(run_date))
+    inputs = Inputs(spark, data_dir, _day(run_date), assets_json)
     snap = Snapshot(spark, root, run_date)
     pre = preprocess(inputs, snap)
     sales, keys, ccompare = pre["sales"], pre["escan"], pre["ccompare"]
@@ -181,17 +183,18 @@ def quality_rows(snap: Snapshot, stats: list, current_assets: int) -> list[tuple
         rows.append((layer, table, "row_count", None, str(expected), actual,
                      actual == str(expected)))
     for (layer, table), expected in SCHEMAS.items():
-        actual = Q.schema_text(snap.read(layer, table))
+        stored = lake.read_snapshot(snap.spark, snap.root, layer, table, snap.run_date)
+        actual = Q.schema_text(stored)
         rows.append((layer, table, "schema", None, expected, actual, actual == expected))
     return rows
 
 
 def daily_snapshot_job(spark: SparkSession, data_dir: str, run_date=DEFAULT_RUN_DATE,
-                       root: str | None = None) -> DataFrame:
+                       root: str | None = None, assets_json: str | None = None) -> DataFrame:
     """Write every layer's tables for one run date (safe to repeat) and
     return the row count of each table."""
     root = root or lake_root(spark, data_dir)
-    counts = build_day(spark, data_dir, run_date, root)
+    counts = build_day(spark, data_dir, run_date, root, assets_json)
     return counts.select("layer", "table", "rows")
 
 
@@ -205,10 +208,10 @@ def quality_report_job(spark: SparkSession, data_dir: str, run_date=DEFAULT_RUN_
 
 
 def preprocess_assets_job(spark: SparkSession, data_dir: str, run_date=None,
-                          root: str | None = None) -> DataFrame:
+                          root: str | None = None, assets_json: str | None = None) -> DataFrame:
     """Preprocess job: write the sales table, owner keys and price keys for
     one run and report their row counts."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, assets_json=assets_json)
     run_date = run_date or default_run_date(inputs)
     root = root or lake_root(spark, data_dir)
     snap = Snapshot(spark, root, run_date)
@@ -224,6 +227,14 @@ def _completion_path(root: str, run_date) -> str:
     return f"{root.rstrip('/')}/_runs/run_date={_day(run_date)}"
 
 
+def finished_dates(spark: SparkSession, root: str, layer: str, table: str) -> DataFrame:
+    """A table's rows of every date that a backfill has finished; a date that
+    is still being built, or was left half built, doesn't show."""
+    with lake.string_partitions(spark):
+        runs = spark.read.parquet(f"{root.rstrip('/')}/_runs").select("run_date").distinct()
+    return lake.read_table_all_dates(spark, root, layer, table).join(runs, "run_date", "left_semi")
+
+
 def daily_snapshot_backfill_job(spark: SparkSession, data_dir: str, first="2022-06-01",
                                 last="2022-06-30", root: str | None = None,
                                 concurrent_dates: int = 4) -> DataFrame:

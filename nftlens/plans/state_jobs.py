@@ -4,6 +4,7 @@ state of every asset, ownership history and differences between dates."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from nftlens.operators import events as E
 from nftlens.operators import history as H
@@ -12,6 +13,15 @@ from nftlens.session import lake_root
 from nftlens.sources import lake
 
 
+def _fetched(inputs: Inputs, day) -> DataFrame:
+    """The records fetched on the UTC day ``day``, or all of them for None."""
+    if day is None:
+        return inputs.records
+    start = F.lit(str(day)).cast("date")
+    return inputs.records.where((F.col("fetched_at") >= F.to_timestamp(start))
+                                & (F.col("fetched_at") < F.to_timestamp(F.date_add(start, 1))))
+
+
 def merge_sale_events(stored: DataFrame | None, rows: DataFrame) -> DataFrame:
     """Merge fetched sale rows into a stored sale table: one row per
     (id, txn_date), the newest fetch winning; idempotent."""
@@ -19,40 +29,45 @@ def merge_sale_events(stored: DataFrame | None, rows: DataFrame) -> DataFrame:
     return E.dedupe_sales(union)
 
 
-def sale_events_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Deduplicated sale history, merged into the stored sales table."""
+def sale_events_job(spark: SparkSession, data_dir: str, root: str | None = None,
+                    day=None) -> DataFrame:
+    """Deduplicated sale history, with the fetches of ``day`` (all by default)
+    merged into the stored sales table."""
     inputs = Inputs(spark, data_dir)
     table = lake.VersionedTable(spark, f"{root or lake_root(spark, data_dir)}/Processed/Sale_Events")
     latest = table.latest()
     stored = table.read(latest)
-    merged = merge_sale_events(stored, E.sale_rows(inputs.records))
+    merged = merge_sale_events(stored, E.sale_rows(_fetched(inputs, day)))
     version = (latest or 0) + 1
     table.write(merged, version)
     return E.value_sales(table.read(version), inputs.answers)
 
 
 def asset_current_state_job(spark: SparkSession, data_dir: str,
-                            root: str | None = None) -> DataFrame:
-    """Merge all fetches into the stored current-state table."""
+                            root: str | None = None, day=None) -> DataFrame:
+    """Merge the fetches of ``day`` (all by default) into the stored
+    current-state table."""
     inputs = Inputs(spark, data_dir)
     table = lake.VersionedTable(spark, f"{root or lake_root(spark, data_dir)}/State/Asset_State")
     latest = table.latest()
-    merged = H.merge_asset_state(table.read(latest), H.state_candidates(inputs.records))
+    merged = H.merge_asset_state(table.read(latest), H.state_candidates(_fetched(inputs, day)))
     version = (latest or 0) + 1
     table.write(merged, version)
     return H.state_view(table.read(version))
 
 
 def ownership_history_job(spark: SparkSession, data_dir: str,
-                          root: str | None = None) -> DataFrame:
-    """Merge all fetches into the stored ownership history."""
+                          root: str | None = None, day=None) -> DataFrame:
+    """Ownership history, after the fetches of ``day`` (all by default) are
+    merged into the stored sightings.  Every sighting is kept, as a late fetch
+    can split a run anywhere."""
     inputs = Inputs(spark, data_dir)
-    table = lake.VersionedTable(spark, f"{root or lake_root(spark, data_dir)}/State/Ownership_History")
+    table = lake.VersionedTable(spark, f"{root or lake_root(spark, data_dir)}/State/Ownership_Sightings")
     latest = table.latest()
-    merged = H.merge_ownership_history(table.read(latest), inputs.records)
+    merged = H.merge_sightings(table.read(latest), _fetched(inputs, day))
     version = (latest or 0) + 1
     table.write(merged, version)
-    return H.history_view(table.read(version))
+    return H.history_view(H.build_runs(table.read(version)))
 
 
 def snapshot_diff_job(spark: SparkSession, data_dir: str, day1: str = "2022-06-10",

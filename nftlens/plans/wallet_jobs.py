@@ -9,6 +9,7 @@ from nftlens.operators import assets as A
 from nftlens.operators import balances as B
 from nftlens.plans.inputs import Inputs
 from nftlens.plans.sales_jobs import _resolve, persist
+from nftlens.sources import lake
 
 
 def native_balance_lookup_job(spark: SparkSession, data_dir: str, run_date=None,
@@ -26,10 +27,14 @@ def token_balance_lookup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.token_balance_lookup(inputs.owner_keys, B.token_maps(inputs.token_answers))
 
 
-def native_balance_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Structured ETH_Balance: formatted native balances."""
-    inputs = Inputs(spark, data_dir)
-    return B.native_balance_table(B.native_balance_lookup(inputs.owner_keys, inputs.native))
+def native_balance_table_job(spark: SparkSession, data_dir: str, run_date=None,
+                             root: str | None = None) -> DataFrame:
+    """Structured ETH_Balance: formatted native balances, from all
+    collections of the date's stored balance table."""
+    run_date, root = _resolve(spark, Inputs(spark, data_dir), run_date, root)
+    native_balance_lookup_job(spark, data_dir, run_date, root)
+    return B.native_balance_table(
+        lake.collections_union(spark, root, "Processed", "ETH_Balance", run_date))
 
 
 def token_balance_table_job(spark: SparkSession, data_dir: str) -> DataFrame:

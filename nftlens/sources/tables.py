@@ -21,6 +21,28 @@ COLLECTION_REGISTRY = "collection_registry"
 TOKEN_REGISTRY = "token_registry"
 
 
+# Declared schema of a raw marketplace asset (the fields the jobs use and
+# the landed table carries); JSON is never read with inferred schemas.
+ASSET_JSON_SCHEMA = (
+    "id bigint, token_id string, num_sales bigint, name string, description string, "
+    "asset_contract struct<address: string, name: string, schema_name: string, symbol: string, "
+    "created_date: string>, "
+    "collection struct<slug: string, name: string>, "
+    "owner struct<address: string, user: struct<username: string>>, "
+    "creator struct<address: string, user: struct<username: string>>, "
+    "last_sale struct<event_timestamp: string, event_type: string, total_price: string, "
+    "quantity: string, payment_token: struct<symbol: string, address: string, decimals: bigint, "
+    "eth_price: string, usd_price: string>, transaction: struct<transaction_hash: string, "
+    "block_number: string, timestamp: string, from_account: struct<address: string>, "
+    "to_account: struct<address: string>>>, "
+    "traits array<struct<trait_type: string, value: string, trait_count: bigint>>"
+)
+
+# The landed table adds where and when an asset was fetched.
+ASSET_RECORD_SCHEMA = (ASSET_JSON_SCHEMA + ", image_url string, permalink string, "
+                       "collection_key string, fetched_at timestamp")
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
@@ -32,7 +54,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def asset_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, ASSET_RECORDS)
+    """Fetched assets, read with their declared schema."""
+    use_utc(spark)
+    return spark.read.schema(ASSET_RECORD_SCHEMA).parquet(table_path(data_dir, ASSET_RECORDS))
 
 
 def asset_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,24 +83,6 @@ def token_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, TOKEN_REGISTRY)
 
 
-# Declared schema of a raw marketplace asset (the fields the jobs use and
-# the landed table carries); JSON is never read with inferred schemas.
-ASSET_JSON_SCHEMA = (
-    "id bigint, token_id string, num_sales bigint, name string, description string, "
-    "asset_contract struct<address: string, name: string, schema_name: string, symbol: string, "
-    "created_date: string>, "
-    "collection struct<slug: string, name: string>, "
-    "owner struct<address: string, user: struct<username: string>>, "
-    "creator struct<address: string, user: struct<username: string>>, "
-    "last_sale struct<event_timestamp: string, event_type: string, total_price: string, "
-    "quantity: string, payment_token: struct<symbol: string, address: string, decimals: bigint, "
-    "eth_price: string, usd_price: string>, transaction: struct<transaction_hash: string, "
-    "block_number: string, timestamp: string, from_account: struct<address: string>, "
-    "to_account: struct<address: string>>>, "
-    "traits array<struct<trait_type: string, value: string, trait_count: bigint>>"
-)
-
-
 def json_scan(spark: SparkSession, paths, array_files: bool = False) -> DataFrame:
     """Read raw asset JSON from files or folders with the declared schema.
 
