@@ -17,11 +17,17 @@ BLANKS = r"[ \t-\r]+"
 SYMBOLS = r"[#*$%&|<>]"
 REPEAT_WINDOW = 8
 
-#: Phrases that open or make up lines of page furniture.
+#: Separators of navigation, each a word of its own.
+SEPARATOR = r"(?<!\S)[|»›•·](?!\S)"
+
+#: Phrases of page furniture.  Notices run on to the end of their sentence;
+#: the others also begin ordinary sentences and count as they stand.
 BOILERPLATE = (
-    r"(?i)^\W*(accept (all )?cookies|we use cookies|this (web)?site uses cookies|all rights reserved"
-    r"|copyright ?(©|\(c\))|©|privacy policy|terms (of (use|service)|and conditions)|skip to (main )?content"
-    r"|(please )?enable javascript|sign (in|up)|log ?in|subscribe|share (this|on)|read more|click here)\b"
+    r"(?i)^(?:\W*(?:(?:(?:accept (?:all )?cookies|we use cookies|this (?:web)?site uses cookies|all rights reserved"
+    r"|copyright ?\(c\)|skip to (?:main )?content|(?:please )?enable javascript)\b|(?:copyright ?)?©)"
+    r"[^.!?]{0,80}[.!?]*"
+    r"|(?:privacy policy|terms (?:of (?:use|service)|and conditions)|(?:sign (?:in|up)|log ?in)(?: to your account)?"
+    r"|subscribe(?: to (?:our|the) newsletter)?|share (?:this|on)|read more|click here)\b))+"
 )
 
 
@@ -65,8 +71,8 @@ def line_fails(line: Column) -> Column:
 
     * shouting: capitals only, four words or more;
     * symbols: one for every ten characters or more;
-    * navigation: separators between most of its words;
-    * boilerplate: it begins like page furniture;
+    * navigation: two separators or more, and one for every three other words;
+    * boilerplate: phrases of page furniture make up half of it or more;
     * punctuation: twenty words or more without any.
     """
     size = F.length(line)
@@ -74,8 +80,8 @@ def line_fails(line: Column) -> Column:
     n_words = F.size(words_of(line))
     return (((line == F.upper(line)) & (line != F.lower(line)) & (n_words >= 4))
             | (symbols * 10 >= size) & (n_words >= 2)
-            | line.rlike(r" [|»›•·] \S+ [|»›•·]( |$)")
-            | line.rlike(BOILERPLATE)
+            | line.rlike(r"[|»›•·]") & let(F.regexp_count(line, F.lit(SEPARATOR)), lambda n: (n >= 2) & (n * 4 >= n_words))
+            | line.rlike(BOILERPLATE) & (F.length(F.regexp_extract(line, BOILERPLATE, 0)) * 2 >= size)
             | (n_words >= 20) & ~line.rlike(r"[.!?:;,…。！？،؟।]"))
 
 

@@ -44,6 +44,20 @@ def test_failing_lines_go_and_documents_that_lose_too_much(spark):
     assert rows[4].kept and "rights" not in rows[4].clean_text
 
 
+def test_long_lines_outlive_a_small_match(spark):
+    # Made up for the test.
+    prose = "The river rose in spring, and the old mill by the bridge stood in water for nine days. " * 2
+    prose += "Nobody in the village could remember such a flood, so they marked its height on a wall."
+    texts = [f"{prose} See Home | News | Sport for more.", f"Privacy policy is a field of law. {prose}",
+             f"Read more books, said the miller. {prose}", f"We use cookies. {prose}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.clean_text for r in judge_quality(docs).collect()} == dict(enumerate(texts))
+    lines = ["© 2020 Mill Inc. All rights reserved.", "Login", "Privacy policy | Terms of use", "Read more",
+             "Home › Old News › Mills", "We use cookies to make this page better for you."]
+    docs = spark.createDataFrame([(1, "\n".join([*lines, prose]))], "doc_id long, text string")
+    assert judge_quality(docs).first().clean_text == prose
+
+
 def test_verdicts_follow_labels(spark, sf_mid):
     docs = spark.read.parquet(f"{sf_mid}/documents.parquet")
     labels = spark.read.parquet(f"{sf_mid}/labels.parquet")
