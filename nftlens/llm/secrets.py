@@ -13,7 +13,6 @@ from __future__ import annotations
 import base64
 import binascii
 import bz2
-import gzip
 import re
 import zlib
 from bisect import bisect_right
@@ -40,7 +39,8 @@ KEYWORDS = (b"passw", b"secret", b"token", b"api")
 ENCODED = re.compile(
     r"(?P<url>(?:%[0-9A-Fa-f]{2})+)"
     r"|(?P<unicode>(?:\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2})+)"
-    r"|(?P<base64>[A-Za-z0-9+/_-]{16,}={0,2})")
+    r"|(?P<base64>[A-Za-z0-9+/_-]{16,}(?:\r?\n[ \t]*[A-Za-z0-9+/_-]+)*={0,2})")
+LINE = re.compile(r"[A-Za-z0-9+/_=-]+")
 
 SHORTEST_BASE64 = 16
 
@@ -63,29 +63,73 @@ def secrets_in(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
-def _unpacked(data: bytes) -> bytes:
+def _unpacked(data: bytes, cut_off: bool) -> bytes:
     """Compressed data unpacked, anything else as it is."""
     if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78" and len(data) > 6 and (data[0] * 256 + data[1]) % 31 == 0:
-        return zlib.decompressobj(47).decompress(data, MOST_UNPACKED)
-    if data[:3] == b"BZh":
-        return bz2.BZ2Decompressor().decompress(data, MOST_UNPACKED)
-    return data
+        stream = zlib.decompressobj(47)
+    elif data[:3] == b"BZh":
+        stream = bz2.BZ2Decompressor()
+    else:
+        return data
+    out = stream.decompress(data, MOST_UNPACKED)
+    if not stream.eof and len(out) < MOST_UNPACKED and not cut_off:
+        raise EOFError
+    return out
+
 
+def _said(data: bytes) -> str | None:
+    """Bytes as text, or None if they aren't text."""
+    text = data.decode()
+    return text if text and all(c.isprintable() or c in "\t\n\r" for c in text) else None
 
-def _decoded(kind: str, part: str) -> str | None:
-    """What an encoded part says, or None if it isn't text."""
+
+def _decoded(kind: str, part: str, cut_off: bool = False) -> str | None:
+    """What an encoded part says, or None if it isn't text.  Of compressed data
+    that ends too early, the readable start counts only if ``cut_off``."""
     try:
         if kind == "url":
             return bytes.fromhex(part.replace("%", "")).decode()
         if kind == "unicode":
             units = re.sub(r"\\x", r"\\u00", part).replace("\\u", "")
             return bytes.fromhex(units).decode("utf-16-be")
-        body = part.rstrip("=").translate({ord("-"): "+", ord("_"): "/"})
+        body = "".join(part.split()).rstrip("=").translate({ord("-"): "+", ord("_"): "/"})
         data = base64.b64decode(body + "=" * (-len(body) % 4), validate=True)
-        text = _unpacked(data).decode()
-    except (ValueError, binascii.Error, zlib.error, OSError, EOFError, gzip.BadGzipFile):
+        return _said(_unpacked(data, cut_off))
+    except (ValueError, binascii.Error, zlib.error, OSError, EOFError):
         return None
-    return text if text and all(c.isprintable() or c in "\t\n\r" for c in text) else None
+
+
+def _blocks(part: str) -> Iterator[tuple[int, int, str]]:
+    """(start, end, text) of what decodes in base64 lines that follow each other.
+
+    An encoder wraps at one width: a block is a first line, lines of equal
+    width and a shorter last one.  The first line may belong to something else,
+    and so may the last.  Lines that don't decode together are tried alone.
+    """
+    lines = [m.span() for m in LINE.finditer(part)]
+    sizes = [end - start for start, end in lines]
+    i = 0
+    while i < len(lines):
+        stop = i + 1
+        while stop < len(lines) and sizes[stop] == sizes[min(i + 1, stop)]:
+            stop += 1
+        if stop < len(lines) and sizes[stop] < sizes[stop - 1]:
+            stop += 1
+        tries = [(i, stop), (i, stop - 1), (i + 1, stop), (i + 1, stop - 1)]
+        tries = [(a, b, False) for a, b in tries if b - a > 1] + [(i, stop, True)] * (stop - i > 1)
+        for a, b, cut_off in tries:
+            start, end = lines[a][0], lines[b - 1][1]
+            if said := _decoded("base64", part[start:end], cut_off):
+                if a > i and sizes[i] >= SHORTEST_BASE64 and (alone := _decoded("base64", part[slice(*lines[i])], True)):
+                    yield *lines[i], alone
+                yield start, end, said
+                i = b
+                break
+        else:
+            for start, end in lines[i:stop]:
+                if end - start >= SHORTEST_BASE64 and (said := _decoded("base64", part[start:end], True)):
+                    yield start, end, said
+            i = stop
 
 
 class Layer:
@@ -121,12 +165,16 @@ class Layer:
                 start = stop
 
         for m in ENCODED.finditer(self.text):
-            if (said := _decoded(m.lastgroup, m[0])) and said != m[0]:
-                copy(done, m.start())
-                parts.append((size, *self.origin(*m.span()), False))
+            found = _blocks(m[0]) if m.lastgroup == "base64" else [(0, len(m[0]), _decoded(m.lastgroup, m[0]))]
+            for start, end, said in found:
+                if not said or said == m[0]:
+                    continue
+                start, end = m.start() + start, m.start() + end
+                copy(done, start)
+                parts.append((size, *self.origin(start, end), False))
                 texts.append(said)
                 size += len(said)
-                done = m.end()
+                done = end
         if not done:
             return None
         copy(done, len(self.text))

@@ -27,6 +27,18 @@ def test_secrets_inside_nested_layers():
         assert layer >= 1 and 9 <= start < end <= 9 + len(inner)
 
 
+def test_secrets_in_wrapped_base64():
+    filler = " ".join(hashlib.sha256(bytes([i])).hexdigest()[:9] for i in range(60))
+    for data in (gzip.compress(f"{filler} {SECRET} {filler}".encode()), f"{'x' * 40} {SECRET} {filler}".encode()):
+        whole = base64.b64encode(data).decode()
+        for width, line_end in ((64, "\n"), (76, "\r\n"), (76, "\n  ")):
+            block = line_end.join(whole[i:i + width] for i in range(0, len(whole), width))
+            for before, after in (("", ""), ("key: ", " end"), ("-----BEGIN DATA-----\n", "\n-----END DATA-----"),
+                                  ("averylongwordbeforetheblock\n", "\nword\n")):
+                found = [f for f in scan_text(before + block + after) if f[0] == "assign"]
+                assert [f[1:] for f in found] == [(len(before), len(before + block), 1)], (width, before)
+
+
 def test_plain_secrets_keep_their_places(spark, documents, odd_texts):
     assign = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
                         re.I | re.A)
