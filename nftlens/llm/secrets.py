@@ -44,8 +44,12 @@ LINE = re.compile(r"[A-Za-z0-9+/_=-]+")
 
 SHORTEST_BASE64 = 16
 
-#: What one encoded part may unpack to.  A larger one is not text but a bomb.
-MOST_UNPACKED = 64 << 20
+#: Of a part that unpacks to more bytes than this, stretches of this size are
+#: scanned in turn.  They overlap, so what lies across two of them is whole in one.
+STRETCH, OVERLAP = 16 << 20, 1 << 20
+
+#: Control characters and what stands for bytes that are no text.
+UNREADABLE = re.compile(r"[\x00-\x08\x0e-\x1f\x7f-\x84\x86-\x9f\ufffd\ud800-\udfff]")
 
 FOUND = T.ArrayType(T.StructType([
     T.StructField("kind", T.StringType()),
@@ -63,24 +67,58 @@ def secrets_in(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
-def _unpacked(data: bytes, cut_off: bool) -> bytes:
-    """Compressed data unpacked, anything else as it is."""
-    if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78" and len(data) > 6 and (data[0] * 256 + data[1]) % 31 == 0:
-        stream = zlib.decompressobj(47)
-    elif data[:3] == b"BZh":
-        stream = bz2.BZ2Decompressor()
-    else:
-        return data
-    out = stream.decompress(data, MOST_UNPACKED)
-    if not stream.eof and len(out) < MOST_UNPACKED and not cut_off:
-        raise EOFError
-    return out
-
-
-def _said(data: bytes) -> str | None:
-    """Bytes as text, or None if they aren't text."""
-    text = data.decode()
-    return text if text and all(c.isprintable() or c in "\t\n\r" for c in text) else None
+def _packed(data: bytes) -> bool:
+    return (data[:3] in (b"\x1f\x8b\x08", b"BZh")
+            or data[:1] == b"\x78" and len(data) > 6 and (data[0] * 256 + data[1]) % 31 == 0)
+
+
+def _unpacked(data: bytes, cut_off: bool) -> Iterator[bytes]:
+    """Compressed data unpacked, all members of it, in pieces; an error if it
+    is damaged or ends too early, unless ``cut_off``."""
+    while _packed(data):
+        bz = data[:3] == b"BZh"
+        stream = bz2.BZ2Decompressor() if bz else zlib.decompressobj(47)
+        while not stream.eof:
+            try:
+                piece = stream.decompress(data, OVERLAP)
+            except (OSError, zlib.error):
+                if cut_off:
+                    return
+                raise
+            data = b"" if bz else stream.unconsumed_tail
+            if piece:
+                yield piece
+            elif not stream.eof and not data and (not bz or stream.needs_input):
+                if cut_off:
+                    return
+                raise EOFError
+        data = stream.unused_data
+
+
+def _text(data: bytes) -> str | None:
+    """Bytes as text, or None if more than a tenth of it can't be read."""
+    text = data.decode("utf-8", "replace")
+    return text if text and len(UNREADABLE.findall(text)) * 10 <= len(text) else None
+
+
+def _unpacked_text(data: bytes, cut_off: bool) -> str | None:
+    """What compressed data says; of very long data, the passages with secrets."""
+    held, passages, long = bytearray(), {}, False
+
+    def scan() -> None:
+        text = held.decode("utf-8", "replace")
+        passages.update(dict.fromkeys(text[start:end] for _, start, end, _ in scan_text(text)))
+
+    for piece in _unpacked(data, cut_off):
+        held += piece
+        if len(held) >= STRETCH + OVERLAP:
+            long = True
+            scan()
+            del held[:-OVERLAP]
+    if not long:
+        return held.decode("utf-8", "replace") or None
+    scan()
+    return "\n \n".join(passages) or "\n"
 
 
 def _decoded(kind: str, part: str, cut_off: bool = False) -> str | None:
@@ -88,14 +126,18 @@ def _decoded(kind: str, part: str, cut_off: bool = False) -> str | None:
     that ends too early, the readable start counts only if ``cut_off``."""
     try:
         if kind == "url":
-            return bytes.fromhex(part.replace("%", "")).decode()
+            data = bytes.fromhex(part.replace("%", ""))
+            return _text(data) or _text(data.decode("latin-1").encode())
         if kind == "unicode":
             units = re.sub(r"\\x", r"\\u00", part).replace("\\u", "")
-            return bytes.fromhex(units).decode("utf-16-be")
+            return bytes.fromhex(units).decode("utf-16-be", "replace")
         body = "".join(part.split()).rstrip("=").translate({ord("-"): "+", ord("_"): "/"})
         data = base64.b64decode(body + "=" * (-len(body) % 4), validate=True)
-        return _said(_unpacked(data, cut_off))
-    except (ValueError, binascii.Error, zlib.error, OSError, EOFError):
+        try:
+            return _packed(data) and _unpacked_text(data, cut_off) or _text(data)
+        except (OSError, zlib.error):  # text may begin like compressed data
+            return _text(data)
+    except (ValueError, binascii.Error, EOFError):
         return None
 
 

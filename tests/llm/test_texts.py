@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import bz2
 import gzip
 import hashlib
 import re
@@ -39,6 +40,25 @@ def test_secrets_in_wrapped_base64():
                 assert [f[1:] for f in found] == [(len(before), len(before + block), 1)], (width, before)
 
 
+def test_secrets_in_odd_long_and_joined_layers(monkeypatch):
+    def kinds(data: bytes) -> list[str]:
+        return [f[0] for f in scan_text(f"see {base64.b64encode(data).decode()} there")]
+
+    for odd in ("\ufeff", "\u00a0", "\u00ad", "\f", "\U0001f469\u200d\U0001f4bb", "\x00"):
+        assert kinds(f"{odd} the key of the mill: {SECRET}".encode()) == ["assign"], odd
+    assert kinds(f"Schl\u00fcssel der alten M\u00fchle: {SECRET}".encode("latin-1")) == ["assign"]
+    assert kinds(f"x^2 is no packed data, {SECRET}".encode()) == ["assign"]
+    for pack in (gzip.compress, bz2.compress):
+        assert kinds(pack(b"first") + pack(SECRET.encode())) == ["assign"]
+        with monkeypatch.context() as small:
+            small.setattr("nftlens.llm.secrets.STRETCH", 5000)
+            small.setattr("nftlens.llm.secrets.OVERLAP", 500)
+            for before in range(5480, 5510, 5):
+                inner = base64.b64encode(SECRET.encode())
+                for said in (SECRET.encode(), inner):
+                    assert kinds(pack(b"-" * before + b" " + said + b" " + b"." * 20_000)) == ["assign"]
+
+
 def test_plain_secrets_keep_their_places(spark, documents, odd_texts):
     assign = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
                         re.I | re.A)
