@@ -23,15 +23,22 @@ _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 FORMATS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
     "date": rf"(?<![\d-]){_DATE}(?![\d-])",
+    "short date": r"(?<![\d./-])(?:[0-3]?\d\.[0-3]?\d\.|[0-3]?\d/[0-3]?\d/|[0-3]?\d-[0-3]?\d-)(?:18|19|20)\d\d(?![\d/-])",
     "ip": rf"(?<![\d.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\d)",
     "phone": r"(?<![\d+])(?:\+?1[ .-]?)?(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])[2-9]\d\d[ .-]\d{4}(?!\d)",
     "ssn": r"(?<![\d-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\d-])",
-    "card": r"(?<![\dA-Za-z])\d(?:[ -]?\d){12,18}(?![\dA-Za-z])",
+    # With a country code, then as written in Germany, France and Spain.
+    "abroad": r"(?<![\d+])(?:\+|00)[2-9]\d(?:(?: ?\(0\) ?| ?[/-] ?|[ .])?\d){6,13}(?!\d)",
+    "national": (r"(?<![\d.,+/-])(?:0[1-9](?:[ .-]?\d\d){4}|(?:\(0[1-9]\d{1,3}\) ?|0[1-9]\d{1,3} ?[ /-] ?)"
+                 r"\d{2,4}(?:[ -]?\d{2,3}){1,3}|[6-9]\d\d(?:(?:[ -]\d{3}){2}|(?:[ -]\d\d){3}))(?![ -]?\d)"),
+    "card": r"(?<![\dA-Za-z])\d(?:[ -]?\d){12,}+(?![A-Za-z])",
 }
+#: How cards print their number; other groupings count where none of these is valid.
+USUAL_CARD = r"^(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5})[ -]?$"
 ANY = "|".join(f"(?:{p})" for p in FORMATS.values())
 
 
-def permuted(value: Column, high: Column | int, low: Column | int, kind: str, key: str) -> Column:
+def permuted(value: Column, high: Column | int, low: Column | int, kind: str, key: str | Column) -> Column:
     """A keyed permutation of the integers below ``high * low``.
 
     The value is split into two digits of these bases.  Rounds add a keyed
@@ -40,7 +47,7 @@ def permuted(value: Column, high: Column | int, low: Column | int, kind: str, ke
     high, low = (x if isinstance(x, Column) else F.lit(x).cast("long") for x in (high, low))
 
     def hashed(digit: Column, step: Column) -> Column:
-        text = F.concat_ws("|", F.lit(key), F.lit(kind), step, digit)
+        text = F.concat_ws("|", key if isinstance(key, Column) else F.lit(key), F.lit(kind), step, digit)
         return F.conv(F.substring(F.sha2(text, 256), 1, 15), 16, 10).cast("long")
 
     def turn(s: Column, i: Column) -> Column:
@@ -98,6 +105,25 @@ def _date(found: Column, key: str) -> Column:
         F.date_add(first, day.cast("int")).cast("string"))
 
 
+def _short_date(found: Column, key: str) -> Column:
+    """Day, month and year, or month, day and year where only that is a date."""
+    parts = F.split(found, "[./-]")
+    first, second, year = (F.get(parts, i) for i in range(3))
+    day_first = second.cast("int") <= 12
+    iso = F.concat_ws("-", year, F.lpad(F.when(day_first, second).otherwise(first), 2, "0"),
+                      F.lpad(F.when(day_first, first).otherwise(second), 2, "0"))
+
+    def written(new: Column) -> Column:
+        month, day = F.substring(new, 6, 2), F.substring(new, 9, 2)
+        text = F.call_function("concat_ws", F.regexp_extract(found, "[./-]", 0), F.when(day_first, day).otherwise(month),
+                           F.when(day_first, month).otherwise(day), F.substring(new, 1, 4))
+        padded = (F.length(first) == 2) & (F.length(second) == 2)
+        return F.when(padded, text).otherwise(F.regexp_replace(text, r"\b0", ""))
+
+    return F.when(F.try_to_date(iso, "yyyy-MM-dd").isNull(), found).otherwise(
+        let(let(iso, lambda d: _date(d, key)), written))
+
+
 def _ip(found: Column, key: str) -> Column:
     value = F.aggregate(F.split(found, r"\."), F.lit(0).cast("long"), lambda a, x: a * 256 + x.cast("long"))
     return let(permuted(value, 65536, 65536, "ip", key), lambda v: F.concat_ws(".", *[
@@ -115,6 +141,19 @@ def _phone(found: Column, key: str) -> Column:
     return _refilled(found, F.concat(digits.substr(F.lit(1), F.length(digits) - 10), new))
 
 
+def _other_phone(found: Column, key: str, kept: int) -> Column:
+    """The first digits, with the country or the kind of network, stay."""
+    spoken = F.regexp_replace(found, r"^00", "+")
+    digits = _digits(spoken)
+    n = F.length(digits) - kept
+    half = F.pow(F.lit(10.0), F.floor(n / 2)).cast("long")
+    rest = F.pow(F.lit(10.0), n - F.floor(n / 2)).cast("long")
+    own = permuted(digits.substr(F.lit(kept + 1), n), rest, half, "phone", F.concat_ws("|", F.lit(key), F.substring(digits, 1, kept)))
+    new = F.concat(F.substring(digits, 1, kept), F.lpad(own.cast("string"), n, F.lit("0")))
+    return F.when(found.startswith("00"), F.concat(F.lit("00"), _refilled(F.substring(found, 3, 99), new))
+                  ).otherwise(_refilled(found, new))
+
+
 def _ssn(found: Column, key: str) -> Column:
     """898 areas (001 to 899 without 666), 99 groups and 9,999 serial numbers."""
     area = F.substring(found, 1, 3).cast("long")
@@ -139,12 +178,56 @@ def _card(found: Column, key: str) -> Column:
     return F.when(F.call_function("luhn_check", digits), _refilled(found, new)).otherwise(found)
 
 
+def _card_places(pieces: Column) -> Column:
+    """(first piece, number of pieces, text) of the valid card numbers in a run
+    of digit groups, none over another."""
+
+    def valid(text: Column) -> Column:
+        return let(_digits(text), lambda d: F.length(d).between(13, 19) & F.call_function("luhn_check", d))
+
+    def from_piece(i: Column) -> Column:
+        sizes = F.sequence(F.least(F.lit(19), F.size(pieces) - i + 1), F.lit(1), F.lit(-1))
+        return F.filter(F.transform(sizes, lambda k: F.struct(
+            i.alias("i"), k.alias("k"), F.array_join(F.slice(pieces, i, k), "").alias("text"))),
+            lambda s: valid(s["text"]))
+
+    def apart(places: Column) -> Column:
+        return F.aggregate(places, F.slice(places, 1, 0), lambda kept, s: F.when(
+            (F.size(kept) == 0) | (s["i"] >= F.element_at(kept, -1)["i"] + F.element_at(kept, -1)["k"]),
+            F.array_append(kept, s)).otherwise(kept))
+
+    found = F.flatten(F.transform(F.sequence(F.lit(1), F.size(pieces)), from_piece))
+    return let(found, lambda all_: let(F.filter(all_, lambda s: s["text"].rlike(USUAL_CARD)), lambda usual: let(
+        F.when(F.size(usual) > 0, usual).otherwise(all_), apart)))
+
+
+def _pieces(found: Column) -> Column:
+    """Digit groups with the separator that follows them."""
+    return F.split(found, "(?<=[ -])")
+
+
+def _cards(found: Column, key: str) -> Column:
+    """A run of digit groups with its card numbers replaced."""
+
+    def joined(pieces: Column, places: Column) -> Column:
+        return F.aggregate(
+            places, F.struct(F.lit("").alias("out"), F.lit(1).alias("at")),
+            lambda a, s: F.struct(
+                F.concat(a["out"], F.array_join(F.slice(pieces, a["at"], s["i"] - a["at"]), ""),
+                         _card(s["text"], key)).alias("out"), (s["i"] + s["k"]).alias("at")),
+            lambda a: F.concat(a["out"], F.array_join(F.slice(pieces, a["at"], F.size(pieces)), "")))
+
+    return let(_pieces(found), lambda p: let(_card_places(p), lambda places: joined(p, places)))
+
+
 def pseudonym(found: Column, key: str) -> Column:
     """The pseudonym of a value in one of the formats."""
     whole = {kind: found.rlike(f"^(?:{pattern})$") for kind, pattern in FORMATS.items()}
     return (F.when(whole["email"], _email(found, key)).when(whole["date"], _date(found, key))
+            .when(whole["short date"], _short_date(found, key))
             .when(whole["ip"], _ip(found, key)).when(whole["phone"], _phone(found, key))
-            .when(whole["ssn"], _ssn(found, key)).when(whole["card"], _card(found, key))
+            .when(whole["abroad"], _other_phone(found, key, 3)).when(whole["national"], _other_phone(found, key, 2))
+            .when(whole["ssn"], _ssn(found, key)).when(whole["card"], _cards(found, key))
             .otherwise(found))
 
 
@@ -164,5 +247,8 @@ def pseudonymize(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame
         F.array_join(F.transform("_found", lambda x, i: F.concat(F.get(b, i), pseudonym(x, key))), ""),
         F.element_at(b, -1)))
     text = F.when(F.size("_found") > 0, replaced).otherwise(F.col(text_col)).alias(text_col)
+    # A run of digit groups may hold more than one card number.
+    more = F.aggregate("_found", F.lit(0), lambda n, x: n + F.when(
+        x.rlike(r"^(?:\d[ -]?){20,}$"), F.greatest(F.size(_card_places(_pieces(x))), F.lit(1)) - 1).otherwise(0))
     return found.select(*[text if c == text_col else F.col(c) for c in given],
-                        F.greatest(F.size("_found"), F.lit(0)).cast("long").alias("n_personal"))
+                        F.when(F.size("_found") > 0, F.size("_found") + more).otherwise(0).cast("long").alias("n_personal"))

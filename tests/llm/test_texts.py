@@ -94,6 +94,25 @@ def test_pseudonyms_keep_formats_and_links(spark, odd_texts):
     assert odd == {r.n_words: r.text for r in odd_texts.collect()}
 
 
+def test_pseudonyms_of_cards_among_numbers_and_of_local_formats(spark):
+    # Made-up personal data.
+    card = "4465758382889437"
+    spaced = "4465 7583 8288 9437"
+    texts = [card, f"{card} 123", f"12 {card}", f"1234 {spaced} 77", f"{card} 4041894974608795", "31.12.1999",
+             "1999-12-31", "12/31/1999", "3/4/1999", "+49 30 901820", "0049 30 901820", "030 901820", "(030) 90 18 20",
+             "01 23 45 67 89", "612 345 678", "+34 612 34 56 78"]
+    docs = spark.createDataFrame([(i, f"x {t}, y") for i, t in enumerate(texts)], "doc_id long, text string")
+    rows = {texts[r.doc_id]: (r.text[2:-3], r.n_personal) for r in pseudonymize(docs, "key").collect()}
+    new = rows[card][0]
+    assert new != card and rows[f"{card} 123"][0] == f"{new} 123" and rows[f"12 {card}"][0] == f"12 {new}"
+    assert rows[f"1234 {spaced} 77"][0] == f"1234 {new[:4]} {new[4:8]} {new[8:12]} {new[12:]} 77"
+    assert rows[f"{card} 4041894974608795"][0].startswith(f"{new} ") and rows[f"{card} 4041894974608795"][1] == 2
+    year, month, day = rows["1999-12-31"][0].split("-")
+    assert rows["31.12.1999"][0] == f"{day}.{month}.{year}" and rows["12/31/1999"][0] == f"{month}/{day}/{year}"
+    assert rows["+49 30 901820"][0][1:] == rows["0049 30 901820"][0][2:]
+    assert all(new != old and n >= 1 for old, (new, n) in rows.items()), rows
+
+
 def test_archives_round_trip_in_small_ranges(spark, tmp_path):
     nested = gzip.compress(b"WARC is only a word here").decode("latin-1")
     rows = [(5, "http://a/", "same"), (3, "http://b/\r\n", "same"), (3, "http://b/", "same"), (7, None, None),
