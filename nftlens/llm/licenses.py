@@ -6,20 +6,26 @@ cut into overlapping windows of the same widths; one of them lies wholly
 inside any occurrence of the template.  Windows that agree in a band of their
 MinHash signatures retrieve the template, and the share of the template's
 shingles around that place decides.
+
+Full license texts lie in ``license_texts``, named by SPDX identifier.  Short
+wordings ("under the MIT License") are looked up word for word.
 """
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from functools import lru_cache
+from itertools import product
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from nftlens.llm.arrow_text import mix, ngrams, slices, words
+from nftlens.llm.arrow_text import mix, ngrams, slices, utf8_buffer, words
 from nftlens.session import ship_package
 
 SHINGLE = 5
@@ -62,6 +68,75 @@ TEMPLATES: Mapping[str, str] = {
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
 }
 
+def _versions(name: str, short: str, version: str) -> list[str]:
+    """How a version of a GNU license is written."""
+    major = version.removesuffix(".0")
+    return [f"{n} {v}" for n in (name, f"{name} {short}", f"GNU {short}", short)
+            for v in (f"version {major}", f"version {version}", f"v{major}", f"v{version}", major, version)] + [
+        f"version {major} of the {name}", f"version {version} of the {name}", f"{short}v{major}", f"{short}v{version}"]
+
+
+def _commons(short: str, long: str) -> list[str]:
+    """How a Creative Commons license of version 4.0 is written."""
+    return [f"CC {short} 4.0", f"Creative Commons {short} 4.0", f"Creative Commons {long} 4.0",
+            f"Creative Commons {long} 4.0 International", f"Creative Commons {long} 4.0 International License"]
+
+
+#: What texts call a license, by SPDX identifier.
+NAMES: Mapping[str, list[str]] = {
+    "MIT": ["MIT", "MIT License", "MIT Licence", "Expat License"],
+    "ISC": ["ISC", "ISC License"],
+    "Zlib": ["Zlib", "zlib License"],
+    "0BSD": ["0BSD", "Zero-Clause BSD License"],
+    "BSD-2-Clause": ["BSD-2-Clause", "BSD 2-Clause License", "2-Clause BSD License", "Simplified BSD License",
+                     "FreeBSD License"],
+    "BSD-3-Clause": ["BSD-3-Clause", "BSD 3-Clause License", "3-Clause BSD License", "New BSD License",
+                     "Modified BSD License", "Revised BSD License"],
+    "BSD": ["BSD License", "BSD-style License"],
+    "Apache-2.0": ["Apache-2.0", "Apache 2.0 License", "Apache License 2.0", "Apache License v2.0",
+                   "Apache License Version 2.0", "Apache License v2", "Apache 2 License", "Apache License Version 2"],
+    "BSL-1.0": ["BSL-1.0", "Boost Software License", "Boost Software License Version 1.0"],
+    "MPL-2.0": ["MPL-2.0", "MPL v2.0", "Mozilla Public License 2.0", "Mozilla Public License v. 2.0",
+                "Mozilla Public License v2.0", "Mozilla Public License Version 2.0"],
+    "EPL-1.0": ["EPL-1.0", "Eclipse Public License 1.0", "Eclipse Public License v1.0", "Eclipse Public License v 1.0",
+                "Eclipse Public License Version 1.0"],
+    "EPL-2.0": ["EPL-2.0", "Eclipse Public License 2.0", "Eclipse Public License v2.0", "Eclipse Public License v. 2.0",
+                "Eclipse Public License Version 2.0"],
+    "GPL-2.0": _versions("GNU General Public License", "GPL", "2.0"),
+    "GPL-3.0": _versions("GNU General Public License", "GPL", "3.0"),
+    "LGPL-2.1": _versions("GNU Lesser General Public License", "LGPL", "2.1"),
+    "LGPL-3.0": _versions("GNU Lesser General Public License", "LGPL", "3.0"),
+    "AGPL-3.0": _versions("GNU Affero General Public License", "AGPL", "3.0"),
+    "GPL": ["GNU General Public License", "GNU GPL"],
+    "LGPL": ["GNU Lesser General Public License", "GNU LGPL"],
+    "AGPL": ["GNU Affero General Public License", "GNU AGPL"],
+    "Unlicense": ["Unlicense", "The Unlicense"],
+    "CC0-1.0": ["CC0", "CC0 1.0", "CC0 1.0 Universal", "Creative Commons Zero", "Creative Commons CC0 License"],
+    "CC-BY-4.0": _commons("BY", "Attribution"),
+    "CC-BY-SA-4.0": _commons("BY-SA", "Attribution-ShareAlike"),
+    "CC-BY-NC-4.0": _commons("BY-NC", "Attribution-NonCommercial"),
+    "CC-BY-ND-4.0": _commons("BY-ND", "Attribution-NoDerivatives"),
+    "CC-BY-NC-SA-4.0": _commons("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+    "CC-BY-NC-ND-4.0": _commons("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+}
+GRANTS = ("licensed", "released", "distributed", "available", "published", "provided", "issued", "shared")
+LINKS = ("under", "under the", "under a", "under the terms of", "under the terms of the", "under terms of the")
+
+
+def wordings() -> list[tuple[str, str]]:
+    """(SPDX identifier, wording) of short notices.  A name of one word needs
+    more before it than "under", which may speak of something else."""
+    return [(spdx, text) for spdx, names in NAMES.items() for name in names for text in (
+        f"SPDX-License-Identifier {name}", *(f"{grant} {link} {name}" for grant, link in product(GRANTS, LINKS)),
+        *(f"{link} {name}" for link in LINKS if " " in name))]
+
+
+def license_texts() -> dict[str, str]:
+    """Full texts as templates."""
+    return {f"{file.stem} (text)": file.read_text("utf-8")
+            for file in sorted((Path(__file__).parent / "license_texts").glob("*.txt"))}
+
+
 FOUND = T.ArrayType(T.StructType([
     T.StructField("template", T.StringType()),
     T.StructField("containment", T.DoubleType()),
@@ -94,39 +169,73 @@ def band_keys(least: np.ndarray, width: int) -> np.ndarray:
     return keys
 
 
+class Wordings:
+    """Short notices, found word for word."""
+
+    def __init__(self, texts: list[tuple[str, str]]):
+        self.names: dict[bytes, str] = {}
+        self.first = np.zeros(1 << KNOWN_BITS, bool)
+        data, bounds = utf8_buffer(pa.array([text for _, text in texts], pa.string()))
+        hashes, _, at = words(data, bounds)
+        for i, (name, _) in enumerate(texts):
+            own = hashes[at[i]:at[i + 1]]
+            if len(own):
+                self.names.setdefault(own.tobytes(), name)
+                self.first[own[0] >> np.uint64(64 - KNOWN_BITS)] = True
+        self.sizes = sorted({len(key) // 8 for key in self.names}, reverse=True)
+
+    def matches(self, hashes: np.ndarray) -> list[tuple[str, float, int, int]]:
+        """(name, 1.0, first and last word) of all notices, the longest each."""
+        found, done = [], 0
+        for at in np.flatnonzero(self.first[hashes >> np.uint64(64 - KNOWN_BITS)]).tolist():
+            if at < done or not self.sizes:
+                continue
+            longest = hashes[at:at + self.sizes[0]].tobytes()
+            for size in self.sizes:
+                if 8 * size <= len(longest) and (name := self.names.get(longest[:8 * size])):
+                    done = at + size
+                    found.append((name, 1.0, at, done - 1))
+                    break
+        return found
+
+
 class Catalogue:
     """Templates by the band keys of all their windows."""
 
     def __init__(self, templates: tuple[tuple[str, str], ...]):
         self.names = [name for name, _ in templates]
         self.grams: list[np.ndarray] = []
+        #: Place of each shingle in its template, -1 if it has several.
+        self.order: list[np.ndarray] = []
         places: dict[int, set[int]] = defaultdict(set)
-        self.widths: set[int] = set()
+        #: By width, rules most keys out before the search among all.
+        self.known: dict[int, np.ndarray] = {}
         texts = pa.array([text for _, text in templates], pa.string())
         for _, data, bounds in slices(texts, 1 << 40):
             hashes, _, at = words(data, bounds)
             for i in range(len(bounds) - 1):
                 grams = ngrams(hashes[at[i]:at[i + 1]], SHINGLE)
-                self.grams.append(np.unique(grams))
+                own, first, count = np.unique(grams, return_index=True, return_counts=True)
+                self.grams.append(own)
+                self.order.append(np.where(count == 1, first, -1))
                 if not len(grams):
                     continue
-                width = window_width(len(grams))
-                self.widths.add(width)
-                views = np.lib.stride_tricks.sliding_window_view(permuted(grams), width, axis=1).min(axis=2)
-                for key in np.unique(band_keys(views, width)).tolist():
+                width, views, size = window_width(len(grams)), permuted(grams), 1
+                while size < width:
+                    views, size = np.minimum(views[:, :-size], views[:, size:]), 2 * size
+                keys = np.unique(band_keys(views, width))
+                self.known.setdefault(width, np.zeros(1 << KNOWN_BITS, bool))[keys >> np.uint64(64 - KNOWN_BITS)] = True
+                for key in keys.tolist():
                     places[key].add(i)
         self.places = dict(places)
-        self.keys = np.sort(np.fromiter(places, np.uint64, len(places)))
-        #: Rules most keys out before the search among all.
-        self.known = np.zeros(1 << KNOWN_BITS, bool)
-        self.known[self.keys >> np.uint64(64 - KNOWN_BITS)] = True
+        self.widths = set(self.known)
 
     def candidates(self, grams: np.ndarray) -> set[tuple[int, int, int]]:
         """(template, first and last shingle) of the windows that retrieve one."""
         found = set()
         #: Least hashes of neighbouring stretches of ``size`` shingles.
         least, size = permuted(grams), 1
-        while self.keys.size and least.shape[1] and 2 * size <= 2 * max(self.widths):
+        while self.widths and least.shape[1] and 2 * size <= 2 * max(self.widths):
             if size == 1 and 1 in self.widths:  # a single shingle: one band says it all
                 found |= self._looked_up(band_keys(least[:BAND_SIZE], 1), 1, 1)
             if 2 * size in self.widths:  # windows of two stretches begin at each stretch
@@ -136,63 +245,88 @@ class Catalogue:
         return found
 
     def _looked_up(self, keys: np.ndarray, width: int, stride: int) -> set[tuple[int, int, int]]:
-        band, window = np.nonzero(self.known[keys >> np.uint64(64 - KNOWN_BITS)])
+        band, window = np.nonzero(self.known[width][keys >> np.uint64(64 - KNOWN_BITS)])
         return {(t, w * stride, w * stride + width)
                 for key, w in zip(keys[band, window].tolist(), window.tolist())
                 for t in self.places.get(key, ())}
 
     def matches(self, grams: np.ndarray, containment: float) -> list[tuple[str, float, int, int]]:
-        """(template, containment, first and last word) in a text, best place each."""
-        best: dict[int, tuple[float, int, int]] = {}
-        for t, first, last in sorted(self.candidates(grams)):
+        """(template, containment, first and last word) of all places in a text."""
+        found = []
+        for t in {t for t, _, _ in self.candidates(grams)}:
             own = self.grams[t]
-            low = max(0, first - 2 * len(own))
-            near = grams[low:last + 2 * len(own)]
-            inside = np.flatnonzero(np.isin(near, own))
-            if not len(inside):
-                continue
-            share = len(np.unique(near[inside])) / len(own)
-            if share >= containment and share > best.get(t, (0.0,))[0]:
-                best[t] = (share, low + int(inside[0]), low + int(inside[-1]) + SHINGLE - 1)
-        return sorted((self.names[t], *b) for t, b in best.items())
+            which = np.minimum(np.searchsorted(own, grams), len(own) - 1)
+            hits = np.flatnonzero(own[which] == grams)
+            which = which[hits]
+            # A new place begins after a long gap, and where the template begins anew.
+            new = np.diff(hits, prepend=hits[:1]) > 2 * len(own) + SHINGLE
+            clear = np.flatnonzero(self.order[t][which] >= 0)
+            step = np.diff(self.order[t][which[clear]])
+            new[clear[1:][(step == 0) | (step < -len(own) / 2)]] = True
+            for place in np.split(np.arange(len(hits)), np.flatnonzero(new)):
+                if len(place) and (share := len(np.unique(which[place])) / len(own)) >= containment:
+                    found.append((self.names[t], share, int(hits[place[0]]), int(hits[place[-1]]) + SHINGLE - 1))
+        return found
+
+
+def best_readings(found: list[tuple[str, float, int, int]]) -> list[tuple[str, float, int, int]]:
+    """Places by template and position, without those that lie for the most part
+    in another of which more words agree: licenses share passages, and long
+    notices hold short ones."""
+    kept: list[tuple[str, float, int, int]] = []
+    for place in sorted(found, key=lambda m: (-m[1] * (m[3] - m[2] + 1), m)):
+        _, _, first, last = place
+        if all(2 * (min(last, k[3]) - max(first, k[2]) + 1) <= last - first + 1 for k in kept):
+            kept.append(place)
+    return sorted(kept, key=lambda m: (m[0], m[2]))
 
 
 @lru_cache(maxsize=2)
-def _catalogue(templates: tuple[tuple[str, str], ...]) -> Catalogue:
-    return Catalogue(templates)
+def _catalogue(templates: tuple[tuple[str, str], ...], usual: bool) -> tuple[Catalogue, Wordings]:
+    short = [(name, text) for name, text in templates if len(re.findall(r"[^\W_]+", text)) < SHINGLE]
+    return Catalogue(templates), Wordings(short + wordings() * usual)
 
 
-def find_licenses(docs: DataFrame, templates: Mapping[str, str] = TEMPLATES, id_col: str = "doc_id",
+def find_licenses(docs: DataFrame, templates: Mapping[str, str] | None = None, id_col: str = "doc_id",
                   text_col: str = "text", containment: float = CONTAINMENT) -> DataFrame:
     """``id_col`` and ``licenses`` for every row of ``docs``.
 
     ``licenses`` has (template, containment, first_word, last_word) for each
-    template of which at least ``containment`` of the distinct shingles stand
-    together in the text, by name; words count from 0.  Templates of fewer than
-    five words match nothing.  Null and empty texts have no licenses; repeated
+    place where at least ``containment`` of the distinct shingles of a template
+    stand together, by name; words count from 0.  Without ``templates``, these are
+    the full license texts, the usual notices and all short wordings.  Templates
+    of fewer than five words are found word for word.  Null and empty texts have no licenses; repeated
     rows and repeated or null ids are scanned row by row; other columns are
     ignored.
     """
     ship_package(docs.sparkSession)
-    narrow, given = docs.select(id_col, text_col), tuple(templates.items())
+    usual = templates is None
+    narrow = docs.select(id_col, text_col)
+    given = tuple((TEMPLATES | license_texts() if usual else templates).items())
     schema = T.StructType([narrow.schema[0], T.StructField("licenses", FOUND)])
     kind = pa.list_(pa.struct([("template", pa.string()), ("containment", pa.float64()),
                                ("first_word", pa.int64()), ("last_word", pa.int64())]))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        catalogue = _catalogue(given)
+        catalogue, short = _catalogue(given, usual)
         for batch in batches:
             rows: list[list[dict]] = []
             for _, data, bounds in slices(batch.column(1), STRETCH):
                 hashes, _, at = words(data, bounds)
                 windows = catalogue.candidates(ngrams(hashes, SHINGLE))
                 ends = np.array([(first, last - 1) for _, first, last in windows], np.int64)
-                texts = np.unique(np.searchsorted(at, ends, side="right") - 1)
+                texts = set((np.searchsorted(at, ends, side="right") - 1).ravel().tolist())
+                places: dict[int, list] = defaultdict(list)
+                for name, share, first, last in short.matches(hashes):
+                    i = int(np.searchsorted(at, first, side="right")) - 1
+                    if last < at[i + 1]:
+                        places[i].append((name, share, first - int(at[i]), last - int(at[i])))
                 found: list[list[dict]] = [[] for _ in range(len(bounds) - 1)]
-                for i in texts:
-                    own = ngrams(hashes[at[i]:at[i + 1]], SHINGLE)
+                for i in texts | set(places):
+                    if i in texts:
+                        places[i] += catalogue.matches(ngrams(hashes[at[i]:at[i + 1]], SHINGLE), containment)
                     found[i] = [dict(zip(("template", "containment", "first_word", "last_word"), m))
-                                for m in catalogue.matches(own, containment)]
+                                for m in best_readings(places[i])]
                 rows += found
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, kind)], names=schema.names)
 

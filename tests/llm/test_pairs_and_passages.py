@@ -10,7 +10,7 @@ import pytest
 
 from nftlens.llm import near_duplicates
 from nftlens.llm.decontamination import drop_contaminated, find_contamination
-from nftlens.llm.licenses import TEMPLATES, find_licenses
+from nftlens.llm.licenses import TEMPLATES, find_licenses, license_texts
 from nftlens.llm.near_duplicates import keep_one_of_each, near_duplicate_classes
 
 WORDS = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -97,3 +97,24 @@ def test_licenses_are_found_where_they_stand(spark, odd_texts):
         assert name in rows[i]
     assert rows[99] == ["MIT (permission notice)"] and rows[98] == []
     assert all(not r.licenses for r in find_licenses(odd_texts).collect())
+
+
+def test_licenses_by_full_text_short_wording_and_every_place(spark):
+    # Made-up surroundings.
+    full = license_texts()
+    short = {"Licensed under the MIT License": "MIT", "released under the BSD 3-Clause License": "BSD-3-Clause",
+             "SPDX-License-Identifier: ISC": "ISC", "under the GNU Lesser General Public License v2.1": "LGPL-2.1",
+             "distributed under AGPLv3": "AGPL-3.0", "available under the Eclipse Public License 2.0": "EPL-2.0",
+             "under CC0 1.0": "CC0-1.0", "licensed under GPL-2.0": "GPL-2.0"}
+    header = TEMPLATES["Apache-2.0 (file header)"]
+    texts = [*(f"one two {t} three" for t in [*full.values(), *short]), f"{header} between {header} {header}",
+             "Licensed under the MIT License. " * 3]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = [r.licenses for r in find_licenses(docs).orderBy("doc_id").collect()]
+    for name, found in zip([*full, *short.values()], rows):
+        assert name in [x.template for x in found], (name, found)
+        assert len({x.template.split(" ")[0] for x in found}) == 1, (name, found)
+    assert [x.template for x in rows[-2]] == ["Apache-2.0 (file header)"] * 3
+    assert [(x.template, x.first_word, x.last_word) for x in rows[-1]] == [("MIT", i, i + 4) for i in (0, 5, 10)]
+    only = find_licenses(docs, {"short": "MIT License"}).where("size(licenses) = 3").count()
+    assert only == 1
