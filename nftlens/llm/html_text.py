@@ -10,6 +10,7 @@ the nearest decided neighbours.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -28,7 +29,7 @@ BLOCKS = frozenset(
 #: Elements whose content is never shown as text.
 HIDDEN = frozenset("script style noscript template svg math iframe object canvas audio video head title".split())
 #: Elements of page furniture.
-FURNITURE = frozenset("nav footer aside form menu dialog button select option textarea label".split())
+FURNITURE = frozenset("nav footer aside menu dialog button select option textarea label".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Words in a class or id that mark page furniture.
 MARKS = re.compile(
@@ -46,10 +47,17 @@ STOP_WORDS = frozenset(
     "le la les un une des du de et est dans que qui pour pas sur au avec ce il sont plus par ne se "
     "el los las y en que es por con para una del al lo como más pero sus se no su".split())
 
+SENTENCE_END = re.compile(r"[.!?…。！？।؟][\"'”»)\]]*$")
+
 MOST_LINKS = 0.2
 SHORT, LONG = 70, 200
 FEW_STOPS, MANY_STOPS = 0.10, 0.25
 
+#: A mark on so much of a page's text says nothing there; "comments" alone needs more than "comments-open".
+MOST_TEXT, ALL_TEXT = 0.5, 0.9
+#: The mark of a form, which some pages put around everything.
+FORM = "<form>"
+
 
 @dataclass
 class Block:
@@ -57,6 +65,7 @@ class Block:
     linked: int = 0
     furniture: bool = False
     article: bool = False
+    marks: frozenset[str] = frozenset()
     text: str = ""
 
 
@@ -67,8 +76,8 @@ class Blocks(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
         self.block = Block()
-        #: Open elements: (tag, hidden, furniture, article).
-        self.open: list[tuple[str, bool, bool, bool]] = [("", False, False, False)]
+        #: Open elements: (tag, hidden, furniture, article, marks).
+        self.open: list[tuple[str, bool, bool, bool, frozenset[str]]] = [("", False, False, False, frozenset())]
         self.links = 0
 
     def cut(self) -> None:
@@ -76,8 +85,8 @@ class Blocks(HTMLParser):
             self.block.text = " ".join("".join(self.block.parts).split())
             if self.block.text:
                 self.blocks.append(self.block)
-        _, _, furniture, article = self.open[-1]
-        self.block = Block(furniture=furniture, article=article)
+        _, _, furniture, article, marks = self.open[-1]
+        self.block = Block(furniture=furniture, article=article, marks=marks)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "a":
@@ -88,14 +97,16 @@ class Blocks(HTMLParser):
             return
         if tag in ("p", "li", "td", "th", "dt", "dd") and self.open[-1][0] == tag:
             self.open.pop()  # these end where the next one starts
-        _, hidden, furniture, article = self.open[-1]
-        marks = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
+        _, hidden, furniture, article, marks = self.open[-1]
+        names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
+        if tag == "form":
+            marks |= {FORM}
+        if tag not in ("html", "body") and MARKS.search(names):
+            marks |= {name for name in names.lower().split() if MARKS.search(name)}
         page_header = tag == "header" and not article
         inside = tag in ("article", "main")
         self.open.append((tag, hidden or tag in HIDDEN,
-                          furniture or tag in FURNITURE or page_header
-                          or tag not in ("html", "body") and bool(MARKS.search(marks)),
-                          article or inside))
+                          furniture or tag in FURNITURE or page_header, article or inside, marks))
         if tag in BLOCKS:
             self.links = 0
             self.cut()
@@ -118,8 +129,47 @@ class Blocks(HTMLParser):
                 self.block.linked += len(data)
 
 
-def verdict(block: Block) -> bool | None:
-    """Whether a block alone is main text; None if it can't be told."""
+def apply_marks(blocks: list[Block]) -> None:
+    """Marks make furniture of what they stand on, but for those on most of the
+    page's text: they name a layout or a state, as "no-sidebar" does."""
+    texts = [b for b in blocks if not b.furniture]
+    texts = [b for b in texts if b.article] or texts
+    sizes: Counter[str] = Counter()
+    for block in texts:
+        for mark in block.marks:
+            sizes[mark] += len(block.text) - min(block.linked, len(block.text))
+    whole = sum(len(b.text) - min(b.linked, len(b.text)) for b in texts)
+    empty = [mark for mark, size in sizes.items()
+             if size > whole * (ALL_TEXT if MARKS.fullmatch(mark) else MOST_TEXT)]
+
+    def counts(mark: str) -> bool:
+        if mark in empty:
+            return False
+        for known in empty:  # "x-widget-menu" still says menu where "x-widget" says nothing
+            mark = mark.removeprefix(known)
+        return mark == FORM or bool(MARKS.search(mark))
+
+    furniture = {mark for block in blocks for mark in block.marks}
+    furniture = {mark for mark in furniture if counts(mark)}
+    for block in blocks:
+        block.furniture = block.furniture or not furniture.isdisjoint(block.marks)
+
+
+def stop_words(text: str) -> tuple[int, int]:
+    """How many words of a text are stop words, and how many there are."""
+    words = [w.strip(".,;:!?\"'()").lower() for w in text.split()]
+    return sum(w in STOP_WORDS for w in words), len(words)
+
+
+def known_language(blocks: list[Block]) -> bool:
+    """Whether the stop words fit the text of a page."""
+    found = [stop_words(b.text) for b in blocks if not b.furniture and len(b.text) >= SHORT]
+    return sum(n for n, _ in found) >= FEW_STOPS * sum(n for _, n in found)
+
+
+def verdict(block: Block, known: bool) -> bool | None:
+    """Whether a block alone is main text; None if it can't be told.  Stop words
+    count only in a ``known`` language; elsewhere long blocks and sentences are text."""
     size = len(block.text)
     if block.furniture:
         return False
@@ -129,11 +179,12 @@ def verdict(block: Block) -> bool | None:
         return None
     if block.article:
         return True
-    words = [w.strip(".,;:!?\"'()").lower() for w in block.text.split()]
-    stops = sum(w in STOP_WORDS for w in words) / len(words)
-    if stops >= MANY_STOPS and size >= SHORT:
+    if not known:
+        return True if size >= LONG or SENTENCE_END.search(block.text) else None
+    stops, n = stop_words(block.text)
+    if stops >= MANY_STOPS * n:
         return True
-    return False if stops < FEW_STOPS and size >= LONG else None
+    return False if stops < FEW_STOPS * n and size >= LONG else None
 
 
 def main_text(html: str) -> str:
@@ -143,7 +194,9 @@ def main_text(html: str) -> str:
     parser.close()
     parser.cut()
     blocks = parser.blocks
-    first = [verdict(b) for b in blocks]
+    apply_marks(blocks)
+    known = all(b.article or b.furniture for b in blocks) or known_language(blocks)
+    first = [verdict(b, known) for b in blocks]
     before, last = [], None
     for v in first:
         last = v if v is not None else last

@@ -150,3 +150,21 @@ def test_main_text_leaves_furniture_out(spark):
                                   "page_id long, url string, html string")
     assert sorted((r.page_id, r.n_chars) for r in extract_text(pages).collect()) == [
         (1, 0), (2, len(want)), (2, len(want)), (3, 0)]
+
+
+def test_main_text_survives_marked_wrappers_and_other_languages():
+    # Made-up pages.
+    one = "The river rose in the night and the mill by the bridge stood in water for nine days and nights."
+    two = "It was the worst flood that the people of the town had seen, and they marked its height on a wall."
+    page = ("<body>{}<nav><a href=/>Home</a></nav><p>" + one + "</p><p>" + two + "</p>"
+            "<div class='sidebar'><p>This is the list of the news that the town has for you in the week to come.</p></div>"
+            "{}<footer>The town</footer></body>")
+    for name in ("site no-sidebar", "content-with-sidebar", "elementor-widget", "post comments-open"):
+        assert main_text(page.format(f"<div class='{name}'>", "</div>")) == f"{one} {two}", name
+    assert main_text(page.format("<form action=/>", "</form>")) == f"{one} {two}"
+    widgets = "".join(f"<div class='x-widget x-widget-{k}'><p>{t}</p></div>" for k, t in (
+        ("text", one), ("text", two), ("menu", "This is the menu of the site and it is on all of the pages that we have.")))
+    assert main_text(f"<body>{widgets}</body>") == f"{one} {two}"
+    polish = "Rzeka wezbrała nocą, a młyn przy moście stał przez dziewięć dni pod wodą, czego nikt nie pamiętał. " * 3
+    other = f"<body><nav><a href=/>Start</a></nav><div><p>{polish}</p></div><footer>Miasto</footer></body>"
+    assert main_text(other) == polish.strip()
