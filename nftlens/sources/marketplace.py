@@ -6,10 +6,9 @@ that collection's assets ordered by sale price, highest first, up to
 asset in the landed shape.  A failed request fails the task loudly (Spark
 retries it); it never lands a ``null`` file.
 
-The fetch itself goes through a transport: ``HttpAssetTransport`` for the
-live API, or ``RecordedAssetTransport``, which answers from a table of
-recorded response envelopes (each partition reads only its own
-collection's responses).
+The fetch itself goes through a transport, ``HttpAssetTransport`` for the live
+API.  Recorded responses need no source: ``recorded_assets`` answers from their
+table.
 """
 
 from __future__ import annotations
@@ -19,10 +18,12 @@ from decimal import Decimal, InvalidOperation
 import urllib.parse
 import urllib.request
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from nftlens.session import ship_package
+from nftlens.sources.responses import land_assets, newest_listings
 
 SOURCE_SCHEMA = ("collection_key string, rank int, asset_id bigint, token_id string, "
                  "num_sales bigint, contract_name string, owner_address string, "
@@ -79,34 +80,6 @@ class HttpAssetTransport:
         return body["assets"]
 
 
-class RecordedAssetTransport:
-    """Answers from recorded envelopes: the newest usable response of the
-    collection (HTTP 200 with an ``assets`` array), read with a filter so a
-    task loads only its collection's rows."""
-
-    def __init__(self, responses_path: str):
-        self.responses_path = responses_path
-
-    def assets(self, collection_key: str, contract: str, limit: int) -> list[dict]:
-        import pyarrow.dataset as ds
-        table = ds.dataset(self.responses_path).to_table(
-            columns=["response_id", "requested_at", "http_status", "body"],
-            filter=ds.field("collection_key") == collection_key)
-        best = None
-        for rec in sorted(table.to_pylist(), key=lambda r: (r["requested_at"], r["response_id"]),
-                          reverse=True):
-            if rec["http_status"] != 200 or rec["body"] is None:
-                continue
-            try:
-                body = json.loads(rec["body"])
-            except ValueError:
-                continue
-            if isinstance(body, dict) and isinstance(body.get("assets"), list):
-                best = body["assets"]
-                break
-        return best or []
-
-
 class _CollectionPartition(InputPartition):
     def __init__(self, key: str, contract: str, limit: int):
         super().__init__(key)
@@ -136,7 +109,7 @@ class _Reader(DataSourceReader):
 
 class MarketplaceDataSource(DataSource):
     """Options: ``collections`` = comma list of ``key=contract``; ``limit``;
-    ``base_url`` (live API) or ``recorded`` (path of recorded envelopes)."""
+    ``base_url`` and ``api_key`` of the live API."""
 
     @classmethod
     def name(cls) -> str:
@@ -146,10 +119,7 @@ class MarketplaceDataSource(DataSource):
         return SOURCE_SCHEMA
 
     def reader(self, schema):
-        if "recorded" in self.options:
-            transport = RecordedAssetTransport(self.options["recorded"])
-        else:
-            transport = HttpAssetTransport(self.options["base_url"], self.options.get("api_key"))
+        transport = HttpAssetTransport(self.options["base_url"], self.options.get("api_key"))
         return _Reader(self.options, transport)
 
 
@@ -164,3 +134,22 @@ def read_marketplace(spark: SparkSession, collections: list[tuple[str, str]], li
     for k, v in options.items():
         reader = reader.option(k, v)
     return reader.load()
+
+
+def recorded_assets(responses: DataFrame, collections: DataFrame, limit: int = 50) -> DataFrame:
+    """What the source returns for ``collections`` (``collection_key``), from the
+    newest usable recorded response of each.  Only one response a collection is
+    unpacked and ranked."""
+    keys = collections.select("collection_key")
+    newest = newest_listings(responses.join(keys.distinct(), "collection_key", "left_semi"))
+    # Equal prices keep the order of the response.
+    landed = land_assets(newest).withColumn("position", F.monotonically_increasing_id())
+    text = F.trim("total_price")
+    number = text.try_cast("double")
+    usable = number.isNotNull() & ~F.isnan(number) & (F.abs(number) != float("inf"))
+    # Doubles order numbers of any length, decimals tell close ones apart.
+    order = [F.when(usable, number).otherwise(-1.0).desc(),
+             F.coalesce(F.when(usable, text.try_cast("decimal(38,6)")), F.lit(-1)).desc(), F.col("position")]
+    ranked = landed.withColumn("rank", F.row_number().over(Window.partitionBy("collection_key").orderBy(*order)))
+    return (ranked.where(F.col("rank") <= limit).join(F.broadcast(keys), "collection_key")
+            .select(*[column.split()[0] for column in SOURCE_SCHEMA.split(",")]))

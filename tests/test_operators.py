@@ -18,6 +18,7 @@ from nftlens.operators import quality as Q
 from nftlens.operators.common import counted_fanout_join, exact_median
 from nftlens.sources import remote
 from nftlens.sources import responses as RS
+from nftlens.sources.marketplace import recorded_assets
 
 
 def test_parsing_edge_cases(spark):
@@ -110,6 +111,24 @@ def test_response_landing_and_quarantine(spark):
                        6: "not_json", 7: "no_assets", 8: "no_assets"}
 
 
+def test_recorded_assets_come_from_the_newest_usable_response(spark):
+    # Made-up marketplace responses.
+    def body(*prices):
+        return json.dumps({"assets": [{"id": i, "last_sale": {"total_price": p}} for i, p in enumerate(prices)]})
+
+    rows = [(1, "a", 1, 200, body("9")), (2, "a", 2, 200, body(" 42 ", "NaN", "1.25e+21", "100000000000000000001",
+                                                              "100000000000000000002", None, "42")),
+            (3, "a", 3, 429, body("7")), (4, "a", 4, 200, '{"assets": [{"id": 1'), (5, "b", 1, 200, body("1")),
+            (6, "b", 2, 200, '{"assets": []}'), (7, "c", 1, 200, body("1"))]
+    responses = spark.createDataFrame(rows, "response_id long, collection_key string, requested_at long, "
+                                            "http_status int, body string")
+    keys = spark.createDataFrame([("a",), ("b",)], "collection_key string")
+    got = recorded_assets(responses, keys, limit=6)
+    assert [(r.collection_key, r.rank, r.asset_id) for r in got.orderBy("rank").collect()] == [
+        ("a", i, asset) for i, asset in enumerate([2, 4, 3, 0, 6, 1], 1)]
+    assert "Python" not in got._jdf.queryExecution().toString()
+
+
 class ScriptedTransport:
     """A made-up service: throttles each key a scripted number of times."""
 
