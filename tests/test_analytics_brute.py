@@ -9,7 +9,7 @@ import statistics
 import pytest
 
 import brute as BR
-from conftest import assert_same_rows, rows_of_spark
+from comparing import assert_same_rows, rows_of_spark
 from nftlens.plans import analytics_jobs as AJ
 from nftlens.plans import state_jobs as STJ
 from nftlens.plans import graph_jobs as GJ

@@ -7,7 +7,7 @@ import math
 import random
 import statistics
 
-from conftest import rows_of_spark
+from comparing import rows_of_spark
 from nftlens.operators import models as M
 
 

@@ -11,7 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from conftest import assert_same_rows, rows_of_spark
+from comparing import assert_same_rows, rows_of_spark
 from nftlens.functions import (exact_units, format_units_float32_text, parse_sale_time,
                                rate_answer_text, read_number)
 from nftlens.operators import quality as Q

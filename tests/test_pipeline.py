@@ -7,7 +7,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, rows_of_spark
+from comparing import assert_same_rows, rows_of_spark
 from nftlens.plans import pipeline as P
 from nftlens.plans import sales_jobs as SJ
 from nftlens.sources import lake

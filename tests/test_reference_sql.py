@@ -11,7 +11,7 @@ from nftlens.plans import sales_jobs as SJ
 from nftlens.plans import wallet_jobs as WJ
 from nftlens.plans.reference_sql import REFERENCE_SQL
 
-from conftest import assert_same_rows, duck, rows_of_duck, rows_of_spark
+from comparing import assert_same_rows, duck, rows_of_duck, rows_of_spark
 
 JOBS = {
     "sales_flatten": SJ.sales_flatten_job,

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 
-from conftest import rows_of_spark
+from comparing import rows_of_spark
 from nftlens.plans import pipeline as P
 from nftlens.plans import source_jobs as SO
 from nftlens.plans import state_jobs as ST
