@@ -13,10 +13,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nftlens.llm.decontamination import find_contamination
+from nftlens.llm.fill_in_middle import fill_in_middle, frame_texts, restore_texts
 from nftlens.llm.html_text import extract_text
 from nftlens.llm.licenses import find_licenses
+from nftlens.llm.mixing import mix_sources
 from nftlens.llm.near_duplicates import near_duplicate_classes
 from nftlens.llm.packing import pack
+from nftlens.llm.periodic_runs import find_periodic_runs
 from nftlens.llm.pseudonyms import pseudonymize
 from nftlens.llm.quality import judge_quality
 from nftlens.llm.secrets import KINDS, find_secrets
@@ -27,6 +30,10 @@ from nftlens.session import shared_dir
 #: Key of the pseudonyms unless the session names one in this setting.
 PSEUDONYM_KEY = "spark.nftlens.pseudonym.key"
 
+#: Weights over the training, for the sources in turn: 5 on average and falling,
+#: 2 and rising, and always 1.
+SCHEDULES = ((7.5, 2.5), (1.0, 3.0), (1.0,))
+
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{table}.parquet")
@@ -114,3 +121,31 @@ def main_text_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def licenses_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """License notices of every document."""
     return find_licenses(read(spark, data_dir, "documents"))
+
+
+def source_mix_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's part in a training mix of one and a half times all words."""
+    return mix_sources(read(spark, data_dir, "documents"), SCHEDULES)
+
+
+def fill_in_middle_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document rearranged for filling in its middle: form, lengths, and
+    digests of the result and of the text rebuilt from it."""
+    framed = frame_texts(read(spark, data_dir, "documents").select("doc_id", "text"))
+    return restore_texts(fill_in_middle(framed)).select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", "output_sha256", "restored_sha256")
+
+
+def periodic_run_report(docs: DataFrame) -> DataFrame:
+    """Periodic runs of every row of ``docs`` (``doc_id``, ``text``): how many, the
+    one with most periods (the first of equals), and digests of all runs and of
+    the text without the repeats."""
+    found = find_periodic_runs(docs.select("doc_id", "text"))
+    most = F.aggregate("runs", F.get("runs", F.lit(0)), lambda best, run: F.when(
+        run["length"] * best["period"] > best["length"] * run["period"], run).otherwise(best))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("most", most).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "most.start", "most.length", "most.period",
+        F.expr("1000 * most.length div most.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed_text", 256).alias("collapsed_sha256"))
