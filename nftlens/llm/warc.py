@@ -60,6 +60,31 @@ def record(record_id: str, url: str, payload: bytes, sha1: str, refers_to: str |
     return pack.compress("\r\n".join(head).encode() + block + b"\r\n\r\n") + pack.flush()
 
 
+def plan_records(pages: DataFrame, id_col: str, url_col: str, payload_col: str,
+                 least_bytes: int) -> DataFrame:
+    """What to write for every page: ``name``, ``url``, ``payload``, ``sha1``, ``nth``
+    (among rows with its id and payload) and ``first``, the page that it revisits."""
+    given = F.col(id_col)
+    rows = pages.select(given.alias("id"), F.coalesce(given.cast("string"), F.lit("")).alias("name"),
+                        given.isNull().alias("unnamed"), F.coalesce(url_col, F.lit("")).alias("url"),
+                        F.coalesce(payload_col, F.lit("")).cast("binary").alias("payload"))
+    rows = rows.withColumn("sha1", F.sha1("payload"))
+    # Copies are found from ids and hashes alone.  The join and the numbering share
+    # their keys, none of them null, so payloads are dealt once for both.
+    same = ["sha1", "name", "unnamed"]
+    marks = rows.select("id", *same, F.length("payload").alias("size"))
+    firsts = (marks.where(F.col("size") >= least_bytes).groupBy("sha1")
+              .agg(F.count("*").alias("n"), F.min("id").alias("first")).where("n > 1")
+              .select("sha1", "first").checkpoint())
+    copies = marks.join(firsts, "sha1").select(*same, "first", F.lit(True).alias("copy")).distinct()
+    return (rows.join(copies, same, "left")
+            .withColumn("nth", F.row_number().over(Window.partitionBy(*same).orderBy("url")))
+            .withColumn("revisit", F.coalesce("copy", F.lit(False))
+                        & ((F.col("nth") > 1) | ~F.col("id").eqNullSafe(F.col("first"))))
+            .select("name", "url", "payload", "sha1", "nth",
+                    F.when(F.col("revisit"), F.coalesce(F.col("first").cast("string"), F.lit(""))).alias("first")))
+
+
 def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_col: str = "url",
                    payload_col: str = "html", least_bytes: int = 0,
                    date: str = "2022-06-30T00:00:00Z") -> DataFrame:
@@ -77,22 +102,7 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
     spark = pages.sparkSession
     shared_dir(spark)
     ship_package(spark)
-    rows = pages.select(F.col(id_col).alias("id"), F.coalesce(url_col, F.lit("")).alias("url"),
-                        F.coalesce(payload_col, F.lit("")).cast("binary").alias("payload"))
-    rows = rows.withColumn("sha1", F.sha1("payload"))
-    marks = rows.select("id", "sha1", F.length("payload").alias("size"))
-    firsts = (marks.where(F.col("size") >= least_bytes).groupBy("sha1")
-              .agg(F.count("*").alias("n"), F.min("id").alias("first")).where("n > 1")
-              .select("sha1", "first").checkpoint())
-    copies = (marks.select("id", "sha1").join(firsts, "sha1").distinct()
-              .select(F.col("id").alias("_id"), F.col("sha1").alias("_sha1"), "first", F.lit(True).alias("copy")))
-    same = Window.partitionBy("sha1", "id").orderBy("url")
-    planned = (rows.join(copies, (F.col("sha1") == F.col("_sha1")) & F.col("id").eqNullSafe(F.col("_id")), "left")
-               .withColumn("nth", F.row_number().over(same))
-               .withColumn("revisit", F.coalesce("copy", F.lit(False))
-                           & ((F.col("nth") > 1) | ~F.col("id").eqNullSafe(F.col("first"))))
-               .select(F.col("id").cast("string").alias("id"), "url", "payload", "sha1", "nth",
-                       F.when(F.col("revisit"), F.coalesce(F.col("first").cast("string"), F.lit(""))).alias("first")))
+    planned = plan_records(pages, id_col, url_col, payload_col, least_bytes)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = _open(folder)
@@ -103,7 +113,7 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
                 out = store.open_output_stream(path, compression=None)
             for x in zip(*(c.to_pylist() for c in batch.columns)):
                 page, url, payload, sha1, nth, first = x
-                name = f"urn:page:{quote(page or '')}" + (f":{nth}" if nth > 1 else "")
+                name = f"urn:page:{quote(page)}" + (f":{nth}" if nth > 1 else "")
                 out.write(record(name, url, payload, sha1,
                                  None if first is None else f"urn:page:{quote(first)}", date))
                 n += 1

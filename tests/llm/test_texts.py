@@ -12,7 +12,7 @@ import urllib.parse
 from nftlens.llm.html_text import extract_text, main_text
 from nftlens.llm.pseudonyms import pseudonymize
 from nftlens.llm.secrets import find_secrets, mask_secrets, scan_text
-from nftlens.llm.warc import read_archives, write_archives
+from nftlens.llm.warc import plan_records, read_archives, write_archives
 
 # Credentials here are made up for the tests.
 SECRET = "password = hunter2secret"
@@ -168,3 +168,27 @@ def test_main_text_survives_marked_wrappers_and_other_languages():
     polish = "Rzeka wezbrała nocą, a młyn przy moście stał przez dziewięć dni pod wodą, czego nikt nie pamiętał. " * 3
     other = f"<body><nav><a href=/>Start</a></nav><div><p>{polish}</p></div><footer>Miasto</footer></body>"
     assert main_text(other) == polish.strip()
+
+
+def test_archives_deal_payloads_once(spark, capsys):
+    pages = spark.range(9).selectExpr("id page_id", "'u' url", "repeat('x', int(id % 3)) html")
+    plan_records(pages, "page_id", "url", "html", 0).explain("formatted")
+    nodes = capsys.readouterr().out.split("\n\n")
+    dealt = [n for n in nodes if re.match(r"\(\d+\) Exchange", n.strip()) and "payload" in n]
+    assert len(dealt) == 1
+
+
+def test_archives_of_repeated_null_and_missing_rows(spark, tmp_path):
+    rows = [(1, "a", "x"), (1, "a", "x"), (None, "b", "x"), (None, "b", "y"), (3, None, None), (2, "c", ""),
+            (5, "d", "long " * 300_000)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = read_archives(spark, write_archives(pages, str(tmp_path / "odd"))).collect()
+    kinds = sorted((r["record_id"], r["record_type"], r["refers_to"]) for r in got)
+    assert kinds == [
+        ("urn:page:", "response", None), ("urn:page:", "revisit", "urn:page:1"),
+        ("urn:page:1", "response", None), ("urn:page:1:2", "revisit", "urn:page:1"),
+        ("urn:page:2", "response", None), ("urn:page:3", "revisit", "urn:page:2"),
+        ("urn:page:5", "response", None)]
+    assert max(r["payload_bytes"] for r in got) == 1_500_000
+    none = write_archives(pages.limit(0), str(tmp_path / "none"))
+    assert none.collect() == [] and read_archives(spark, none).collect() == []
