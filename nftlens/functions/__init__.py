@@ -13,6 +13,7 @@ from nftlens.functions.parsing import (
     read_number,
     scale_units,
     trim_ws,
+    whole_json,
 )
 from nftlens.functions.formatting import (
     exact_units,
@@ -33,6 +34,7 @@ __all__ = [
     "read_number",
     "scale_units",
     "trim_ws",
+    "whole_json",
     "exact_units",
     "format_amount",
     "format_units_float32",

@@ -12,11 +12,8 @@ SALE_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
 # A plain decimal number, optionally signed, with an optional exponent.
 NUMBER_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
 
-# The ETH/USD number inside a price answer, kept exactly as written.
-RATE_NUMBER_PATTERN = r'"ETH"\s*:\s*\{[^{}]*?"USD"\s*:\s*(-?\d+(?:\.\d+)?(?:[eE][+-]?\d+)?)\s*[,}]'
-
-# One JSON object, with objects inside it, and nothing before or after.
-ONE_OBJECT_PATTERN = r"^\s*\{(?:[^{}]++|\{[^{}]*+\})*+\}\s*\z"
+# A "USD" field with a JSON number, kept exactly as written.
+USD_NUMBER_PATTERN = r'"USD"\s*:\s*(-?\d+(?:\.\d+)?(?:[eE][+-]?\d+)?)'
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _LOWER = "abcdefghijklmnopqrstuvwxyz"
@@ -71,6 +68,18 @@ def is_digits(c) -> Column:
     return F.coalesce(_col(c).rlike(r"^[0-9]+\z"), F.lit(False))
 
 
+def whole_json(c) -> Column:
+    """Text that is one JSON value and nothing else, as a variant; null otherwise.
+
+    Spark's parser stops after the first value and ignores what follows, so the
+    text is parsed as a field between others: with anything before or after its
+    value, the object around it is broken or has another number of fields.
+    """
+    framed = F.try_parse_json(F.concat(F.lit('{"value":'), _col(c), F.lit(',"complete":true}')))
+    fields = framed.cast("map<string,variant>")
+    return F.when(F.size(fields) == 2, fields["value"])
+
+
 def rate_answer_text(body) -> Column:
     """The ETH.USD number of a price answer, as written, or null.
 
@@ -78,8 +87,14 @@ def rate_answer_text(body) -> Column:
     a JSON number; throttled (``{"ETH": {}}``), error and cut-off bodies give
     null.
     """
-    b = _col(body)
-    parsed = F.from_json(b, "ETH struct<USD: double>", {"mode": "PERMISSIVE"})
-    text = F.regexp_extract(b, RATE_NUMBER_PATTERN, 1)
-    whole = b.rlike(ONE_OBJECT_PATTERN)
-    return F.when(whole & parsed["ETH"]["USD"].isNotNull() & (text != ""), text)
+    written = F.regexp_extract_all(_col(body), F.lit(USD_NUMBER_PATTERN))
+
+    def as_written(found: Column) -> Column:
+        # Other fields can be named USD too: take the number with the value of this one.
+        value = F.try_variant_get(found, "$", "double")
+        is_number = F.schema_of_variant(found).rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)")
+        return F.when(is_number, F.get(F.filter(written, lambda text: text.try_cast("double") == value), F.lit(0)))
+
+    # A lambda's argument is computed once, so the body is parsed once.
+    found = F.try_variant_get(whole_json(body), "$.ETH.USD", "variant")
+    return F.get(F.transform(F.array(found), as_written), F.lit(0))
