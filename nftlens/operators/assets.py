@@ -54,6 +54,16 @@ def sales_flatten(current: DataFrame) -> DataFrame:
     )
 
 
+def landed_sales(landed: DataFrame) -> DataFrame:
+    """One sales row per asset as landed from the raw responses; times and
+    amounts are read as in ``sales_flatten``."""
+    return landed.select(
+        F.col("contract_name").alias("NFT"), "token_id", "num_sales", "username", "owner_address",
+        parse_sale_time("event_timestamp").alias("txn_date"),
+        scale_units("total_price", SALE_DECIMALS).alias("payment_amt"),
+        F.col("payment_symbol").alias("payment_type"))
+
+
 def asset_listing(current: DataFrame) -> DataFrame:
     """Exploratory listing: the asset's own name, sale time and price as raw
     text, nothing parsed or trimmed."""
@@ -69,7 +79,7 @@ def asset_listing(current: DataFrame) -> DataFrame:
 
 
 def lookup_base(sales: DataFrame) -> DataFrame:
-    """The columns the lookups need."""
+    """The columns that the key tables of the lookups are made from."""
     return sales.select("id", "NFT", "owner_address", "txn_date")
 
 

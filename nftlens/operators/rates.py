@@ -36,6 +36,16 @@ def price_answers(requests: DataFrame) -> DataFrame:
             .hint("rebalance"))
 
 
+def daily_rates(requests: DataFrame) -> DataFrame:
+    """One row per UTC day holding a valid answer: ``(day, USD_Rate)``.
+
+    An answer is the close of its day, so the newest one for any second of a day
+    serves all sales of that day."""
+    answered = requests.select(F.to_date(F.timestamp_seconds("ts")).alias("day"), "requested_at", "request_id",
+                               rate_answer_text("body").alias("rate")).where(F.col("rate").isNotNull())
+    return answered.groupBy("day").agg(F.max_by("rate", F.struct("requested_at", "request_id")).alias("USD_Rate"))
+
+
 def with_rates(rows: DataFrame, second: str, answers: DataFrame) -> DataFrame:
     """``rows`` with the answer for their epoch second, null where there is none.
 

@@ -17,6 +17,7 @@ from nftlens.operators import balances as B
 from nftlens.operators import events as E
 from nftlens.operators import rates as R
 from nftlens.sources import tables as T
+from nftlens.sources.lookup_log import stored_answers
 from nftlens.session import use_utc
 
 
@@ -24,9 +25,12 @@ class Inputs:
     """Lazily built DataFrames over one data folder, optionally as of a day
     (rows fetched or requested before the end of that UTC day).  With
     ``assets_json``, a folder of raw asset JSON (one array per file) fetched on
-    that day takes the place of the landed asset table."""
+    that day takes the place of the landed asset table.  With ``lookups``, rates and
+    balances are the stored answers of a lookup run instead of the recorded requests."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, as_of=None, assets_json: str | None = None):
+    def __init__(self, spark: SparkSession, data_dir: str, as_of=None, assets_json: str | None = None,
+                 lookups: str | None = None):
+        self.lookups = lookups
         self.spark = use_utc(spark)
         self.assets_json = assets_json
         self.data_dir = data_dir
@@ -86,8 +90,14 @@ class Inputs:
     def owner_keys(self) -> DataFrame:
         return A.owner_keys(self.sales)
 
+    def _found(self, source: str) -> DataFrame:
+        stored = stored_answers(self.spark, self.lookups)
+        return stored.where((F.col("source") == source) & (F.col("status") == "ok"))
+
     @cached_property
     def answers(self) -> DataFrame:
+        if self.lookups:
+            return self._found("price").select(F.col("key").cast("long").alias("ts"), F.col("value").alias("USD_Rate"))
         return R.price_answers(self.price_requests)
 
     @cached_property
@@ -96,10 +106,16 @@ class Inputs:
 
     @cached_property
     def native(self) -> DataFrame:
+        if self.lookups:
+            return self._found("balance").where("token = 'ETH'").select(
+                F.col("key").alias("addr_key"), F.col("value").alias("ETH_Balance"))
         return B.native_answers(self.balance_requests)
 
     @cached_property
     def token_answers(self) -> DataFrame:
+        if self.lookups:
+            return self._found("balance").where("token <> 'ETH'").select(
+                F.col("key").alias("addr_key"), F.col("token").alias("token_key"), "value")
         return B.token_answers(self.balance_requests, self.token_registry)
 
     @cached_property

@@ -117,9 +117,10 @@ def _in_parallel(*tasks):
 def preprocess(inputs: Inputs, snap: Snapshot) -> dict[str, DataFrame]:
     """Preprocess: the sales table and the two lookup-key tables."""
     sales = snap.write(inputs.sales, "Processed", "NFT_Collection", by_collection=True)
+    base = A.lookup_base(sales)
     escan, ccompare = _in_parallel(
-        lambda: snap.write(A.owner_keys(sales), "Preprocessed", "EScan", by_collection=True),
-        lambda: snap.write(A.price_keys(sales), "Preprocessed", "CCompare", by_collection=True))
+        lambda: snap.write(A.owner_keys(base), "Preprocessed", "EScan", by_collection=True),
+        lambda: snap.write(A.price_keys(base), "Preprocessed", "CCompare", by_collection=True))
     return {"sales": sales, "escan": escan, "ccompare": ccompare}
 
 

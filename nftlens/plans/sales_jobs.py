@@ -20,6 +20,7 @@ from nftlens.operators import rates as R
 from nftlens.plans.inputs import Inputs
 from nftlens.session import lake_root
 from nftlens.sources import lake
+from nftlens.sources import responses as RS
 
 
 def default_run_date(inputs: Inputs) -> dt.date:
@@ -99,13 +100,44 @@ def structured_sales_job(spark: SparkSession, data_dir: str, run_date=None,
 
 
 def published_sales_job(spark: SparkSession, data_dir: str, run_date=None,
-                        root: str | None = None) -> DataFrame:
-    """Final_NFT: USD-valued sales, largest first, written for the run date."""
-    inputs = Inputs(spark, data_dir)
+                        root: str | None = None, lookups: str | None = None) -> DataFrame:
+    """Final_NFT: USD-valued sales, largest first, written for the run date.
+    Rates are the recorded ones, or the answers stored under ``lookups``."""
+    inputs = Inputs(spark, data_dir, lookups=lookups)
     run_date, root = _resolve(spark, inputs, run_date, root)
-    df = R.published_sales(inputs.sales, inputs.rates)
-    stored = persist(spark, df, root, "Published", "Final_NFT", run_date)
-    return R.sales_by_value(stored)
+    return publish(spark, inputs.sales, inputs.rates, root, run_date)
+
+
+def publish(spark: SparkSession, sales: DataFrame, rates: DataFrame, root: str, run_date) -> DataFrame:
+    """Write Final_NFT for a date and return it, largest first.  Files have no
+    order when read back, so only the result is sorted."""
+    valued = R.usd_valuation(R.structured_sales(sales, rates)).select(*R.PUBLISHED_COLUMNS)
+    return R.sales_by_value(persist(spark, valued, root, "Published", "Final_NFT", run_date))
+
+
+def raw_json_publish_job(spark: SparkSession, data_dir: str, run_date=None,
+                         root: str | None = None) -> DataFrame:
+    """Final_NFT straight from the marketplace's responses.
+
+    Usable responses are landed as raw JSON lines by collection, the others
+    listed with a reason; the files are read back with their declared schema,
+    valued at the rate of each sale's UTC day and published for ``run_date``, by
+    default the day of the newest response.  A re-run replaces all three.
+    """
+    inputs = Inputs(spark, data_dir)
+    if run_date is None:
+        newest = inputs.responses.agg(F.max("requested_at")).first()[0]
+        run_date = (newest or dt.datetime.now(dt.timezone.utc)).date()
+    root = root or lake_root(spark, data_dir)
+    landing = lake.snapshot_path(root, "Raw", "Asset_Lines", run_date)
+    (RS.asset_lines(inputs.responses).hint("rebalance", "collection_key")
+     .write.mode("overwrite").partitionBy("collection_key").text(landing))
+    lake.write_snapshot(RS.quarantine(inputs.responses), root, "Raw", "Quarantine", run_date)
+    sales = A.landed_sales(RS.read_asset_lines(spark, landing))
+    daily = R.daily_rates(inputs.price_requests)
+    rates = (sales.select("txn_date", F.to_date("txn_date").alias("day")).join(daily, "day", "left")
+             .select("txn_date", "USD_Rate"))
+    return publish(spark, sales, rates, root, run_date)
 
 
 def published_sales_frame(spark: SparkSession, data_dir: str) -> DataFrame:

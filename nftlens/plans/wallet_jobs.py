@@ -49,9 +49,10 @@ def published_balances_frame(inputs: Inputs) -> DataFrame:
 
 
 def published_balances_job(spark: SparkSession, data_dir: str, run_date=None,
-                           root: str | None = None) -> DataFrame:
-    """Final_Balance, written for the run date."""
-    inputs = Inputs(spark, data_dir)
+                           root: str | None = None, lookups: str | None = None) -> DataFrame:
+    """Final_Balance, written for the run date.  Balances are the recorded ones,
+    or the answers stored under ``lookups``."""
+    inputs = Inputs(spark, data_dir, lookups=lookups)
     run_date, root = _resolve(spark, inputs, run_date, root)
     return persist(spark, published_balances_frame(inputs), root, "Published", "Final_Balance",
                    run_date)
