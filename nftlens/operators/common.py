@@ -100,18 +100,43 @@ def rank_within_group(df: DataFrame, group: str, order: Sequence[Column], rank_c
                .select("_p", "_g", (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first") + 1)
                        .alias("_offset")))
     return (numbered.join(offsets, (F.col("_pid") == F.col("_p")) & F.col(group).eqNullSafe(F.col("_g")))
-            .select(*df.columns, (F.col("_at") + F.col("_offset")).cast("int").alias(rank_col)))
+            .select(*df.columns, (F.col("_at") + F.col("_offset")).alias(rank_col)))
+
+
+def exact_medians(df: DataFrame, groups: Sequence[str], value: str, out: str = "median") -> DataFrame:
+    """Exact median of ``value`` per group (mean of the two middle values for an
+    even count), for any number of groups of any size.
+
+    Rows are first counted per distinct value, where they lie, so a price that
+    most sales share is one row.  Distinct values then fall into buckets in
+    ascending order; the counts of a group's buckets tell which of them hold
+    the middle, and only those are sorted.  Groups may be null; null values are
+    left out, and so are groups without others.
+    """
+    counts = (df.where(F.col(value).isNotNull()).groupBy(*groups, F.col(value).cast("double").alias("_v"))
+              .agg(F.count(F.lit(1)).alias("_n"))
+              .withColumn("_bucket", F.floor(F.signum("_v") * F.log1p(F.abs("_v") * 1e9) * 64)))
+    group = Window.partitionBy(*groups)
+    earlier = group.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    size = F.sum("_n").over(group)
+    buckets = (counts.groupBy(*groups, "_bucket").agg(F.sum("_n").alias("_n"))
+               .select(*[F.col(g).alias(f"_{g}") for g in groups], F.col("_bucket").alias("_b"),
+                       F.col("_n").alias("_held"), F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"),
+                       F.floor((size + 1) / 2).alias("_low"), (F.floor(size / 2) + 1).alias("_high"))
+               .where((F.col("_before") < F.col("_high")) & (F.col("_before") + F.col("_held") >= F.col("_low"))))
+    same = F.col("_bucket") == F.col("_b")
+    for g in groups:
+        same &= F.col(g).eqNullSafe(F.col(f"_{g}"))
+    upto = F.col("_before") + F.sum("_n").over(Window.partitionBy(*groups, "_bucket").orderBy("_v"))
+    middle = counts.join(buckets, same).withColumn("_upto", upto)
+
+    def at(place: str) -> Column:
+        holds = (F.col("_upto") >= F.col(place)) & (F.col("_upto") - F.col("_n") < F.col(place))
+        return F.max(F.when(holds, F.col("_v")))
+
+    return middle.groupBy(*groups).agg(((at("_low") + at("_high")) / 2).alias(out))
 
 
 def exact_median(df: DataFrame, group: str, value: str, out: str = "median") -> DataFrame:
-    """Exact median of ``value`` per ``group`` (mean of the two middle values
-    for an even count) from positions in a distributed sort, so no group's
-    values are ever gathered in one task."""
-    rows = df.select(group, value).where(F.col(value).isNotNull())
-    ranked = rank_within_group(rows, group, [F.col(value).asc()], "_pos")
-    sizes = rows.groupBy(F.col(group).alias("_g")).agg(F.count(F.lit(1)).alias("_cnt"))
-    lo = F.floor((F.col("_cnt") + 1) / 2)
-    hi = F.floor(F.col("_cnt") / 2) + 1
-    middle = (ranked.join(sizes, ranked[group].eqNullSafe(sizes["_g"]))
-              .where((F.col("_pos") == lo) | (F.col("_pos") == hi)))
-    return middle.groupBy(group).agg(F.avg(value).alias(out))
+    """Exact median of ``value`` per value of one column."""
+    return exact_medians(df, [group], value, out)

@@ -11,7 +11,9 @@ from nftlens.operators import feed as FD
 from nftlens.operators import holdings as HO
 from nftlens.operators import lookups as L
 from nftlens.operators import rates as R
+from nftlens.operators.balance_changes import wallet_balance_changes
 from nftlens.operators.coverage import fetch_coverage
+from nftlens.operators.price_index import collection_price_index
 from nftlens.plans.inputs import Inputs
 
 
@@ -137,3 +139,24 @@ def lookup_status_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def fetch_coverage_job(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     return fetch_coverage(inputs.collection_registry, inputs.records)
+
+
+def trait_price_premium_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median price of assets with a trait, relative to their collection's."""
+    return HO.trait_price_premium(Inputs(spark, data_dir).current)
+
+
+def holder_overlap_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Common wallets of every two collections."""
+    return HO.holder_overlap(Inputs(spark, data_dir).current)
+
+
+def collection_price_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly repeat-sales price index per collection."""
+    return collection_price_index(E.resale_returns(sale_events_frame(spark, data_dir)))
+
+
+def wallet_balance_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What moved in and out of wallets between successive balance lookups."""
+    inputs = Inputs(spark, data_dir)
+    return wallet_balance_changes(inputs.balance_requests, inputs.token_registry)
