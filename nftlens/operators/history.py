@@ -76,9 +76,8 @@ def build_runs(points: DataFrame) -> DataFrame:
                     F.col("valid_to").isNull().alias("is_current"), "last_seen"))
 
 
-def merge_sightings(stored: DataFrame | None, records: DataFrame) -> DataFrame:
-    """Merge the sightings of new fetches into the stored ones."""
-    new = ownership_points(records)
+def merge_sightings(stored: DataFrame | None, new: DataFrame) -> DataFrame:
+    """Merge new ``ownership_points`` into the stored ones."""
     return new if stored is None else stored.unionByName(new).dropDuplicates(["id", "at"])
 
 

@@ -26,11 +26,13 @@ class Inputs:
     (rows fetched or requested before the end of that UTC day).  With
     ``assets_json``, a folder of raw asset JSON (one array per file) fetched on
     that day takes the place of the landed asset table.  With ``lookups``, rates and
-    balances are the stored answers of a lookup run instead of the recorded requests."""
+    balances are stored answers instead of the recorded requests; ``current`` takes
+    the place of the fetched assets where their newest rows are known already."""
 
     def __init__(self, spark: SparkSession, data_dir: str, as_of=None, assets_json: str | None = None,
-                 lookups: str | None = None):
+                 lookups: str | None = None, current: DataFrame | None = None):
         self.lookups = lookups
+        self.known_current = current
         self.spark = use_utc(spark)
         self.assets_json = assets_json
         self.data_dir = data_dir
@@ -44,6 +46,8 @@ class Inputs:
 
     @cached_property
     def records(self) -> DataFrame:
+        if self.known_current is not None:
+            return self.known_current
         if self.assets_json is not None:
             fetched = F.current_timestamp() if self.as_of is None else F.to_timestamp(F.lit(str(self.as_of)))
             return (T.json_scan(self.spark, self.assets_json, array_files=True)
@@ -76,7 +80,7 @@ class Inputs:
 
     @cached_property
     def current(self) -> DataFrame:
-        return A.current_assets(self.records)
+        return self.known_current if self.known_current is not None else A.current_assets(self.records)
 
     @cached_property
     def sales(self) -> DataFrame:

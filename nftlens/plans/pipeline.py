@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import threading
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from nftlens.operators import assets as A
 from nftlens.operators import balances as B
+from nftlens.operators import lookups as L
 from nftlens.operators import quality as Q
 from nftlens.operators import rates as R
 from nftlens.plans.inputs import Inputs
@@ -125,16 +127,17 @@ def preprocess(inputs: Inputs, snap: Snapshot) -> dict[str, DataFrame]:
 
 
 def build_day(spark: SparkSession, data_dir: str, run_date, root: str,
-              assets_json: str | None = None) -> DataFrame:
+              assets_json: str | None = None, inputs: Inputs | None = None) -> DataFrame:
     """Build and write every layer for ``run_date`` from the inputs known by
     the end of that day, store the day's quality report, and return
     ``(layer, table, rows)`` for the written tables.  Assets come from the
-    landed table, or from a folder of raw JSON where ``assets_json`` names one.
+    landed table, or from a folder of raw JSON where ``assets_json`` names one;
+    ``inputs`` replaces all of them.
 
     Each layer reads the previous layer's written tables; tables of one
     layer that do not depend on each other are written concurrently.
     """
-    inputs = Inputs(spark, data_dir, _day(run_date), assets_json)
+    inputs = inputs or Inputs(spark, data_dir, _day(run_date), assets_json)
     snap = Snapshot(spark, root, run_date)
     pre = preprocess(inputs, snap)
     sales, keys, ccompare = pre["sales"], pre["escan"], pre["ccompare"]
@@ -236,35 +239,82 @@ def finished_dates(spark: SparkSession, root: str, layer: str, table: str) -> Da
     return lake.read_table_all_dates(spark, root, layer, table).join(runs, "run_date", "left_semi")
 
 
+#: The fields of an asset that the daily tables are built from.
+DAY_FIELDS = ("id", "asset_contract", "token_id", "num_sales", "owner", "last_sale", "fetched_at")
+
+
+def _day_state_path(root: str, run_date) -> str:
+    return f"{root.rstrip('/')}/_state/run_date={_day(run_date)}"
+
+
+def carry_state(spark: SparkSession, data_dir: str, run_date: dt.date, root: str) -> str:
+    """Store what is known by the end of a date, and return where: the newest
+    row of every asset and the newest answer of every lookup.
+
+    It is the previous date's state with that day's fetches and requests merged
+    in.  Only where the previous date has no state are all earlier ones read.
+    """
+    path, before = _day_state_path(root, run_date), _day_state_path(root, run_date - dt.timedelta(days=1))
+    known = lake.path_exists(spark, f"{before}/answers")
+    inputs = Inputs(spark, data_dir, _day(run_date))
+    start = F.to_timestamp(F.lit(_day(run_date)).cast("date"))
+
+    def fresh(rows: DataFrame, at: str) -> DataFrame:
+        return rows.where(F.col(at) >= start) if known else rows
+
+    assets = fresh(inputs.records, "fetched_at").select(*DAY_FIELDS)
+    answers = L.successful_lookups(fresh(inputs.price_requests, "requested_at"),
+                                   fresh(inputs.balance_requests, "requested_at"), inputs.token_registry)
+    if known:
+        assets = spark.read.parquet(f"{before}/assets").unionByName(assets)
+        answers = spark.read.parquet(f"{before}/answers").unionByName(answers)
+    A.current_assets(assets).write.mode("overwrite").parquet(f"{path}/assets")
+    # The answers come last: a state that has them is whole.
+    L.newest_lookups(answers).write.mode("overwrite").parquet(f"{path}/answers")
+    return path
+
+
 def daily_snapshot_backfill_job(spark: SparkSession, data_dir: str, first="2022-06-01",
                                 last="2022-06-30", root: str | None = None,
                                 concurrent_dates: int = 4) -> DataFrame:
     """Catch-up over a range of dates, restartable at any point.
 
-    Each date is built as of its own end of day, so dates do not depend on
-    each other; up to ``concurrent_dates`` of them are built at once (their
-    jobs share the cluster, and a date's many small writes no longer leave
-    it idle).  A date's completion record (its table counts) is written only
-    after all its tables; a restart skips dates that have one and rebuilds
-    any other date from scratch, overwriting partial output.  The result is
-    read from the completion records.
+    The state of each date extends that of the date before, so the history is
+    read once for the whole range.  From its state, a date's tables are built in
+    a folder that no reader looks at, up to ``concurrent_dates`` dates at once,
+    and moved to their places when all are written; then the date's completion
+    record (its table counts) is stored.  A restart skips dates that have one
+    and builds any other date from scratch.  The result is read from the
+    records.
     """
     root = root or lake_root(spark, data_dir)
     d, end = dt.date.fromisoformat(str(first)), dt.date.fromisoformat(str(last))
-    days = []
-    while d <= end:
-        days.append(d)
-        d += dt.timedelta(days=1)
+    days = [d + dt.timedelta(days=i) for i in range((end - d).days + 1)]
     pending = [day for day in days if not lake.path_exists(spark, _completion_path(root, day))]
-
-    def run(day):
-        counts = build_day(spark, data_dir, day, root)
+    made = []
+
+    def build(day: dt.date, state: str) -> None:
+        staging = f"{root.rstrip('/')}/_staging/{uuid.uuid4().hex}"
+        inputs = Inputs(spark, data_dir, _day(day), lookups=f"{state}/answers",
+                        current=spark.read.parquet(f"{state}/assets"))
+        counts = build_day(spark, data_dir, day, staging, inputs=inputs)
+        tables = [(r["layer"], r["table"]) for r in counts.collect()]
+        for layer, table in [*tables, ("Quality", "Report")]:
+            by_collection = layer in ("Preprocessed", "Processed")
+            lake.publish_snapshot(spark, staging, root, layer, table, day, ["NFT"] if by_collection else ())
         counts.coalesce(1).write.mode("overwrite").parquet(_completion_path(root, day))
-
-    if pending:
-        with ThreadPoolExecutor(max_workers=max(1, min(concurrent_dates, len(pending)))) as pool:
-            for f in [pool.submit(run, day) for day in pending]:
-                f.result()
+        lake.remove_own(spark, staging)
+
+    with ThreadPoolExecutor(max_workers=max(1, concurrent_dates)) as pool:
+        builds = []
+        for day in pending:
+            made.append(carry_state(spark, data_dir, day, root))
+            builds.append(pool.submit(build, day, made[-1]))
+        for b in builds:
+            b.result()
+    # The next range goes on from the last state; the others of this run are done with.
+    for state in made[:-1]:
+        lake.remove_own(spark, state)
     with lake.string_partitions(spark):
         records = spark.read.parquet(f"{root.rstrip('/')}/_runs")
     lo, hi = _day(days[0]), _day(days[-1])

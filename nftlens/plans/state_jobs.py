@@ -34,13 +34,9 @@ def sale_events_job(spark: SparkSession, data_dir: str, root: str | None = None,
     """Deduplicated sale history, with the fetches of ``day`` (all by default)
     merged into the stored sales table."""
     inputs = Inputs(spark, data_dir)
-    table = lake.VersionedTable(spark, f"{root or lake_root(spark, data_dir)}/Processed/Sale_Events")
-    latest = table.latest()
-    stored = table.read(latest)
-    merged = merge_sale_events(stored, E.sale_rows(_fetched(inputs, day)))
-    version = (latest or 0) + 1
-    table.write(merged, version)
-    return E.value_sales(table.read(version), inputs.answers)
+    table = lake.BucketedTable(spark, f"{root or lake_root(spark, data_dir)}/Processed/Sale_Events")
+    stored = table.merge(E.sale_rows(_fetched(inputs, day)), merge_sale_events)
+    return E.value_sales(stored, inputs.answers)
 
 
 def asset_current_state_job(spark: SparkSession, data_dir: str,
@@ -48,12 +44,8 @@ def asset_current_state_job(spark: SparkSession, data_dir: str,
     """Merge the fetches of ``day`` (all by default) into the stored
     current-state table."""
     inputs = Inputs(spark, data_dir)
-    table = lake.VersionedTable(spark, f"{root or lake_root(spark, data_dir)}/State/Asset_State")
-    latest = table.latest()
-    merged = H.merge_asset_state(table.read(latest), H.state_candidates(_fetched(inputs, day)))
-    version = (latest or 0) + 1
-    table.write(merged, version)
-    return H.state_view(table.read(version))
+    table = lake.BucketedTable(spark, f"{root or lake_root(spark, data_dir)}/State/Asset_State")
+    return H.state_view(table.merge(H.state_candidates(_fetched(inputs, day)), H.merge_asset_state))
 
 
 def ownership_history_job(spark: SparkSession, data_dir: str,
@@ -62,12 +54,8 @@ def ownership_history_job(spark: SparkSession, data_dir: str,
     merged into the stored sightings.  Every sighting is kept, as a late fetch
     can split a run anywhere."""
     inputs = Inputs(spark, data_dir)
-    table = lake.VersionedTable(spark, f"{root or lake_root(spark, data_dir)}/State/Ownership_Sightings")
-    latest = table.latest()
-    merged = H.merge_sightings(table.read(latest), _fetched(inputs, day))
-    version = (latest or 0) + 1
-    table.write(merged, version)
-    return H.history_view(H.build_runs(table.read(version)))
+    table = lake.BucketedTable(spark, f"{root or lake_root(spark, data_dir)}/State/Ownership_Sightings")
+    return H.history_view(H.build_runs(table.merge(H.ownership_points(_fetched(inputs, day)), H.merge_sightings)))
 
 
 def snapshot_diff_job(spark: SparkSession, data_dir: str, day1: str = "2022-06-10",

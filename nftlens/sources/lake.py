@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import threading
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
@@ -56,19 +56,6 @@ def snapshot_path(root: str, layer: str, table: str, run_date) -> str:
     return f"{table_root(root, layer, table)}/run_date={_day(run_date)}"
 
 
-# Characters Spark escapes in partition directory names (Hive convention).
-_ESCAPED = set('"#%\'*/:=?\\\x7f{[]^')
-
-
-def partition_dir_name(column: str, value) -> str:
-    """Directory name of one partition value, escaped like Spark does."""
-    if value is None:
-        return f"{column}=__HIVE_DEFAULT_PARTITION__"
-    text = "".join(f"%{ord(ch):02X}" if (ch in _ESCAPED or ord(ch) < 0x20) else ch
-                   for ch in str(value))
-    return f"{column}={text}"
-
-
 def write_snapshot(df: DataFrame, root: str, layer: str, table: str, run_date,
                    partition_by: Sequence[str] = ()) -> str:
     """Replace one date of a table (static overwrite of the date directory)."""
@@ -89,11 +76,20 @@ def write_collection_partition(df: DataFrame, root: str, layer: str, table: str,
     """Replace one collection's partition of one date and nothing else.
 
     ``df`` holds the new rows of that collection (without the NFT column).
-    Writing an empty frame leaves a schema-only file, so an empty result
-    clears the collection's old rows.
+    Without rows there is no partition to write, so the files of the old one
+    are replaced by an empty one.
     """
-    path = f"{snapshot_path(root, layer, table, run_date)}/{partition_dir_name('NFT', collection)}"
-    df.write.mode("overwrite").parquet(path)
+    spark, path = df.sparkSession, snapshot_path(root, layer, table, run_date)
+    if not df.isEmpty():
+        (df.withColumn("NFT", F.lit(collection)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("NFT").parquet(path))
+        return path
+    old = (read_snapshot(spark, root, layer, table, run_date).where(F.col("NFT") == collection)
+           .select("_metadata.file_path").first())
+    if old is not None:
+        jvm = spark.sparkContext._jvm
+        folder = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(old[0])).getParent().toString()
+        spark.createDataFrame([], df.schema).write.mode("overwrite").parquet(folder)
     return path
 
 
@@ -140,51 +136,83 @@ def path_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-class VersionedTable:
-    """A table stored as immutable versions ``<path>/version=<n>``.
+def hadoop_path(spark: SparkSession, path: str):
+    """The file system of a path, and the path, as Spark's storage layer has them."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the calling job made itself."""
+    fs, own = hadoop_path(spark, path)
+    fs.delete(own, True)
 
-    A merge reads the newest version and writes the next one, so a table is
-    never overwritten while it is being read, and a failed write leaves the
-    previous version intact (Spark's commit protocol publishes a version's
-    files only when its job succeeds).  Folders are listed through the
-    Hadoop FileSystem of the session, so any storage Spark can write works.
+
+def publish_snapshot(spark: SparkSession, staging: str, root: str, layer: str, table: str, run_date,
+                     partition_by: Sequence[str] = ()) -> None:
+    """Move one date of a table from a staging lake to ``root``, where it shows
+    up complete.  A date that is there already is replaced."""
+    source, target = (snapshot_path(r, layer, table, run_date) for r in (staging, root))
+    fs, new = hadoop_path(spark, target)
+    if fs.exists(new):
+        write_snapshot(read_snapshot(spark, staging, layer, table, run_date), root, layer, table, run_date,
+                       partition_by)
+        return
+    fs.mkdirs(new.getParent())
+    if not fs.rename(hadoop_path(spark, source)[1], new):
+        raise OSError(f"could not move {source} to {target}")
+
+
+class BucketedTable:
+    """A keyed table in buckets, of which a merge rewrites only those it touches.
+
+    Every bucket has two places.  A merge writes the new content of a bucket to
+    the place that isn't read, and a small list then names the places that make
+    up the table.  A merge that fails leaves the table as it was, and what it
+    replaced is overwritten by the next merge of that bucket.  So readers may
+    be one merge behind, and one merge runs at a time.  Choose ``buckets`` for a
+    new table such that one fits a task; an existing table keeps its number.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, key: str = "id", buckets: int = 64):
         self.spark = spark
         self.path = path.rstrip("/")
-
-    def _fs(self):
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(self.path)
-        return p.getFileSystem(conf), p
-
-    def versions(self) -> list[int]:
-        fs, p = self._fs()
-        if not fs.exists(p):
-            return []
-        out = []
-        for status in fs.listStatus(p):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith("version="):
-                done = status.getPath().toString() + "/_SUCCESS"
-                if fs.exists(self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(done)):
-                    out.append(int(name.split("=", 1)[1]))
-        return sorted(out)
-
-    def latest(self) -> int | None:
-        v = self.versions()
-        return v[-1] if v else None
-
-    def version_path(self, version: int) -> str:
-        return f"{self.path}/version={version:010d}"
-
-    def read(self, version: int | None = None) -> DataFrame | None:
-        v = self.latest() if version is None else version
-        if v is None:
-            return None
-        return self.spark.read.parquet(self.version_path(v))
-
-    def write(self, df: DataFrame, version: int) -> None:
-        df.write.mode("overwrite").parquet(self.version_path(version))
+        self.key = key
+        self.buckets = buckets
+
+    def _places(self) -> tuple[int, dict[int, int]]:
+        """Number of the last merge, and the place of every bucket that has rows."""
+        lists = [self.spark.read.parquet(p).collect() for p in (f"{self.path}/places/{i}" for i in (0, 1))
+                 if path_exists(self.spark, p)]
+        newest = max(lists, key=lambda rows: rows[0]["merge"], default=[])
+        if newest:
+            self.buckets = newest[0]["buckets"]
+        return (newest[0]["merge"] if newest else 0), {r["bucket"]: r["place"] for r in newest}
+
+    def _read(self, places: dict[int, int]) -> DataFrame | None:
+        paths = [f"{self.path}/data/part={bucket}-{place}" for bucket, place in sorted(places.items())]
+        return self.spark.read.parquet(*paths) if paths else None
+
+    def read(self) -> DataFrame | None:
+        """The table, or None before its first merge."""
+        return self._read(self._places()[1])
+
+    def merge(self, incoming: DataFrame, combine: Callable[[DataFrame | None, DataFrame], DataFrame]) -> DataFrame:
+        """Replace the buckets that ``incoming`` has keys of by ``combine(stored,
+        incoming)``, which works key by key, and return the whole table."""
+        number, places = self._places()
+        bucket = F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int")
+        touched = {r[0] for r in incoming.select(bucket.alias("bucket")).distinct().collect()}
+        if touched:
+            old = {b: places[b] for b in touched if b in places}
+            free = F.element_at(F.array(*[F.lit(1 - old.get(b, 1)) for b in range(self.buckets)]), bucket + 1)
+            (combine(self._read(old), incoming)
+             .withColumn("part", F.concat_ws("-", bucket, free)).hint("rebalance", "part")
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("part").parquet(f"{self.path}/data"))
+            places |= {b: 1 - old.get(b, 1) for b in touched}
+            rows = [(number + 1, self.buckets, b, place) for b, place in places.items()]
+            (self.spark.createDataFrame(rows, "merge long, buckets int, bucket int, place int").coalesce(1)
+             .write.mode("overwrite").parquet(f"{self.path}/places/{(number + 1) % 2}"))
+        stored = self._read(places)
+        return combine(None, incoming) if stored is None else stored

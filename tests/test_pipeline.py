@@ -110,3 +110,33 @@ def test_published_sales_sorted_largest_first(spark, sf_small):
     nonnull = [v for v in values if v is not None]
     assert nonnull == sorted(nonnull, reverse=True)
     assert all(v is None for v in values[len(nonnull):])
+
+
+def test_backfilled_dates_equal_daily_runs(spark, sf_small, tmp_path):
+    daily, backfilled = str(tmp_path / "daily"), str(tmp_path / "backfilled")
+    # The second date was published before, by hand, and is replaced.
+    P.daily_snapshot_job(spark, sf_small, "2022-06-01", root=backfilled)
+    lake.write_snapshot(spark.range(3), backfilled, "Published", "Final_NFT", "2022-06-12")
+    P.daily_snapshot_backfill_job(spark, sf_small, "2022-06-11", "2022-06-13", root=backfilled)
+    for date in ("2022-06-11", "2022-06-12", "2022-06-13"):
+        counts = P.daily_snapshot_job(spark, sf_small, date, root=daily).collect()
+        for layer, table, _ in counts:
+            want, got = (lake.read_snapshot(spark, root, layer, table, date) for root in (daily, backfilled))
+            assert_same_rows(rows_of_spark(got.select(*want.columns)), rows_of_spark(want))
+    # Only the last state is kept, and nothing is left under construction.
+    assert [p.name for p in (tmp_path / "backfilled" / "_state").iterdir()] == ["run_date=2022-06-13"]
+    assert list((tmp_path / "backfilled" / "_staging").iterdir()) == []
+
+
+def test_a_date_shows_only_when_it_is_whole(spark, sf_small, tmp_path, monkeypatch):
+    root = str(tmp_path)
+    with monkeypatch.context() as broken:
+        broken.setattr(P, "quality_rows", lambda *_: 1 / 0)  # a made-up failure after all tables are written
+        try:
+            P.daily_snapshot_backfill_job(spark, sf_small, "2022-06-11", "2022-06-11", root=root)
+            raise AssertionError("the run should have failed")
+        except ZeroDivisionError:
+            pass
+    assert not (tmp_path / "Published").exists()
+    assert P.daily_snapshot_backfill_job(spark, sf_small, "2022-06-11", "2022-06-11", root=root).count() == 11
+    assert lake.read_table_all_dates(spark, root, "Published", "Final_NFT").count() > 0

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+from pyspark.sql import functions as F
+
 from comparing import rows_of_spark
 from nftlens.plans import pipeline as P
 from nftlens.plans import source_jobs as SO
@@ -90,3 +92,40 @@ def test_declared_schema_matches_the_landed_table(spark, sf_small):
     stored = spark.read.parquet(T.table_path(sf_small, T.ASSET_RECORDS)).schema
     declared = T.asset_records(spark, sf_small).schema
     assert {f.name: f.dataType for f in declared} == {f.name: f.dataType for f in stored}
+
+
+def test_a_merge_rewrites_only_touched_buckets(spark, tmp_path):
+    table = lake.BucketedTable(spark, str(tmp_path / "t"), buckets=8)
+
+    def newest(stored, new):
+        rows = new if stored is None else stored.unionByName(new)
+        return rows.groupBy("id").agg(F.max("v").alias("v"))
+
+    def files():
+        return {p: p.stat().st_mtime_ns for p in (tmp_path / "t" / "data").rglob("*.parquet")}
+
+    whole = spark.range(1000).withColumn("v", F.lit(1))
+    assert table.merge(whole.where("id < 0"), newest).count() == 0 and table.read() is None
+    table.merge(whole, newest)
+    first = files()
+    for value in range(2, 7):
+        merged = table.merge(whole.where("id = 5").withColumn("v", F.lit(value)), newest)
+        assert (merged.count(), merged.agg(F.sum("v")).first()[0]) == (1000, 999 + value)
+    later = files()
+    # One bucket has a second place, which the merges took in turns.
+    assert len({p.parent for p in later}) == 9
+    assert sum(later.get(p) == t for p, t in first.items()) >= 7
+    reopened = lake.BucketedTable(spark, str(tmp_path / "t"), buckets=3)
+    assert reopened.merge(whole.where("id = 6").withColumn("v", F.lit(9)), newest).count() == 1000
+
+
+def test_a_failed_merge_changes_nothing(spark, tmp_path):
+    table = lake.BucketedTable(spark, str(tmp_path / "t"), buckets=4)
+    rows = spark.range(100)
+    table.merge(rows, lambda stored, new: new)
+    try:
+        table.merge(rows, lambda stored, new: new.withColumn("id", F.raise_error(F.lit("made-up failure")).cast("long")))
+        raise AssertionError("the merge should have failed")
+    except Exception as failed:
+        assert "made-up failure" in str(failed)
+    assert table.read().count() == 100
