@@ -11,12 +11,12 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nftlens.operators.events import eth_like
 from nftlens.operators.holdings import held_assets
-from nftlens.session import ship_package
+from nftlens.session import shared_dir, ship_package
 
 
 def approx_distinct_owners(current: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -73,12 +73,12 @@ def approx_top_owners(current: DataFrame, share: float = 0.01, k: int = 1000) ->
     ship_package(current.sparkSession)
     held = held_assets(current).select("wallet").where("wallet is not null")
     summaries = held.mapInPandas(lambda it: _misra_gries(it, k), "wallet string, count long")
-    merged = summaries.groupBy("wallet").agg(F.sum("count").alias("assets_est"))
-    # At most k rows for each partition of the input are left here.
-    total = F.max(F.when(F.col("wallet").isNull(), F.col("assets_est"))).over(Window.partitionBy())
-    return (merged.withColumn("total", total)
-            .where(F.col("wallet").isNotNull() & (F.col("assets_est") >= 0.75 * share * F.col("total")))
-            .select("wallet", "assets_est"))
+    shared_dir(current.sparkSession)
+    # At most k rows for each partition of the input are left here.  They are stored, so
+    # that their total doesn't take a second pass over the assets.
+    merged = summaries.groupBy("wallet").agg(F.sum("count").alias("assets_est")).checkpoint()
+    total = merged.where(F.col("wallet").isNull()).agg(F.max("assets_est")).scalar()
+    return merged.where(F.col("wallet").isNotNull() & (F.col("assets_est") >= 0.75 * share * total))
 
 
 def bernoulli_keep(p: float, seed: int, *cols: str):

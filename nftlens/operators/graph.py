@@ -66,39 +66,44 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9,
-             max_rounds: int = 300, check_every: int = 5) -> DataFrame:
+             check_every: int = 5, hub_edges: int = 100_000) -> DataFrame:
     """PageRank over weighted directed edges (repeated sales add weight),
     with the rank of wallets without outgoing edges spread evenly over all
     wallets.  Iterates to the fixed point: stops when the L1 change of a
-    round falls below ``tol``.
+    round falls below ``tol``.  The edges of a wallet are dealt in parts of
+    about ``hub_edges``, each of which meets the wallet's rank in a task of its
+    own.
     """
     weighted = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).cast("double").alias("w"))
-    out = weighted.groupBy("src").agg(F.sum("w").alias("out_w"))
-    links = _checkpoint(weighted.join(out, "src")
-                        .select("src", "dst", (F.col("w") / F.col("out_w")).alias("p")))
+    out = weighted.groupBy("src").agg(
+        F.sum("w").alias("out_w"), F.ceil(F.count(F.lit(1)) / hub_edges).cast("int").alias("parts"))
+    links = _checkpoint(weighted.join(out, "src").select(
+        "src", F.pmod(F.xxhash64("dst"), F.col("parts")).cast("int").alias("part"), "dst",
+        (F.col("w") / F.col("out_w")).alias("p")))
     nodes = _checkpoint(edges.select(F.col("src").alias("node"))
                         .unionByName(edges.select(F.col("dst").alias("node"))).distinct()
-                        .join(out.select(F.col("src").alias("node"), F.lit(True).alias("has_out")),
-                              "node", "left"))
+                        .join(out.select(F.col("src").alias("node"), "parts"), "node", "left"))
     n = nodes.count()
-    ranks = nodes.select("node", F.lit(1.0 / n).alias("rank"), "has_out")
+    ranks = nodes.select("node", F.lit(1.0 / max(n, 1)).alias("rank"), "parts")
     ranks = _checkpoint(ranks)
-    for i in range(max_rounds):
-        dangling = ranks.where(F.col("has_out").isNull()).agg(
+    delta, rounds = None, 0
+    while n and (delta is None or delta >= tol):
+        dangling = ranks.where(F.col("parts").isNull()).agg(
             F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
-        contrib = (links.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
+        given = ranks.where(F.col("parts").isNotNull()).select(
+            F.col("node").alias("src"), "rank", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+        contrib = (links.join(given, ["src", "part"])
                    .groupBy(F.col("dst").alias("node"))
                    .agg(F.sum(F.col("rank") * F.col("p")).alias("c")))
-        new = (ranks.select("node", "has_out", F.col("rank").alias("old"))
+        new = (ranks.select("node", "parts", F.col("rank").alias("old"))
                .join(contrib, "node", "left")
-               .select("node", "has_out", "old",
+               .select("node", "parts", "old",
                        (F.lit((1 - damping) / n)
                         + F.lit(damping) * (F.coalesce(F.col("c"), F.lit(0.0)) + dangling / F.lit(n)))
                        .alias("rank")))
         new = _checkpoint(new)
         ranks = new.drop("old")
-        if (i + 1) % check_every == 0:
+        rounds += 1
+        if rounds % check_every == 0:
             delta = new.agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0]
-            if delta is not None and delta < tol:
-                break
     return ranks.select(F.col("node").alias("wallet"), "rank")

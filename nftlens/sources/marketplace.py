@@ -151,5 +151,5 @@ def recorded_assets(responses: DataFrame, collections: DataFrame, limit: int = 5
     order = [F.when(usable, number).otherwise(-1.0).desc(),
              F.coalesce(F.when(usable, text.try_cast("decimal(38,6)")), F.lit(-1)).desc(), F.col("position")]
     ranked = landed.withColumn("rank", F.row_number().over(Window.partitionBy("collection_key").orderBy(*order)))
-    return (ranked.where(F.col("rank") <= limit).join(F.broadcast(keys), "collection_key")
+    return (ranked.where(F.col("rank") <= limit).join(keys, "collection_key")
             .select(*[column.split()[0] for column in SOURCE_SCHEMA.split(",")]))
