@@ -71,7 +71,8 @@ def fingerprints(hashes: np.ndarray, bounds: np.ndarray, gram: int,
 
 
 def _item_rows(batches: Iterator[pa.RecordBatch], window: int, gram: int) -> Iterator[pa.RecordBatch]:
-    """A row for each fingerprint of the items."""
+    """A row for each fingerprint of the items, with the words of all windows
+    around it and its place among them."""
     for batch in batches:
         out = []
         for first, data, bounds in slices(batch.column(1)):
@@ -84,8 +85,10 @@ def _item_rows(batches: Iterator[pa.RecordBatch], window: int, gram: int) -> Ite
                 n = gram if size == window else size
                 marks, at = fingerprints(own, np.array([0, len(own)]), n, size - n + 1)
                 item = batch.column(0)[first + i].as_py()
-                out += [{"fingerprint": int(m), "item": item, "size": size, "item_at": int(a),
-                         "item_words": own.view(np.int64)} for m, a in zip(marks.view(np.int64), at)]
+                for m, a in zip(marks.view(np.int64).tolist(), at.tolist()):
+                    begin = max(0, a + n - size)
+                    out.append({"fingerprint": m, "item": item, "size": size, "item_at": a - begin,
+                                "item_words": own[begin:a + size].view(np.int64)})
         yield pa.RecordBatch.from_pylist(out, schema=pa.schema([
             ("fingerprint", pa.int64()), ("item", batch.schema[0].type), ("size", pa.int32()),
             ("item_at", pa.int64()), ("item_words", pa.list_(pa.int64()))]))
@@ -125,7 +128,7 @@ def _document_rows(batches: Iterator[pa.RecordBatch], table: np.ndarray, sizes:
 
 def _extended(size, at, first, found, item_at, item_words) -> list[int]:
     """Document words inside windows of the item that contain the match."""
-    shift = at - item_at  # where the item begins in the document
+    shift = at - item_at  # where the item's words begin in the document
     low, high = at, at + 1
     while low > first and low - shift > 0 and found[low - 1 - first] == item_words[low - 1 - shift]:
         low -= 1

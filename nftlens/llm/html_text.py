@@ -34,8 +34,16 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 #: Words in a class or id that mark page furniture.
 MARKS = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|login|masthead|menu"
-    r"|modal|nav\w*|newsletter|notice|pagination|popup|promo\w*|related|reply|replies|share|sharing|sidebar|social"
-    r"|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-]|\d)", re.IGNORECASE)
+    r"|modal|nav\w*|newsletter|pagination|popup|promo\w*|reply|replies|sharing|sidebar"
+    r"|sponsor\w*|subscribe|toolbar|widget"
+    # These also begin the names of real sections, such as "related-work".
+    r"|(?:notice|related|share|social)(?![_-](?!(?:articles?|bar|block|box|buttons?|content|icons?|items?|links?|list"
+    r"|media|news|pages|posts?|products|reads?|section|share|sharing|stories|topics|widgets?|wrapper)\b)))"
+    r"(?:$|[\s_-]|\d)", re.IGNORECASE)
+#: Inside a paragraph, only these marks hide anything.
+ADVERT = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|sponsored)(?:$|[\s_-]|\d)", re.IGNORECASE)
+#: Styles that keep an element from being shown.
+NOT_SHOWN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 #: A tag that the end of the page cuts off.
 CUT_OFF = re.compile(r"<[/!a-zA-Z][^<>]*\Z")
@@ -93,12 +101,21 @@ class Blocks(HTMLParser):
             self.links += 1
         if tag == "br":
             self.block.parts.append(" ")
-        if tag in VOID or tag not in BLOCKS | HIDDEN | FURNITURE:
+        if tag in VOID:
             return
+        if tag in ("article", "main", "h1"):  # no navigation holds these: its end was forgotten
+            navs = [i for i, x in enumerate(self.open) if x[0] == "nav"]
+            if navs:
+                del self.open[navs[0]:]
         if tag in ("p", "li", "td", "th", "dt", "dd") and self.open[-1][0] == tag:
             self.open.pop()  # these end where the next one starts
         _, hidden, furniture, article, marks = self.open[-1]
         names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
+        hidden = hidden or any(k == "hidden" and (v or "").lower() != "until-found"
+                               or k == "style" and NOT_SHOWN.search(v or "") for k, v in attrs)
+        if tag not in BLOCKS | HIDDEN | FURNITURE:
+            self.open.append((tag, hidden or bool(ADVERT.search(names)), furniture, article, marks))
+            return
         if tag == "form":
             marks |= {FORM}
         if tag not in ("html", "body") and MARKS.search(names):

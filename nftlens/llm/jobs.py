@@ -7,6 +7,7 @@ and ``benchmark`` as Parquet, and covers all rows and whole texts.
 from __future__ import annotations
 
 import os
+import secrets
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,7 +28,8 @@ from nftlens.llm.token_counts import count_tokens
 from nftlens.llm.warc import read_archives, write_archives
 from nftlens.session import shared_dir
 
-#: Key of the pseudonyms unless the session names one in this setting.
+#: The setting with the key of the pseudonyms.  Without it every run draws its own,
+#: and its pseudonyms can't be linked with those of other runs, or undone.
 PSEUDONYM_KEY = "spark.nftlens.pseudonym.key"
 
 #: Weights over the training, for the sources in turn: 5 on average and falling,
@@ -45,7 +47,7 @@ def tokenizer(name: str) -> str:
 
 def pseudonyms_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents with pseudonyms in place of personal data."""
-    key = spark.conf.get(PSEUDONYM_KEY, "documents")
+    key = spark.conf.get(PSEUDONYM_KEY, None) or secrets.token_hex(32)
     return pseudonymize(read(spark, data_dir, "documents"), key)
 
 

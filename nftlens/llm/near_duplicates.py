@@ -116,6 +116,22 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=[*batch.schema.names[:-1], "node", "bands"])
 
 
+def packed_counts(count: np.ndarray) -> np.ndarray:
+    """Counts in 16 bits: exact up to 32,767, and beyond that as a power of two
+    with ten more binary digits, which is right to a thousandth."""
+    count = count.astype(np.uint64)
+    power = np.floor(np.log2(np.maximum(count, 1 << 15).astype(np.float64))).astype(np.uint64)
+    digits = (count >> (power - np.uint64(10))) & np.uint64(0x3FF)
+    return np.where(count < 1 << 15, count, np.uint64(1 << 15) | (power - np.uint64(15)) << np.uint64(10) | digits)
+
+
+def counts_of(packed: np.ndarray) -> np.ndarray:
+    """The counts in the last 16 bits of packed shingles."""
+    low = packed & np.uint64(0xFFFF)
+    large = ((low & np.uint64(0x3FF)) + np.uint64(0x400)) << ((low >> np.uint64(10) & np.uint64(0x1F)) + np.uint64(5))
+    return np.where(low < 1 << 15, low, large).astype(np.float64)
+
+
 def _node_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Shingles and counts of the texts in the last column, as bytes."""
     for batch in batches:
@@ -124,7 +140,7 @@ def _node_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             hashes, _, at = words(data, bounds)
             owner, value, count = shingles(hashes, at)
             # 48 bits of hash and 16 of count in one number
-            packed = value << np.uint64(16) | np.minimum(count, 0xFFFF).astype(np.uint64)
+            packed = value << np.uint64(16) | packed_counts(count)
             cut = np.searchsorted(owner, np.arange(len(bounds)))
             out += [packed[cut[i]:cut[i + 1]].tobytes() for i in range(len(bounds) - 1)]
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(out, pa.binary())], names=["node", "shingles"])
@@ -141,8 +157,7 @@ def similarity(a: np.ndarray, b: np.ndarray) -> float:
     common = y[at] == x
     if not common.any():
         return 0.0
-    p = (a & np.uint64(0xFFFF)).astype(np.float64)
-    q = (b & np.uint64(0xFFFF)).astype(np.float64)
+    p, q = counts_of(a), counts_of(b)
     p_own, q_own = p[common], q[at[common]]
     order = np.argsort(q_own / p_own, kind="stable")
     p_own, q_own = p_own[order], q_own[order]
@@ -166,7 +181,7 @@ def _block_links(frame: pd.DataFrame, similar: float) -> pd.DataFrame:
     starts = np.r_[0, np.cumsum(sizes)[:-1]]
     packed = np.concatenate(sets)
     terms, term = np.unique(packed >> np.uint64(16), return_inverse=True)
-    counts = (packed & np.uint64(0xFFFF)).astype(np.float64)
+    counts = counts_of(packed)
     totals, single = np.add.reduceat(counts, starts), np.maximum.reduceat(counts, starts) == 1
     here = np.zeros(len(terms))
     for i in np.flatnonzero(part != np.bincount(part).argmax()):

@@ -19,6 +19,8 @@ ROUNDS = 8
 
 _DATE = r"(?:(?:18|19|20)\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01]))"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
+#: After a word for telephones, or a number that stands alone.
+_CALL = r"(?:(?<=(?i:tel|fono|phone|m[oó]vil|call|llame)[.: ]{1,3})|\A(?=[\d ]{11}\z))"
 #: Formats by kind, tried in this order at each place of a text.
 FORMATS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
@@ -27,10 +29,12 @@ FORMATS = {
     "ip": rf"(?<![\d.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\d)",
     "phone": r"(?<![\d+])(?:\+?1[ .-]?)?(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])[2-9]\d\d[ .-]\d{4}(?!\d)",
     "ssn": r"(?<![\d-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\d-])",
-    # With a country code, then as written in Germany, France and Spain.
+    # With a country code, then as written in Germany, France and Spain.  Three groups of
+    # three digits are as likely an amount, unless a word before them says otherwise.
     "abroad": r"(?<![\d+])(?:\+|00)[2-9]\d(?:(?: ?\(0\) ?| ?[/-] ?|[ .])?\d){6,13}(?!\d)",
     "national": (r"(?<![\d.,+/-])(?:0[1-9](?:[ .-]?\d\d){4}|(?:\(0[1-9]\d{1,3}\) ?|0[1-9]\d{1,3} ?[ /-] ?)"
-                 r"\d{2,4}(?:[ -]?\d{2,3}){1,3}|[6-9]\d\d(?:(?:[ -]\d{3}){2}|(?:[ -]\d\d){3}))(?![ -]?\d)"),
+                 r"\d{2,4}(?:[ -]?\d{2,3}){1,3}|[6-9]\d\d(?:(?:-\d{3}){2}|(?:[ -]\d\d){3})"
+                 rf"|{_CALL}[6-9]\d\d(?: \d{{3}}){{2}})(?![ -]?\d)"),
     "card": r"(?<![\dA-Za-z])\d(?:[ -]?\d){12,}+(?![A-Za-z])",
 }
 #: How cards print their number; other groupings count where none of these is valid.
@@ -38,7 +42,7 @@ USUAL_CARD = r"^(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5})[ -
 ANY = "|".join(f"(?:{p})" for p in FORMATS.values())
 
 
-def permuted(value: Column, high: Column | int, low: Column | int, kind: str, key: str | Column) -> Column:
+def permuted(value: Column, high: Column | int, low: Column | int, kind: str, key: Column) -> Column:
     """A keyed permutation of the integers below ``high * low``.
 
     The value is split into two digits of these bases.  Rounds add a keyed
@@ -47,7 +51,7 @@ def permuted(value: Column, high: Column | int, low: Column | int, kind: str, ke
     high, low = (x if isinstance(x, Column) else F.lit(x).cast("long") for x in (high, low))
 
     def hashed(digit: Column, step: Column) -> Column:
-        text = F.concat_ws("|", key if isinstance(key, Column) else F.lit(key), F.lit(kind), step, digit)
+        text = F.concat_ws("|", key, F.lit(kind), step, digit)
         return F.conv(F.substring(F.sha2(text, 256), 1, 15), 16, 10).cast("long")
 
     def turn(s: Column, i: Column) -> Column:
@@ -86,15 +90,15 @@ def _refilled(template: Column, digits: Column) -> Column:
         lambda s: s["out"])
 
 
-def _email(found: Column, key: str) -> Column:
+def _email(found: Column, key: Column) -> Column:
     """Letters from a keyed hash for the name; the host stays."""
     name = F.lower(F.substring_index(found, "@", 1))
-    letters = F.translate(F.sha2(F.concat_ws("|", F.lit(key), F.lit("email"), name), 256),
+    letters = F.translate(F.sha2(F.concat_ws("|", key, F.lit("email"), name), 256),
                           "0123456789", "ghijklmnop")
     return F.concat(F.substring(letters, 1, 16), F.lit("@"), F.substring_index(found, "@", -1))
 
 
-def _date(found: Column, key: str) -> Column:
+def _date(found: Column, key: Column) -> Column:
     """Another day of the same century."""
     year = _quotient(F.substring(found, 1, 4).cast("long") - 1, 100) * 100 + 1
     first = F.make_date(year.cast("int"), F.lit(1), F.lit(1))
@@ -105,7 +109,7 @@ def _date(found: Column, key: str) -> Column:
         F.date_add(first, day.cast("int")).cast("string"))
 
 
-def _short_date(found: Column, key: str) -> Column:
+def _short_date(found: Column, key: Column) -> Column:
     """Day, month and year, or month, day and year where only that is a date."""
     parts = F.split(found, "[./-]")
     first, second, year = (F.get(parts, i) for i in range(3))
@@ -124,13 +128,13 @@ def _short_date(found: Column, key: str) -> Column:
         let(let(iso, lambda d: _date(d, key)), written))
 
 
-def _ip(found: Column, key: str) -> Column:
+def _ip(found: Column, key: Column) -> Column:
     value = F.aggregate(F.split(found, r"\."), F.lit(0).cast("long"), lambda a, x: a * 256 + x.cast("long"))
     return let(permuted(value, 65536, 65536, "ip", key), lambda v: F.concat_ws(".", *[
         (F.shiftright(v, s) % 256).cast("string") for s in (24, 16, 8, 0)]))
 
 
-def _phone(found: Column, key: str) -> Column:
+def _phone(found: Column, key: Column) -> Column:
     """Area and exchange codes begin with 2 to 9: 800 * 800 * 10,000 numbers."""
     digits = _digits(found)
     own = F.right(digits, F.lit(10))
@@ -141,20 +145,20 @@ def _phone(found: Column, key: str) -> Column:
     return _refilled(found, F.concat(digits.substr(F.lit(1), F.length(digits) - 10), new))
 
 
-def _other_phone(found: Column, key: str, kept: int) -> Column:
+def _other_phone(found: Column, key: Column, kept: int) -> Column:
     """The first digits, with the country or the kind of network, stay."""
     spoken = F.regexp_replace(found, r"^00", "+")
     digits = _digits(spoken)
     n = F.length(digits) - kept
     half = F.pow(F.lit(10.0), F.floor(n / 2)).cast("long")
     rest = F.pow(F.lit(10.0), n - F.floor(n / 2)).cast("long")
-    own = permuted(digits.substr(F.lit(kept + 1), n), rest, half, "phone", F.concat_ws("|", F.lit(key), F.substring(digits, 1, kept)))
+    own = permuted(digits.substr(F.lit(kept + 1), n), rest, half, "phone", F.concat_ws("|", key, F.substring(digits, 1, kept)))
     new = F.concat(F.substring(digits, 1, kept), F.lpad(own.cast("string"), n, F.lit("0")))
     return F.when(found.startswith("00"), F.concat(F.lit("00"), _refilled(F.substring(found, 3, 99), new))
                   ).otherwise(_refilled(found, new))
 
 
-def _ssn(found: Column, key: str) -> Column:
+def _ssn(found: Column, key: Column) -> Column:
     """898 areas (001 to 899 without 666), 99 groups and 9,999 serial numbers."""
     area = F.substring(found, 1, 3).cast("long")
     value = ((area - F.when(area > 666, 2).otherwise(1)) * 99 + F.substring(found, 5, 2).cast("long") - 1
@@ -165,7 +169,7 @@ def _ssn(found: Column, key: str) -> Column:
         _padded(_quotient(v, 9_999) % 99 + 1, 2), _padded(v % 9_999 + 1, 4))))
 
 
-def _card(found: Column, key: str) -> Column:
+def _card(found: Column, key: Column) -> Column:
     """All digits but the last are permuted; the last is the check digit."""
     digits = _digits(found)
     n = F.length(digits) - 1
@@ -206,7 +210,7 @@ def _pieces(found: Column) -> Column:
     return F.split(found, "(?<=[ -])")
 
 
-def _cards(found: Column, key: str) -> Column:
+def _cards(found: Column, key: Column) -> Column:
     """A run of digit groups with its card numbers replaced."""
 
     def joined(pieces: Column, places: Column) -> Column:
@@ -220,7 +224,7 @@ def _cards(found: Column, key: str) -> Column:
     return let(_pieces(found), lambda p: let(_card_places(p), lambda places: joined(p, places)))
 
 
-def pseudonym(found: Column, key: str) -> Column:
+def pseudonym(found: Column, key: Column) -> Column:
     """The pseudonym of a value in one of the formats."""
     whole = {kind: found.rlike(f"^(?:{pattern})$") for kind, pattern in FORMATS.items()}
     return (F.when(whole["email"], _email(found, key)).when(whole["date"], _date(found, key))
@@ -234,21 +238,27 @@ def pseudonym(found: Column, key: str) -> Column:
 def pseudonymize(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
     """``docs`` with pseudonyms for the personal data in ``text_col``.
 
-    Adds ``n_personal``, the number of values found, in place of any column of
+    Adds ``n_personal``, the number of values replaced, in place of any column of
     that name.  E-mail names, which have no fixed set of values, become 16
     letters of a keyed hash.  Card numbers with a wrong check digit and days
     that don't exist are no valid values and stay.  Null texts stay null with
     0 values; repeated rows get the same pseudonyms; an empty table stays empty.
+
+    Whoever has ``key`` can undo the pseudonyms.  It is read from a table of one
+    row, so that neither plans nor event logs show it.
     """
+    secret = docs.sparkSession.sql("SELECT * FROM VALUES (:secret) AS t(secret)", {"secret": key}).scalar()
     given = [c for c in docs.columns if c != "n_personal"]
-    found = docs.select(*given, F.regexp_extract_all(text_col, F.lit(ANY), F.lit(0)).alias("_found"))
-    between = F.split(F.col(text_col), ANY, -1)
-    replaced = let(between, lambda b: F.concat(
-        F.array_join(F.transform("_found", lambda x, i: F.concat(F.get(b, i), pseudonym(x, key))), ""),
-        F.element_at(b, -1)))
-    text = F.when(F.size("_found") > 0, replaced).otherwise(F.col(text_col)).alias(text_col)
+    text, own = F.col("text"), F.col("secret")
+    found = docs.select(F.struct(*given).alias("row"), F.col(text_col).alias("text"), secret.alias("secret"),
+                        F.regexp_extract_all(text_col, F.lit(ANY), F.lit(0)).alias("found"))
+    new = found.withColumn("new", F.transform("found", lambda x: pseudonym(x, own)))
+    replaced = let(F.split(text, ANY, -1), lambda b: F.concat(
+        F.array_join(F.transform("new", lambda x, i: F.concat(F.get(b, i), x)), ""), F.element_at(b, -1)))
     # A run of digit groups may hold more than one card number.
-    more = F.aggregate("_found", F.lit(0), lambda n, x: n + F.when(
-        x.rlike(r"^(?:\d[ -]?){20,}$"), F.greatest(F.size(_card_places(_pieces(x))), F.lit(1)) - 1).otherwise(0))
-    return found.select(*[text if c == text_col else F.col(c) for c in given],
-                        F.when(F.size("_found") > 0, F.size("_found") + more).otherwise(0).cast("long").alias("n_personal"))
+    count = F.aggregate(F.arrays_zip("found", "new"), F.lit(0), lambda n, x: n + F.when(
+        x["found"] == x["new"], 0).when(x["found"].rlike(r"^(?:\d[ -]?){20,}$"), F.size(_card_places(_pieces(x["found"]))))
+        .otherwise(1))
+    some = F.size("found") > 0
+    return new.select(*[F.when(some, replaced).otherwise(text).alias(c) if c == text_col else F.col(f"row.`{c}`").alias(c)
+                        for c in given], F.when(some, count).otherwise(0).cast("long").alias("n_personal"))

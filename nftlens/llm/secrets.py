@@ -37,15 +37,17 @@ SHORTEST_VALUE = 6
 KEYWORDS = (b"passw", b"secret", b"token", b"api")
 
 ENCODED = re.compile(
-    r"(?P<url>(?:%[0-9A-Fa-f]{2})+)"
-    r"|(?P<unicode>(?:\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2})+)"
+    # Forms write a space as "+"; next to an encoded ":" or "=" it is one.
+    r"(?P<url>(?:%[0-9A-Fa-f]{2}|\+(?=%3[ADad])|(?<=%3[ADad])\+)+)"
+    r"|(?P<unicode>(?:\\u[0-9A-Fa-f]{4}|\\u\{[0-9A-Fa-f]{1,6}\}|\\x[0-9A-Fa-f]{2})+)"
     r"|(?P<base64>[A-Za-z0-9+/_-]{16,}(?:\r?\n[ \t]*[A-Za-z0-9+/_-]+)*={0,2})")
 LINE = re.compile(r"[A-Za-z0-9+/_=-]+")
 
 SHORTEST_BASE64 = 16
 
 #: Of a part that unpacks to more bytes than this, stretches of this size are
-#: scanned in turn.  They overlap, so what lies across two of them is whole in one.
+#: scanned in turn.  They overlap, and an encoded part at the end of one is whole
+#: in the next, however long it is.
 STRETCH, OVERLAP = 16 << 20, 1 << 20
 
 #: Control characters and what stands for bytes that are no text.
@@ -97,13 +99,30 @@ def _unpacked(data: bytes, cut_off: bool) -> Iterator[bytes]:
 
 def _text(data: bytes) -> str | None:
     """Bytes as text, or None if more than a tenth of it can't be read."""
-    text = data.decode("utf-8", "replace")
+    codec = "utf-8"
+    for other, zeros in (("utf-16-le", data[1::2]), ("utf-16-be", data[::2])):
+        if len(data) >= 4 and zeros.count(0) * 10 >= len(zeros) * 7:
+            codec = other
+    text = data.decode(codec, "replace")
     return text if text and len(UNREADABLE.findall(text)) * 10 <= len(text) else None
 
 
+def _last_part(data: bytearray) -> int:
+    """Where the encoded part begins that the end of the data may cut: the last
+    word, with all lines before it that are a single word."""
+    end = len(data)
+    while end > 0:
+        line = data.rfind(b"\n", 0, end) + 1
+        words = data[line:end].split()
+        if len(words) > 1:
+            return end if end < len(data) else data.rfind(words[-1], line, end)
+        end = line - 1
+    return 0
+
+
 def _unpacked_text(data: bytes, cut_off: bool) -> str | None:
     """What compressed data says; of very long data, the passages with secrets."""
-    held, passages, long = bytearray(), {}, False
+    held, passages, long, full = bytearray(), {}, False, STRETCH + OVERLAP
 
     def scan() -> None:
         text = held.decode("utf-8", "replace")
@@ -111,10 +130,11 @@ def _unpacked_text(data: bytes, cut_off: bool) -> str | None:
 
     for piece in _unpacked(data, cut_off):
         held += piece
-        if len(held) >= STRETCH + OVERLAP:
+        if len(held) >= full:
             long = True
             scan()
-            del held[:-OVERLAP]
+            del held[:min(len(held) - OVERLAP, _last_part(held))]
+            full = len(held) + STRETCH
     if not long:
         return held.decode("utf-8", "replace") or None
     scan()
@@ -126,10 +146,11 @@ def _decoded(kind: str, part: str, cut_off: bool = False) -> str | None:
     that ends too early, the readable start counts only if ``cut_off``."""
     try:
         if kind == "url":
-            data = bytes.fromhex(part.replace("%", ""))
+            data = bytes.fromhex(part.replace("+", "20").replace("%", ""))
             return _text(data) or _text(data.decode("latin-1").encode())
         if kind == "unicode":
-            units = re.sub(r"\\x", r"\\u00", part).replace("\\u", "")
+            part = re.sub(r"\\u\{(\w+)\}", lambda m: chr(int(m[1], 16)).encode("utf-16-be", "replace").hex(), part)
+            units = part.replace("\\x", "00").replace("\\u", "")
             return bytes.fromhex(units).decode("utf-16-be", "replace")
         body = "".join(part.split()).rstrip("=").translate({ord("-"): "+", ord("_"): "/"})
         data = base64.b64decode(body + "=" * (-len(body) % 4), validate=True)

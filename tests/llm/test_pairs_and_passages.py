@@ -6,6 +6,7 @@ import re
 from collections import defaultdict
 from itertools import combinations
 
+import numpy as np
 import pytest
 
 from nftlens.llm import near_duplicates
@@ -118,3 +119,25 @@ def test_licenses_by_full_text_short_wording_and_every_place(spark):
     assert [(x.template, x.first_word, x.last_word) for x in rows[-1]] == [("MIT", i, i + 4) for i in (0, 5, 10)]
     only = find_licenses(docs, {"short": "MIT License"}).where("size(licenses) = 3").count()
     assert only == 1
+
+
+def test_a_very_long_item(spark):
+    # Made-up words; one passage of the item stands in a document.
+    item = [f"w{i}" for i in range(100_000)]
+    bench = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    docs = spark.createDataFrame([(1, " ".join(["other", *item[70_000:70_025], "words"])), (2, "nothing of it")],
+                                 "doc_id long, text string")
+    got = {r.doc_id: (r.n_words, r.n_hit, r["items"]) for r in find_contamination(docs, bench).collect()}
+    assert got == {1: (27, 25, ["1"]), 2: (3, 0, [])}
+    assert find_contamination(docs.limit(0), bench).collect() == []
+
+
+def test_shingles_repeated_very_often(spark):
+    # Made-up texts: one word over and over, beside as many different ones; only two are alike.
+    counts = np.array([1, 32_767, 32_768, 100_000, 10 ** 9])
+    assert np.allclose(near_duplicates.counts_of(near_duplicates.packed_counts(counts)), counts, rtol=1e-3)
+    rest = " ".join(f"x{i}" for i in range(60_000))
+    texts = ["again " * n + rest for n in (100_000, 101_000, 400_000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.class_id for r in near_duplicate_classes(docs).collect()}
+    assert got == {0: 0, 1: 0, 2: 2}

@@ -100,7 +100,7 @@ def test_pseudonyms_of_cards_among_numbers_and_of_local_formats(spark):
     spaced = "4465 7583 8288 9437"
     texts = [card, f"{card} 123", f"12 {card}", f"1234 {spaced} 77", f"{card} 4041894974608795", "31.12.1999",
              "1999-12-31", "12/31/1999", "3/4/1999", "+49 30 901820", "0049 30 901820", "030 901820", "(030) 90 18 20",
-             "01 23 45 67 89", "612 345 678", "+34 612 34 56 78"]
+             "01 23 45 67 89", "tel. 612 345 678", "612-345-678", "+34 612 34 56 78"]
     docs = spark.createDataFrame([(i, f"x {t}, y") for i, t in enumerate(texts)], "doc_id long, text string")
     rows = {texts[r.doc_id]: (r.text[2:-3], r.n_personal) for r in pseudonymize(docs, "key").collect()}
     new = rows[card][0]
@@ -192,3 +192,56 @@ def test_archives_of_repeated_null_and_missing_rows(spark, tmp_path):
     assert max(r["payload_bytes"] for r in got) == 1_500_000
     none = write_archives(pages.limit(0), str(tmp_path / "none"))
     assert none.collect() == [] and read_archives(spark, none).collect() == []
+
+
+def test_pseudonyms_leave_amounts_and_invalid_values(spark):
+    # Made-up texts.
+    texts = ["a budget of 750 000 000 euros", "612 345 678 people", "card 4041894974608796 on 1987-02-30"]
+    docs = spark.createDataFrame([(t, i) for i, t in enumerate(texts)], "text string, _found int")
+    rows = pseudonymize(docs, "key").orderBy("_found").collect()
+    assert [r.text for r in rows] == texts and {r.n_personal for r in rows} == {0}
+    assert pseudonymize(docs.limit(0), "key").collect() == []
+
+
+def test_the_key_shows_in_no_plan(spark, capsys):
+    docs = spark.createDataFrame([("1987-02-28",)], "text string")
+    hidden = pseudonymize(docs, "made-up-key-0815")
+    hidden.collect()
+    hidden.explain("formatted")
+    assert "0815" not in capsys.readouterr().out
+
+
+def test_secrets_in_other_encodings():
+    wide = [base64.b64encode(SECRET.encode(codec)).decode() for codec in ("utf-16-le", "utf-16-be", "utf-16")]
+    form = urllib.parse.quote_plus(SECRET)
+    braces = "".join(f"\\u{{{ord(c):x}}}" for c in SECRET)
+    for inner in (*wide, form, braces):
+        assert [f[0] for f in scan_text(f"before {inner} after")] == ["assign"], inner
+
+
+def test_a_long_part_inside_unpacked_data(monkeypatch):
+    monkeypatch.setattr("nftlens.llm.secrets.STRETCH", 5000)
+    monkeypatch.setattr("nftlens.llm.secrets.OVERLAP", 500)
+    inner = base64.b64encode(f"{'quiet words ' * 1500}{SECRET}{' more words' * 1500}".encode())
+    wrapped = b"\n".join(inner[i:i + 76] for i in range(0, len(inner), 76))
+    for part in (inner, wrapped):
+        for before in range(0, 6000, 700):
+            packed = gzip.compress(b"plain text " * (before // 11) + b"\n" + part + b"\nthe end " * 900)
+            found = scan_text(base64.b64encode(packed).decode())
+            assert [f[0] for f in found] == ["assign"], before
+
+
+def test_main_text_of_pages_with_hidden_and_unclosed_parts():
+    story = "The mill by the river was built by the first settlers, and it has been in use ever since. " * 3
+    page = f"""<body><nav><a href=/>Home</a> <a href=/x>Shop</a>
+      <article><h1>The old mill</h1><p>{story}</p>
+      <p style="display: none">Secret offer for the readers of this page, and for them only, today.</p>
+      <div hidden><p>{story.upper()}</p></div>
+      <p>It grinds <span class="ad">Buy flour now!</span> the grain of the whole valley, as it did in the old days.</p>
+      <section id="social-impact"><h2>Impact</h2><p>{story}</p></section>
+      <section id="related-work"><p>Other mills of the valley have been closed for more than a hundred years.</p></section>
+      <div class="related-posts"><p>Ten more mills that you have to see before the end of the summer this year.</p></div>
+      </article></body>"""
+    text = main_text(page)
+    assert text.count("The mill by the river") == 6 and "Other mills" in text and "grinds the grain" in text
+    assert not any(x in text for x in ("Home", "Secret offer", "THE MILL", "Buy flour", "Ten more"))
