@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from nftlens.operators import approx as X
+from nftlens.operators import behaviour as BH
 from nftlens.operators import events as E
 from nftlens.operators import feed as FD
 from nftlens.operators import holdings as HO
@@ -13,7 +14,7 @@ from nftlens.operators import lookups as L
 from nftlens.operators import rates as R
 from nftlens.operators.balance_changes import wallet_balance_changes
 from nftlens.operators.coverage import fetch_coverage
-from nftlens.operators.price_index import collection_price_index
+from nftlens.operators.price_index import collection_eth_sensitivity, collection_price_index
 from nftlens.plans.inputs import Inputs
 
 
@@ -160,3 +161,30 @@ def wallet_balance_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """What moved in and out of wallets between successive balance lookups."""
     inputs = Inputs(spark, data_dir)
     return wallet_balance_changes(inputs.balance_requests, inputs.token_registry)
+
+
+def buyer_cohorts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many buyers come back in the months after their first purchase."""
+    return BH.buyer_cohorts(sale_events_frame(spark, data_dir))
+
+
+def holding_survival_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long buyers keep an asset, per collection."""
+    inputs = Inputs(spark, data_dir)
+    return BH.holding_survival(inputs.sale_events, inputs.records)
+
+
+def off_market_transfers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Assets that changed hands without a sale."""
+    return BH.off_market_transfers(Inputs(spark, data_dir).records)
+
+
+def collection_owner_wealth_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coins, tokens and NFTs of each collection's owners."""
+    return HO.collection_owner_wealth(Inputs(spark, data_dir).current, wallet_net_worth_job(spark, data_dir))
+
+
+def collection_eth_sensitivity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly price changes of each collection against those of the coin."""
+    inputs = Inputs(spark, data_dir)
+    return collection_eth_sensitivity(inputs.sale_events, FD.hourly_rate_series_clean(inputs.hourly))
