@@ -34,7 +34,7 @@ FORMATS = {
     "abroad": r"(?<![\d+])(?:\+|00)[2-9]\d(?:(?: ?\(0\) ?| ?[/-] ?|[ .])?\d){6,13}(?!\d)",
     "national": (r"(?<![\d.,+/-])(?:0[1-9](?:[ .-]?\d\d){4}|(?:\(0[1-9]\d{1,3}\) ?|0[1-9]\d{1,3} ?[ /-] ?)"
                  r"\d{2,4}(?:[ -]?\d{2,3}){1,3}|[6-9]\d\d(?:(?:-\d{3}){2}|(?:[ -]\d\d){3})"
-                 rf"|{_CALL}[6-9]\d\d(?: \d{{3}}){{2}})(?![ -]?\d)"),
+                 rf"|(?=[6-9]){_CALL}[6-9]\d\d(?: \d{{3}}){{2}})(?![ -]?\d)"),
     "card": r"(?<![\dA-Za-z])\d(?:[ -]?\d){12,}+(?![A-Za-z])",
 }
 #: How cards print their number; other groupings count where none of these is valid.
