@@ -13,6 +13,7 @@ from nftlens.operators import holdings as HO
 from nftlens.operators import lookups as L
 from nftlens.operators import rates as R
 from nftlens.operators.balance_changes import wallet_balance_changes
+from nftlens.operators.comparables import comparable_sales
 from nftlens.operators.coverage import fetch_coverage
 from nftlens.operators.price_index import collection_eth_sensitivity, collection_price_index
 from nftlens.plans.inputs import Inputs
@@ -147,6 +148,11 @@ def trait_price_premium_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return HO.trait_price_premium(Inputs(spark, data_dir).current)
 
 
+def comparable_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Last sales of the assets most like each asset."""
+    return comparable_sales(Inputs(spark, data_dir).current)
+
+
 def holder_overlap_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Common wallets of every two collections."""
     return HO.holder_overlap(Inputs(spark, data_dir).current)
