@@ -84,7 +84,7 @@ def write_collection_partition(df: DataFrame, root: str, layer: str, table: str,
         (df.withColumn("NFT", F.lit(collection)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("NFT").parquet(path))
         return path
-    old = (read_snapshot(spark, root, layer, table, run_date).where(F.col("NFT") == collection)
+    old = (read_snapshot(spark, root, layer, table, run_date).where(F.col("NFT").eqNullSafe(collection))
            .select("_metadata.file_path").first())
     if old is not None:
         jvm = spark.sparkContext._jvm
@@ -142,6 +142,29 @@ def hadoop_path(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path``, sorted; none where it doesn't exist."""
+    fs, parent = hadoop_path(spark, path)
+    found = fs.listStatus(parent) if fs.exists(parent) else []
+    return sorted(f.getPath().getName() for f in found if f.isDirectory())
+
+
+def stored_tables(spark: SparkSession, root: str, layers: Sequence[str]) -> dict[str, list[tuple[str, str]]]:
+    """Run dates of a lake, each with its ``(layer, table)`` pairs."""
+    dates: dict[str, list[tuple[str, str]]] = {}
+    for layer in layers:
+        for table in folders(spark, f"{root.rstrip('/')}/{layer}"):
+            for name in folders(spark, table_root(root, layer, table)):
+                if name.startswith("run_date="):
+                    dates.setdefault(name.removeprefix("run_date="), []).append((layer, table))
+    return dict(sorted(dates.items()))
+
+
+def by_collection(spark: SparkSession, path: str) -> bool:
+    """Whether a stored table is split into folders by collection."""
+    return any(name.startswith("NFT=") for name in folders(spark, path))
+
+
 def remove_own(spark: SparkSession, path: str) -> None:
     """Remove a folder that the calling job made itself."""
     fs, own = hadoop_path(spark, path)
