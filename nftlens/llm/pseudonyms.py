@@ -22,8 +22,10 @@ _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 #: After a word for telephones, or a number that stands alone.
 _CALL = r"(?:(?<=(?i:tel|fono|phone|m[oó]vil|call|llame)[.: ]{1,3})|\A(?=[\d ]{11}\z))"
 #: Formats by kind, tried in this order at each place of a text.
+#: Groups that may repeat without limit do so possessively: otherwise Java goes one
+#: call deeper with each repeat, and a long value overflows the stack.
 FORMATS = {
-    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
+    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]++)++",
     "date": rf"(?<![\d-]){_DATE}(?![\d-])",
     "short date": r"(?<![\d./-])(?:[0-3]?\d\.[0-3]?\d\.|[0-3]?\d/[0-3]?\d/|[0-3]?\d-[0-3]?\d-)(?:18|19|20)\d\d(?![\d/-])",
     "ip": rf"(?<![\d.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\d)",
@@ -257,7 +259,7 @@ def pseudonymize(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame
         F.array_join(F.transform("new", lambda x, i: F.concat(F.get(b, i), x)), ""), F.element_at(b, -1)))
     # A run of digit groups may hold more than one card number.
     count = F.aggregate(F.arrays_zip("found", "new"), F.lit(0), lambda n, x: n + F.when(
-        x["found"] == x["new"], 0).when(x["found"].rlike(r"^(?:\d[ -]?){20,}$"), F.size(_card_places(_pieces(x["found"]))))
+        x["found"] == x["new"], 0).when(x["found"].rlike(r"^(?:\d[ -]?){20,}+$"), F.size(_card_places(_pieces(x["found"]))))
         .otherwise(1))
     some = F.size("found") > 0
     return new.select(*[F.when(some, replaced).otherwise(text).alias(c) if c == text_col else F.col(f"row.`{c}`").alias(c)

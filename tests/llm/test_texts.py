@@ -194,6 +194,16 @@ def test_archives_of_repeated_null_and_missing_rows(spark, tmp_path):
     assert none.collect() == [] and read_archives(spark, none).collect() == []
 
 
+def test_pseudonyms_of_very_long_values(spark):
+    # Made-up addresses and card numbers, far longer than real ones.
+    host = ".".join(["b"] * 20_000)
+    cards = " ".join(["4111 1111 1111 1111"] * 200)
+    docs = spark.createDataFrame([(1, f"a@{host}"), (2, cards)], "doc_id long, text string")
+    long_host, many_cards = pseudonymize(docs, "key").orderBy("doc_id").collect()
+    assert long_host.text.endswith(f"@{host}") and not long_host.text.startswith("a@") and long_host.n_personal == 1
+    assert "4111 1111 1111 1111" not in many_cards.text and many_cards.n_personal == 200
+
+
 def test_pseudonyms_leave_amounts_and_invalid_values(spark):
     # Made-up texts.
     texts = ["a budget of 750 000 000 euros", "612 345 678 people", "card 4041894974608796 on 1987-02-30"]
