@@ -71,3 +71,10 @@ def test_assets_with_more_traits_than_are_combined(spark, odd_dir):
 def test_an_empty_table_has_no_matches(spark, odd_dir):
     empty = spark.read.parquet(f"{odd_dir}/asset_records.parquet").where("false")
     assert comparable_sales(empty).count() == 0
+
+
+def test_no_list_is_broadcast(spark, odd_dir):
+    """Lists of sold assets look small where they are stored, and fill the driver when broadcast."""
+    found = analytics_jobs.comparable_sales_job(spark, odd_dir)
+    found.collect()
+    assert "BroadcastExchange" not in found._jdf.queryExecution().executedPlan().toString()
