@@ -72,17 +72,24 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9,
     wallets.  Iterates to the fixed point: stops when the L1 change of a
     round falls below ``tol``.  The edges of a wallet are dealt in parts of
     about ``hub_edges``, each of which meets the wallet's rank in a task of its
-    own.
+    own.  Rounds work on numbers in place of wallets, and the edges stay where
+    they were dealt, so that a round moves little more than ranks.
     """
-    weighted = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).cast("double").alias("w"))
-    out = weighted.groupBy("src").agg(
+    spark = edges.sparkSession
+    weighted = _checkpoint(edges.groupBy("src", "dst").agg(F.count(F.lit(1)).cast("double").alias("w")))
+    wallets = _checkpoint(weighted.select(F.col("src").alias("wallet")).unionByName(
+        weighted.select(F.col("dst").alias("wallet"))).distinct().withColumn("node", F.monotonically_increasing_id()))
+    numbered = _checkpoint(
+        weighted.join(wallets.select(F.col("wallet").alias("src"), F.col("node").alias("s")), "src")
+        .join(wallets.select(F.col("wallet").alias("dst"), F.col("node").alias("d")), "dst")
+        .select(F.col("s").alias("src"), F.col("d").alias("dst"), "w"))
+    out = numbered.groupBy("src").agg(
         F.sum("w").alias("out_w"), F.ceil(F.count(F.lit(1)) / hub_edges).cast("int").alias("parts"))
-    links = _checkpoint(weighted.join(out, "src").select(
+    links = _checkpoint(numbered.join(out, "src").select(
         "src", F.pmod(F.xxhash64("dst"), F.col("parts")).cast("int").alias("part"), "dst",
-        (F.col("w") / F.col("out_w")).alias("p")))
-    nodes = _checkpoint(edges.select(F.col("src").alias("node"))
-                        .unionByName(edges.select(F.col("dst").alias("node"))).distinct()
-                        .join(out.select(F.col("src").alias("node"), "parts"), "node", "left"))
+        (F.col("w") / F.col("out_w")).alias("p"))
+        .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "src", "part"))
+    nodes = _checkpoint(wallets.select("node").join(out.select(F.col("src").alias("node"), "parts"), "node", "left"))
     n = nodes.count()
     ranks = nodes.select("node", F.lit(1.0 / max(n, 1)).alias("rank"), "parts")
     ranks = _checkpoint(ranks)
@@ -106,4 +113,4 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9,
         rounds += 1
         if rounds % check_every == 0:
             delta = new.agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0]
-    return ranks.select(F.col("node").alias("wallet"), "rank")
+    return wallets.join(ranks, "node").select("wallet", "rank")
