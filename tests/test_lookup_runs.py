@@ -99,6 +99,16 @@ def test_a_stopped_run_goes_on(spark, tmp_path):
     assert spark.read.parquet(path).count() == 40
 
 
+def test_portions_stay_few(spark, tmp_path):
+    # Made-up keys, far more than a portion is to hold.
+    keys = spark.range(90).selectExpr("'price' source", "cast(id as string) key", "'USD' token")
+    path = str(tmp_path / "answers")
+    rows = answer_keys(keys, lambda wanted: remote.ReplayTransport([("ok", wanted["key"])]), path, tasks=1,
+                       keys_per_portion=1).collect()
+    assert sorted(int(r["key"]) for r in rows) == list(range(90)) and all(r["key"] == r["value"] for r in rows)
+    assert spark.read.parquet(path).select("answered_at").distinct().count() <= 30
+
+
 def test_budget_counts_retries():
     now = [0.0]
 
