@@ -7,6 +7,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+import brute as BR
 from comparing import assert_same_rows, rows_of_spark
 from nftlens.plans import pipeline as P
 from nftlens.plans import sales_jobs as SJ
@@ -153,5 +154,19 @@ def test_a_backfill_keeps_little_while_it_runs(spark, sf_small, tmp_path, monkey
 
     monkeypatch.setattr(P, "carry_state", counted)
     P.daily_snapshot_backfill_job(spark, sf_small, "2022-06-11", "2022-06-14", root=str(tmp_path), concurrent_dates=1)
-    assert held == [(1, "true"), (2, "true"), (2, "true"), (2, "true")]
+    assert held == [(1, "true")]
     assert spark.conf.get(setting) == before
+
+
+def test_a_backfill_stores_each_known_row_once(spark, sf_small, tmp_path):
+    root, daily = str(tmp_path / "backfilled"), str(tmp_path / "daily")
+    for first, last in (("2022-06-11", "2022-06-12"), ("2022-06-13", "2022-06-13")):
+        P.daily_snapshot_backfill_job(spark, sf_small, first, last, root=root)
+        sales = spark.read.parquet(f"{root}/_state/run_date={last}/sales").collect()
+        # What was known before the range counts from its first day, and later days only add what they changed.
+        fetched = {(r["id"], max(str(r["fetched_at"].date()), first)) for r in BR.table(sf_small, "asset_records")
+                   if str(r["fetched_at"].date()) <= last}
+        assert sorted((r["id"], str(r["since"])) for r in sales) == sorted(fetched)
+    for layer, table, _ in P.daily_snapshot_job(spark, sf_small, last, root=daily).collect():
+        want, got = (lake.read_snapshot(spark, r, layer, table, last) for r in (daily, root))
+        assert_same_rows(rows_of_spark(got.select(*want.columns)), rows_of_spark(want))
