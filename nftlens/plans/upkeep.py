@@ -168,8 +168,12 @@ def fill_missing_rates(spark: SparkSession, root: str, data_dir: str) -> DataFra
     rate, and the USD value of filled published sales.  Running it again fills
     nothing.
     """
-    daily = R.daily_rates(Inputs(spark, data_dir).price_requests).select("day", F.col("USD_Rate").alias("_rate"))
     finish_rewrites(spark, root)
+    # Kept while the job runs, as every table asks for it twice.  One row per calendar day fits every task.
+    kept = f"{root.rstrip('/')}/_rewrites/rates-{uuid.uuid4().hex}"
+    (R.daily_rates(Inputs(spark, data_dir).price_requests).select("day", F.col("USD_Rate").alias("_rate"))
+     .coalesce(1).write.parquet(kept))
+    daily = F.broadcast(spark.read.parquet(kept))
     report = []
     with ThreadPoolExecutor(AT_ONCE) as pool:
         for run_date, stored in lake.stored_tables(spark, root, LAYERS).items():
@@ -206,6 +210,7 @@ def fill_missing_rates(spark: SparkSession, root: str, data_dir: str) -> DataFra
                 report.append((dt.date.fromisoformat(run_date), *name, rows, filled, missing[name],
                                sum(usd) if usd else None))
             renew_report(spark, root, run_date, stored, missing, any(p["filled"] for parts in found for p in parts))
+    lake.remove_own(spark, kept)
     return spark.createDataFrame(report, "run_date date, layer string, table string, rows bigint, filled bigint, "
                                          "missing bigint, usd_added double")
 

@@ -152,3 +152,18 @@ def test_old_folders_are_imported_once(spark, tmp_path, monkeypatch):
     assert {r["NFT"] for r in stored.collect()} == {"One", "Two words", "Café", "Six"}
     assert files(old) == sources and held <= files(root)
     assert lake.folders(spark, f"{root}/Preprocessed/EScan") == ["run_date=2022-06-01"]
+
+
+def test_rates_are_looked_for_once(spark, sf_small, tmp_path, monkeypatch):
+    root, frames, counted = str(tmp_path), [], upkeep._counted
+    sales = spark.createDataFrame([(1, "One", dt.datetime(2022, 3, 1), None)],
+                                  "id long, NFT string, txn_date timestamp, USD_Rate string")
+    lake.write_snapshot(sales, root, "Processed", "USD_Price", "2022-06-01", ["NFT"])
+
+    def seen(tables, rows, **counts):
+        frames.extend(f for frame in rows for f in frame.inputFiles())
+        return counted(tables, rows, **counts)
+
+    monkeypatch.setattr(upkeep, "_counted", seen)
+    assert upkeep.fill_missing_rates(spark, root, sf_small).count() == 1
+    assert frames and not any("price_requests" in f for f in frames)
