@@ -57,8 +57,11 @@ class StoredTable:
         return rows.where(F.coalesce(known, F.lit(None in partitions)))
 
     def replace(self, rows: DataFrame) -> None:
-        """``rows`` take the place of the partitions that they belong to."""
-        rows.write.mode("overwrite").parquet(f"{self.beside}/rows")
+        """``rows`` take the place of the partitions that they belong to.
+
+        They come from the table's own files, one collection after the other, so
+        neither write has to gather them."""
+        rows.write.mode("overwrite").option("compression", lake.CODEC).parquet(f"{self.beside}/rows")
         mark = self.spark.createDataFrame([(self.split,)], "split boolean")
         mark.write.mode("overwrite").parquet(f"{self.beside}/whole")
         self._put_in_place()
@@ -86,12 +89,12 @@ class StoredTable:
     def _put_in_place(self) -> None:
         rows = self.read(f"{self.beside}/rows")
         if self.split:
-            (rows.hint("rebalance", "NFT").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("NFT").parquet(self.path))
+            (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .option("compression", lake.CODEC).partitionBy("NFT").parquet(self.path))
         else:
             if "USD_Value" in rows.columns:
                 rows = R.sales_by_value(rows)
-            rows.write.mode("overwrite").parquet(self.path)
+            rows.write.mode("overwrite").option("compression", lake.CODEC).parquet(self.path)
 
 
 def finish_rewrites(spark: SparkSession, root: str) -> None:

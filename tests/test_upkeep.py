@@ -154,6 +154,21 @@ def test_old_folders_are_imported_once(spark, tmp_path, monkeypatch):
     assert lake.folders(spark, f"{root}/Preprocessed/EScan") == ["run_date=2022-06-01"]
 
 
+def most_stages(spark, work):
+    """Of any job that ``work`` runs: more than one if rows are shuffled."""
+    tracker = spark.sparkContext.statusTracker()
+    before = set(tracker.getJobIdsForGroup(None))
+    work()
+    return max(len(tracker.getJobInfo(job).stageIds) for job in set(tracker.getJobIdsForGroup(None)) - before)
+
+
+def test_partitions_are_replaced_without_a_shuffle(spark, owners):
+    table = upkeep.StoredTable(spark, owners, "Preprocessed", "EScan", "2022-06-01")
+    left = table.of(table.read(), ["Two words"]).where("owner_address = '0xcd'")
+    assert most_stages(spark, lambda: table.replace(left)) == 1
+    assert rows_in(spark, owners, "Preprocessed", "EScan") == collections.Counter(r for r in ROWS if r[1] != "0xaB")
+
+
 def test_rates_are_looked_for_once(spark, sf_small, tmp_path, monkeypatch):
     root, frames, counted = str(tmp_path), [], upkeep._counted
     sales = spark.createDataFrame([(1, "One", dt.datetime(2022, 3, 1), None)],
