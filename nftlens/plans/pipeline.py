@@ -287,6 +287,7 @@ def carry_state(spark: SparkSession, data_dir: str, first: dt.date, last: dt.dat
     store(_by_day(sales, ["id"], "fetched_at", first).hint("rebalance", "NFT"), "sales")
     # A second in which many sales were made has many answers: few of them are left for each day.
     daily = L.newest_lookups(answers.withColumn("day", F.to_date("answered_at.requested_at")), "day").drop("day")
+    daily = daily.repartition("key")  # all tokens of a wallet lie together, and each task of a day sums them up
     # The answers come last: a state that has them is whole.
     store(_by_day(daily.withColumn("at", F.col("answered_at.requested_at")), L.KEY, "at", first).drop("at"), "lookups")
     return path

@@ -271,7 +271,7 @@ def import_old_snapshots(spark: SparkSession, old: str, root: str) -> DataFrame:
                 rows = spark.read.parquet(path)
             if "USD_Value" in rows.columns:
                 rows = R.sales_by_value(rows)
-            lake.write_snapshot(rows, staging, layer, table, run_date, split)
+            lake.write_snapshot(rows, staging, layer, table, run_date, split, gathered=lake.by_collection(spark, path))
             lake.publish_snapshot(spark, staging, root, layer, table, run_date, split)
         stored = lake.read_snapshot(spark, root, layer, table, run_date)
         named = F.countDistinct(F.nullif("NFT", F.lit(""))) if "NFT" in stored.columns else F.lit(None).cast("long")

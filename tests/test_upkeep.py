@@ -169,6 +169,14 @@ def test_partitions_are_replaced_without_a_shuffle(spark, owners):
     assert rows_in(spark, owners, "Preprocessed", "EScan") == collections.Counter(r for r in ROWS if r[1] != "0xaB")
 
 
+def test_folders_by_collection_are_imported_without_a_shuffle(spark, tmp_path):
+    old, root = str(tmp_path / "old"), str(tmp_path / "lake")
+    rows = spark.createDataFrame(ROWS, OWNERS)
+    rows.write.partitionBy("NFT").parquet(f"{old}/Preprocessed/06-01-22/EScan")
+    assert most_stages(spark, lambda: upkeep.import_old_snapshots(spark, old, root)) == 1
+    assert rows_in(spark, root, "Preprocessed", "EScan") == collections.Counter(ROWS)
+
+
 def test_rates_are_looked_for_once(spark, sf_small, tmp_path, monkeypatch):
     root, frames, counted = str(tmp_path), [], upkeep._counted
     sales = spark.createDataFrame([(1, "One", dt.datetime(2022, 3, 1), None)],
